@@ -17,6 +17,12 @@ _EXACT_CSV = {
 }
 
 
+# On reading, an unquoted empty field is NULL and a quoted empty field is an empty string.
+# Spark maps a field equal to ``nullValue`` to NULL after unquoting, so reading uses a
+# sentinel no real text field holds and lets the parser's own empty-field value mark NULL.
+_NULL_SENTINEL = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write a headerless CSV folder that reads back exactly with :func:`read_csv_export`.
 
@@ -30,6 +36,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return (
         spark.read.options(**_EXACT_CSV)
         .option("multiLine", "true")
+        .option("nullValue", _NULL_SENTINEL)
         .option("emptyValue", "")
         .schema(schema)
         .csv(path)
