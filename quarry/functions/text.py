@@ -41,11 +41,16 @@ def char_bigrams(col: str | Column) -> Column:
     A one-code-point text gives one gram equal to itself and an empty text gives none.
     Splitting on the empty pattern yields code points, so emoji stay whole.
     """
-    chars = F.split(as_col(col), "")
+    text = as_col(col)
+    chars = F.split(text, "")
     n = F.size(chars)
     pairs = F.zip_with(
         F.slice(chars, 1, n - 1),
         F.slice(chars, 2, n - 1),
         lambda a, b: F.concat(a, b),
     )
-    return F.when(n <= 1, chars).otherwise(pairs)
+    return (
+        F.when(F.length(text) == 0, F.array().cast("array<string>"))
+        .when(n == 1, chars)
+        .otherwise(pairs)
+    )
