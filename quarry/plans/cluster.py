@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import char_bigrams
+from quarry.functions.text import char_bigrams as bigrams_of
 from quarry.sources.readers import read_table
 
 NUM_FEATURES = 1000
@@ -26,13 +26,13 @@ SEED = 11
 def post_bigrams(posts: DataFrame) -> DataFrame:
     """``(post_id, grams)`` once per post with a body."""
     bodies = posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"])
-    return bodies.select("post_id", char_bigrams("body").alias("grams"))
+    return bodies.select("post_id", bigrams_of("body").alias("grams"))
 
 
 def hash_counts(df: DataFrame, text: str = "body", out: str = "features", num_features: int = NUM_FEATURES) -> DataFrame:
     """Adds ``out``: raw counts of the text's character bigrams hashed into ``num_features``
     buckets (no weighting, no normalisation)."""
-    grams = df.withColumn("_grams", char_bigrams(text))
+    grams = df.withColumn("_grams", bigrams_of(text))
     hashed = HashingTF(inputCol="_grams", outputCol=out, numFeatures=num_features, binary=False).transform(grams)
     return hashed.drop("_grams")
 
@@ -87,7 +87,7 @@ def _bodies(spark: SparkSession, folder: str) -> DataFrame:
     return posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"])
 
 
-def char_bigrams_job(spark: SparkSession, folder: str) -> DataFrame:
+def char_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     return post_bigrams(read_table(spark, folder, "posts"))
 
 
@@ -96,7 +96,7 @@ def hash_text_features(spark: SparkSession, folder: str) -> DataFrame:
     hashed = hash_counts(_bodies(spark, folder))
     return hashed.select(
         "post_id",
-        F.size(char_bigrams("body")).alias("n_grams"),
+        F.size(bigrams_of("body")).alias("n_grams"),
         nonzero_buckets("features").alias("buckets"),
     )
 

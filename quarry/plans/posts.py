@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import body_hashtags
-from quarry.functions.times import parse_posted_time
+from quarry.functions.times import parse_posted_time as posted_instant
 from quarry.operators.ranking import count_by, count_top
 from quarry.operators.report import report_lines, sectioned_report
 from quarry.operators.sketches import approx_distinct
@@ -45,12 +45,12 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
 
 def with_posted_time(posts: DataFrame) -> DataFrame:
     """Adds ``posted_at``: the UTC instant of ``postedTime``, NULL when not a valid time."""
-    return posts.withColumn("posted_at", parse_posted_time("postedTime"))
+    return posts.withColumn("posted_at", posted_instant("postedTime"))
 
 
 def posted_times(posts: DataFrame) -> DataFrame:
     """``(post_id, posted_at)`` once per post id (redelivered copies are identical)."""
-    return posts.select("post_id", parse_posted_time("postedTime").alias("posted_at")).dropDuplicates(
+    return posts.select("post_id", posted_instant("postedTime").alias("posted_at")).dropDuplicates(
         ["post_id"]
     )
 
@@ -98,20 +98,20 @@ def mention_name_counts(posts: DataFrame) -> DataFrame:
     return count_by(names, ["name"])
 
 
-def distinct_mention_lists(posts: DataFrame) -> DataFrame:
+def mention_lists(posts: DataFrame) -> DataFrame:
     """Distinct whole lists of mentioned names (order matters)."""
     return posts.where(_nonempty(_mentions())).select(
         F.col("twitter_entities.user_mentions.name").alias("mentionedUsers")
     ).distinct()
 
 
-def distinct_mentioned_names(posts: DataFrame) -> DataFrame:
+def mentioned_names(posts: DataFrame) -> DataFrame:
     """Distinct single mentioned names."""
     names = posts.select(F.explode(F.col("twitter_entities.user_mentions.name")).alias("name"))
     return names.where(F.col("name").isNotNull()).distinct()
 
 
-def distinct_hashtag_entities(posts: DataFrame) -> DataFrame:
+def hashtag_entity_lists(posts: DataFrame) -> DataFrame:
     """Distinct per-post pairs of (hashtag texts, their offsets), each list taken whole."""
     return posts.where(_nonempty(_hashtags())).select(
         F.col("twitter_entities.hashtags.text").alias("hashTag"),
@@ -119,7 +119,7 @@ def distinct_hashtag_entities(posts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def distinct_hashtag_texts(posts: DataFrame) -> DataFrame:
+def hashtag_texts(posts: DataFrame) -> DataFrame:
     """Distinct single hashtag texts, case-sensitive."""
     texts = posts.select(F.explode(F.col("twitter_entities.hashtags.text")).alias("hashTag"))
     return texts.where(F.col("hashTag").isNotNull()).distinct()
@@ -145,7 +145,7 @@ def device_counts(posts: DataFrame, n: int = 25) -> DataFrame:
 
 
 def _extreme_post(posts: DataFrame, name: str, newest: bool) -> DataFrame:
-    t = parse_posted_time("postedTime")
+    t = posted_instant("postedTime")
     rows = posts.select(_author().alias("author"), t.alias(name), F.col("body").alias("tweet"))
     first = F.col(name).desc_nulls_last() if newest else F.col(name).asc_nulls_last()
     return rows.orderBy(first, F.col("author").asc_nulls_last(), F.col("tweet").asc_nulls_last()).limit(1)
@@ -226,7 +226,7 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "posts")
 
 
-def parse_posted_time_job(spark: SparkSession, folder: str) -> DataFrame:
+def parse_posted_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's posting time as a UTC timestamp (NULL when invalid)."""
     return posted_times(_posts(spark, folder))
 
@@ -256,20 +256,20 @@ def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     return mention_name_counts(_posts(spark, folder))
 
 
-def distinct_mention_lists_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_mention_lists(_posts(spark, folder))
+def distinct_mention_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return mention_lists(_posts(spark, folder))
 
 
-def distinct_mentioned_names_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_mentioned_names(_posts(spark, folder))
+def distinct_mentioned_names(spark: SparkSession, folder: str) -> DataFrame:
+    return mentioned_names(_posts(spark, folder))
 
 
-def distinct_hashtag_entities_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_hashtag_entities(_posts(spark, folder))
+def distinct_hashtag_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtag_entity_lists(_posts(spark, folder))
 
 
-def distinct_hashtag_texts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_hashtag_texts(_posts(spark, folder))
+def distinct_hashtag_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtag_texts(_posts(spark, folder))
 
 
 def top_languages(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:

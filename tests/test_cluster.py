@@ -12,7 +12,7 @@ from tests.oracle import assert_same_rows
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_bigrams_match_duckdb(spark, root, folder_name):
     folder = os.path.join(root, folder_name)
-    assert_same_rows(K.char_bigrams_job(spark, folder), folder, K.CHAR_BIGRAMS_SQL)
+    assert_same_rows(K.char_bigrams(spark, folder), folder, K.CHAR_BIGRAMS_SQL)
 
 
 def test_bigram_edge_cases(spark):

@@ -8,17 +8,17 @@ from quarry.sources.sinks import read_csv_export
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (P.parse_posted_time_job, P.PARSE_POSTED_TIME_SQL, False),
+    (P.parse_posted_time, P.PARSE_POSTED_TIME_SQL, False),
     (P.post_messages_export, P.POST_MESSAGES_EXPORT_SQL, False),
     (P.posts_by_author, P.POSTS_BY_AUTHOR_SQL, False),
     (P.posts_by_language, P.POSTS_BY_LANGUAGE_SQL, False),
     (P.post_mentions, P.POST_MENTIONS_SQL, False),
     (P.posts_per_author, P.POSTS_PER_AUTHOR_SQL, True),
     (P.mention_counts, P.MENTION_COUNTS_SQL, False),
-    (P.distinct_mention_lists_job, P.DISTINCT_MENTION_LISTS_SQL, False),
-    (P.distinct_mentioned_names_job, P.DISTINCT_MENTIONED_NAMES_SQL, False),
-    (P.distinct_hashtag_entities_job, P.DISTINCT_HASHTAG_ENTITIES_SQL, False),
-    (P.distinct_hashtag_texts_job, P.DISTINCT_HASHTAG_TEXTS_SQL, False),
+    (P.distinct_mention_lists, P.DISTINCT_MENTION_LISTS_SQL, False),
+    (P.distinct_mentioned_names, P.DISTINCT_MENTIONED_NAMES_SQL, False),
+    (P.distinct_hashtag_entities, P.DISTINCT_HASHTAG_ENTITIES_SQL, False),
+    (P.distinct_hashtag_texts, P.DISTINCT_HASHTAG_TEXTS_SQL, False),
     (P.top_languages, P.TOP_LANGUAGES_SQL, True),
     (P.top_languages_with_null, P.TOP_LANGUAGES_WITH_NULL_SQL, True),
     (P.top_devices, P.TOP_DEVICES_SQL, True),
