@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import char_bigrams as bigrams_of
+from quarry.operators.partitioning import spread
 from quarry.sources.readers import read_table
 
 NUM_FEATURES = 1000
@@ -32,9 +33,12 @@ def post_bigrams(posts: DataFrame) -> DataFrame:
 def hash_counts(df: DataFrame, text: str = "body", out: str = "features", num_features: int = NUM_FEATURES) -> DataFrame:
     """Adds ``out``: raw counts of the text's character bigrams hashed into ``num_features``
     buckets (no weighting, no normalisation)."""
-    grams = df.withColumn("_grams", bigrams_of(text))
-    hashed = HashingTF(inputCol="_grams", outputCol=out, numFeatures=num_features, binary=False).transform(grams)
-    return hashed.drop("_grams")
+    return hash_grams(df.withColumn("_grams", bigrams_of(text)), "_grams", out, num_features).drop("_grams")
+
+
+def hash_grams(df: DataFrame, grams: str = "grams", out: str = "features", num_features: int = NUM_FEATURES) -> DataFrame:
+    """Adds ``out``: counts of the ``grams`` array hashed into ``num_features`` buckets."""
+    return HashingTF(inputCol=grams, outputCol=out, numFeatures=num_features, binary=False).transform(df)
 
 
 def nonzero_buckets(vector_col: str) -> F.Column:
@@ -84,7 +88,7 @@ def assign(model: KMeansModel | BisectingKMeansModel, features: DataFrame, out:
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
     posts = read_table(spark, folder, "posts")
-    return posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"])
+    return spread(posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"]))
 
 
 def char_bigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,10 +97,10 @@ def char_bigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_text_features(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, n_grams, buckets)``: bigram count and its non-empty hashed buckets."""
-    hashed = hash_counts(_bodies(spark, folder))
-    return hashed.select(
+    grams = _bodies(spark, folder).select("post_id", bigrams_of("body").alias("grams"))
+    return hash_grams(grams).select(
         "post_id",
-        F.size(bigrams_of("body")).alias("n_grams"),
+        F.size("grams").alias("n_grams"),
         nonzero_buckets("features").alias("buckets"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.jsonlines import classify_json_line
 from quarry.functions.text import body_hashtags
+from quarry.operators.partitioning import spread
 from quarry.operators.ranking import top_k_per_group
 from quarry.sources.readers import read_table
 
@@ -56,7 +57,7 @@ def top_list_lines(top: DataFrame) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_lines")
+    return spread(read_table(spark, folder, "feed_lines"))
 
 
 def extract_json_body(spark: SparkSession, folder: str) -> DataFrame:

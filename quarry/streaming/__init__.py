@@ -1,8 +1,8 @@
 """Structured Streaming jobs over a watched folder of feed files.
 
-``watch_feed`` turns a folder into a stream of raw lines; ``valid_stream`` keeps the valid
-records with their body text. The jobs start ``foreachBatch`` queries: each micro-batch is
-processed with the same batch operators the table jobs use, written to its own
+``watch_feed`` turns a folder into a stream of raw lines. The jobs take that stream and start
+``foreachBatch`` queries: each micro-batch is validated (spread over the cluster first when it
+arrived as a single split) and processed with the same batch operators the table jobs use, written to its own
 ``batch_id=N`` folder in overwrite mode (so a retried batch replaces its output instead of
 duplicating it) and the checkpoint records which files were consumed, so a restart neither
 loses nor repeats a batch.
@@ -20,7 +20,7 @@ from quarry.streaming.jobs import (
     stream_top_hashtags,
     stream_train_clusters,
 )
-from quarry.streaming.source import FEED_FILE_SCHEMA, valid_stream, watch_feed
+from quarry.streaming.source import FEED_FILE_SCHEMA, watch_feed
 
 __all__ = [
     "AVAILABLE_NOW",
@@ -34,6 +34,5 @@ __all__ = [
     "stream_top_hashtags",
     "stream_train_clusters",
     "FEED_FILE_SCHEMA",
-    "valid_stream",
     "watch_feed",
 ]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.cluster import K, MAX_ITER, SEED, assign, fit_kmeans, hash_counts, save_model
-from quarry.plans.feed import hashtag_counts_by_file, top_hashtags_by_file, top_list_lines
+from quarry.operators.partitioning import spread
+from quarry.plans.feed import hashtag_counts_by_file, top_hashtags_by_file, top_list_lines, valid_records
 
 DEFAULT_TRIGGER = "10 seconds"
 # Process what is in the folder now, in as many batches as the source limits allow, then stop.
@@ -25,6 +26,11 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _records(batch: DataFrame) -> DataFrame:
+    """The valid records of one micro-batch of raw feed lines, parsed across the cluster."""
+    return valid_records(spread(batch))
+
+
 def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: str) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
@@ -32,12 +38,12 @@ def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: st
 
 
 def stream_bodies(
-    records: DataFrame, out: str, checkpoint: str, n: int = 10, trigger: str = DEFAULT_TRIGGER
+    feed: DataFrame, out: str, checkpoint: str, n: int = 10, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Show the first ``n`` bodies of every batch and keep ``(line_id, file_name, body)``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("line_id", "file_name", "body").persist()
+        rows = _records(batch).select("line_id", "file_name", "body").persist()
         try:
             if rows.isEmpty():
                 return
@@ -46,10 +52,10 @@ def stream_bodies(
         finally:
             rows.unpersist()
 
-    return _start(records, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)
 
 
-def stream_hashtag_counts(records: DataFrame, out: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def stream_hashtag_counts(feed: DataFrame, out: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Count body hashtags within each batch (per source file); nothing carries over.
 
     Counting inside ``foreachBatch`` keeps no state between batches, unlike a streaming
@@ -57,20 +63,20 @@ def stream_hashtag_counts(records: DataFrame, out: str, checkpoint: str, trigger
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        counts = hashtag_counts_by_file(batch).withColumn("batch", F.lit(batch_id))
+        counts = hashtag_counts_by_file(_records(batch))
         counts.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return _start(records, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)
 
 
 def stream_top_hashtags(
-    records: DataFrame, out: str, checkpoint: str, n: int = 10, trigger: str = DEFAULT_TRIGGER, lines_out: str | None = None
+    feed: DataFrame, out: str, checkpoint: str, n: int = 10, trigger: str = DEFAULT_TRIGGER, lines_out: str | None = None
 ) -> StreamingQuery:
     """Each batch's ``n`` most frequent hashtags (per source file), also printed and written
     as ``tag<TAB>[count]`` lines."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        top = top_hashtags_by_file(hashtag_counts_by_file(batch), n).persist()
+        top = top_hashtags_by_file(hashtag_counts_by_file(_records(batch)), n).persist()
         try:
             top.write.mode("overwrite").parquet(batch_path(out, batch_id))
             lines = top_list_lines(top).orderBy("file_name", "rank")
@@ -81,10 +87,10 @@ def stream_top_hashtags(
         finally:
             top.unpersist()
 
-    return _start(records, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)
 
 
-def stream_archive(records: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def stream_archive(feed: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Archive every valid record of a batch as JSON text, one folder per batch.
 
     Each JSON object holds the source file, the line id and the original line unchanged.
@@ -92,16 +98,19 @@ def stream_archive(records: DataFrame, path: str, checkpoint: str, trigger: str
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("file_name", "line_id", "line")
-        if rows.isEmpty():
-            return
-        rows.write.mode("overwrite").json(batch_path(path, batch_id))
+        rows = _records(batch).select("file_name", "line_id", "line").persist()
+        try:
+            if rows.isEmpty():
+                return
+            rows.write.mode("overwrite").json(batch_path(path, batch_id))
+        finally:
+            rows.unpersist()
 
-    return _start(records, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)
 
 
 def stream_train_clusters(
-    records: DataFrame,
+    feed: DataFrame,
     models: str,
     checkpoint: str,
     k: int = K,
@@ -117,7 +126,7 @@ def stream_train_clusters(
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        bodies = batch.select("file_name", "body").persist()
+        bodies = _records(batch).select("file_name", "body").persist()
         try:
             if bodies.isEmpty():
                 return
@@ -135,7 +144,7 @@ def stream_train_clusters(
         finally:
             bodies.unpersist()
 
-    return _start(records, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)
 
 
 def published_models(spark: SparkSession, models: str) -> DataFrame | None:
@@ -156,7 +165,7 @@ def newest_model_path(spark: SparkSession, models: str) -> str | None:
 
 
 def stream_score_clusters(
-    records: DataFrame,
+    feed: DataFrame,
     model,
     out: str,
     checkpoint: str,
@@ -164,10 +173,11 @@ def stream_score_clusters(
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Emit, as files arrive, the bodies the model assigns to ``cluster``."""
-    scored = assign(model, hash_counts(records)).where(F.col("cluster") == cluster)
-    rows = scored.select("line_id", "file_name", "body", "cluster")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+        scored = assign(model, hash_counts(_records(batch))).where(F.col("cluster") == cluster)
+        scored.select("line_id", "file_name", "body", "cluster").write.mode("overwrite").parquet(
+            batch_path(out, batch_id)
+        )
 
-    return _start(rows, each, checkpoint, trigger)
+    return _start(feed, each, checkpoint, trigger)

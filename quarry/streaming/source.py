@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from quarry.plans.feed import valid_records
 
 # Feed files holding table rows: one row per raw line with its id and source file.
 FEED_FILE_SCHEMA = StructType(
@@ -45,8 +44,3 @@ def watch_feed(
         )
     raw = reader.schema(schema).format(file_format).load(directory)
     return raw.select("line_id", "file_name", "line")
-
-
-def valid_stream(feed: DataFrame) -> DataFrame:
-    """The valid records of a feed stream with their ``body`` text."""
-    return valid_records(feed)
