@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str | Column, name: str, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the sketch: 2^13 registers, a true error of about 1.2%, so
+# an estimate more than 5% off is a four-sigma event. Halving it doubles the registers that
+# every task ships and merges.
+DEFAULT_RSD = 0.0125
+
+
+def approx_distinct(df: DataFrame, col: str | Column, name: str, rsd: float = DEFAULT_RSD) -> DataFrame:
     """One row: HyperLogLog++ estimate of the distinct non-NULL values of ``col``.
 
     Each task builds a fixed-size sketch and only sketches are merged, so memory does not

@@ -309,7 +309,7 @@ def body_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct author names (within about 1%)."""
+    """HyperLogLog++ estimate of the number of distinct author names (typically within about 1%)."""
     return approx_distinct(_posts(spark, folder), _author(), "approx_authors")
 
 

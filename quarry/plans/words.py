@@ -77,7 +77,7 @@ def word_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens (within about 1%)."""
+    """HyperLogLog++ estimate of the number of distinct tokens (typically within about 1%)."""
     tokens = read_table(spark, folder, "text_lines").select(F.explode(split_tokens("value")).alias("t"))
     return approx_distinct(tokens, "t", "approx_distinct")
 
