@@ -7,6 +7,7 @@ that reaches the driver, and with a support threshold of 2% there are at most 50
 average basket size of them. Conditional baskets are shuffled by item group and mined in
 parallel; the item sets and rules stay distributed DataFrames. Item descriptions are joined
 to the rules as rows (explode, join, regroup), never as a driver-side dictionary.
+The mined item sets are kept in executor storage, as every rule and report derives from them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import bracket_list
-from quarry.operators.joins import lookup_join
 from quarry.sources.readers import read_csv_typed, read_table
 from quarry.sources.schemas import RETAIL_SCHEMA
 
@@ -81,7 +81,11 @@ def fit_fp_growth(
     threshold = min_basket_count(min_support, n) if n else 1
     support = min(1.0, (threshold - 0.5) / n) if n else min_support
     estimator = FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=min_confidence)
-    return estimator.fit(baskets.select(items_col))
+    model = estimator.fit(baskets.select(items_col))
+    # The item sets are mined lazily from the baskets; keeping them (their number is bounded
+    # by the support threshold) lets rules and every later action reuse one mining pass.
+    model.freqItemsets.persist()
+    return model
 
 
 def itemsets(model: FPGrowthModel) -> DataFrame:
@@ -101,7 +105,9 @@ def describe_rules(rule_rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rules with both sides rendered as item descriptions, codes kept alongside.
 
     Antecedent codes are exploded with their positions, joined to the description lookup
-    and regrouped in position order, so the rules never pass through the driver.
+    and regrouped in position order, so the rules never pass through the driver. The lookup
+    is an aggregate over all invoice lines, so its size is only known at run time: adaptive
+    execution measures it after its shuffle and turns the joins into broadcasts when small.
     """
     keyed = rule_rows.select(
         F.col("antecedent").alias("antecedent_codes"),
@@ -109,11 +115,11 @@ def describe_rules(rule_rows: DataFrame, lookup: DataFrame) -> DataFrame:
         "confidence",
     )
     parts = keyed.select("antecedent_codes", "consequent_code", F.posexplode("antecedent_codes").alias("pos", "code"))
-    named = lookup_join(parts, lookup, F.col("code") == F.col("StockCode"), how="left")
+    named = parts.join(lookup, F.col("code") == F.col("StockCode"), "left")
     regrouped = named.groupBy("antecedent_codes", "consequent_code").agg(
         F.array_sort(F.collect_list(F.struct("pos", F.coalesce("description", "code").alias("d")))).alias("_p")
     ).select("antecedent_codes", "consequent_code", F.transform("_p", lambda p: p["d"]).alias("antecedent"))
-    consequent = lookup_join(keyed, lookup, F.col("consequent_code") == F.col("StockCode"), how="left").select(
+    consequent = keyed.join(lookup, F.col("consequent_code") == F.col("StockCode"), "left").select(
         "antecedent_codes",
         "consequent_code",
         F.array(F.coalesce("description", "consequent_code")).alias("consequent"),
