@@ -76,13 +76,14 @@ def smallest_sums_as_text(stats: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def lines_report_rows(stats: DataFrame, key: str = "line_no") -> DataFrame:
+def lines_report_rows(parsed: DataFrame, key: str = "line_no") -> DataFrame:
     """Per-line rows plus one overall row (``line_no`` NULL), distinct values as text.
 
-    The overall row lists every distinct integer of the input in ascending order in one
-    string, so its size grows with the number of distinct values.
+    The overall row is one aggregate over every integer occurrence; it lists every distinct
+    integer of the input in ascending order in one string, so its size grows with the
+    number of distinct values.
     """
-    per_line = stats.select(
+    per_line = line_stats(parsed, key).select(
         F.col(key).alias("line_no"),
         "line_sum",
         "sum_mult5",
@@ -90,18 +91,14 @@ def lines_report_rows(stats: DataFrame, key: str = "line_no") -> DataFrame:
         "line_min",
         F.array_join(F.col("distinct_nums").cast("array<string>"), " ").alias("distinct_values"),
     )
-    flat = stats.select(F.explode("distinct_nums").alias("n"))
-    overall_distinct = flat.agg(
-        F.array_join(F.array_sort(F.collect_set("n")).cast("array<string>"), " ").alias("distinct_values")
-    )
-    overall = totals(stats).crossJoin(overall_distinct).select(
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("total_sum").alias("line_sum"),
-        "sum_mult5",
-        F.col("max_value").alias("line_max"),
-        F.col("min_value").alias("line_min"),
-        "distinct_values",
-    )
+    n = F.col("n")
+    overall = flatten(parsed, key).agg(
+        F.coalesce(F.sum(n), F.lit(0).cast("bigint")).alias("line_sum"),
+        F.coalesce(F.sum(F.when(n % 5 == 0, n)), F.lit(0).cast("bigint")).alias("sum_mult5"),
+        F.max(n).alias("line_max"),
+        F.min(n).alias("line_min"),
+        F.array_join(F.array_sort(F.collect_set(n)).cast("array<string>"), " ").alias("distinct_values"),
+    ).select(F.lit(None).cast("bigint").alias("line_no"), "*")
     return per_line.unionByName(overall)
 
 
@@ -184,7 +181,7 @@ def smallest_line_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-line and overall sums, multiples of 5, extremes and distinct values."""
-    return lines_report_rows(line_stats(_parsed(spark, folder)))
+    return lines_report_rows(_parsed(spark, folder))
 
 
 # DuckDB statements of the same results, used by the tests -------------------------------

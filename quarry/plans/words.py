@@ -3,8 +3,8 @@
 Tokens come from splitting each line at every single space (see
 :func:`quarry.functions.text.split_tokens`). Counting is one ``groupBy`` with map-side
 partial aggregation, so frequent words never concentrate in one reducer. The token total is
-the sum of the per-word counts: it reuses the counting shuffle instead of scanning the lines
-a second time, and it is a single row, so joining it back is a broadcast of one row.
+the sum of the per-word counts, taken as a scalar subquery over the counting result, so the
+total is one value and no join is needed to attach it.
 """
 
 from __future__ import annotations
@@ -36,11 +36,12 @@ def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def word_frequencies(counts: DataFrame) -> DataFrame:
-    """``(word, count, frequency)`` with frequency = count / total tokens, as a double."""
-    total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "word", "count", (F.col("count") / F.col("_total")).alias("frequency")
-    )
+    """``(word, count, frequency)`` with frequency = count / total tokens, as a double.
+
+    The total is a scalar subquery over the counts, evaluated once and inlined as a value.
+    """
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.select("word", "count", (F.col("count") / total).alias("frequency"))
 
 
 def frequency_report(spark: SparkSession, freqs: DataFrame) -> DataFrame:
