@@ -11,6 +11,7 @@ one small per-row helper, executed in the tasks that scan the lines.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -41,8 +42,11 @@ def _utf8_safe(text: str) -> str:
         return text.encode("utf-8", "replace").decode("utf-8")
 
 
-def classify_line(line: str | None) -> tuple[str, str | None]:
-    """``(status, body_text)`` of one raw line; body text is set only for valid lines."""
+def classify_line(line: str | None, field: str = "body") -> tuple[str, str | None]:
+    """``(status, text)`` of one raw line; the field's text is set only for valid lines.
+
+    Statuses name the ``body`` field; for another ``field`` they mean the same for it.
+    """
     if line is None or not line.strip(_BLANK_CHARS):
         return "blank", None
     try:
@@ -51,9 +55,9 @@ def classify_line(line: str | None) -> tuple[str, str | None]:
         return "bad_json", None
     if not isinstance(value, dict):
         return "not_object", None
-    if "body" not in value:
+    if field not in value:
         return "no_body", None
-    body = value["body"]
+    body = value[field]
     if body is None:
         return "null_body", None
     if isinstance(body, (dict, list)):
@@ -66,12 +70,19 @@ def classify_line(line: str | None) -> tuple[str, str | None]:
 _STATUS_BODY = StructType([StructField("status", StringType()), StructField("body", StringType())])
 
 
-@F.pandas_udf(_STATUS_BODY)
-def _classify_batch(lines: pd.Series) -> pd.DataFrame:
-    results = [classify_line(x) for x in lines]
-    return pd.DataFrame(results, columns=["status", "body"])
+@lru_cache(maxsize=None)
+def _classifier(field: str):
+    @F.pandas_udf(_STATUS_BODY)
+    def classify_batch(lines: pd.Series) -> pd.DataFrame:
+        results = [classify_line(x, field) for x in lines]
+        return pd.DataFrame(results, columns=["status", "body"])
+
+    return classify_batch
+
 
+def classify_json_line(col: str | Column, field: str = "body") -> Column:
+    """Struct ``(status, body)`` for a raw feed line; see :data:`FEED_STATUSES`.
 
-def classify_json_line(col: str | Column) -> Column:
-    """Struct ``(status, body)`` for a raw feed line; see :data:`FEED_STATUSES`."""
-    return _classify_batch(as_col(col))
+    ``body`` holds the text of ``field`` (the ``body`` field by default) for valid lines.
+    """
+    return _classifier(field)(as_col(col))
