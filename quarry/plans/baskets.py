@@ -149,6 +149,21 @@ def print_rules(described: DataFrame) -> None:
         print(row.line)
 
 
+def market_basket_program(
+    spark: SparkSession,
+    retail_path: str,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Read the ';'-separated invoice file, mine rules, print them readably (highest
+    confidence first) and return the described rules."""
+    retail = read_retail(spark, retail_path)
+    model = fit_fp_growth(baskets_of(retail), min_support, min_confidence)
+    described = describe_rules(rules(model), description_lookup(retail))
+    print_rules(described)
+    return described
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

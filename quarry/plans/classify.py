@@ -171,6 +171,21 @@ def fixed_score_areas(spark: SparkSession, patients: DataFrame, score: str = "gl
     return spark.createDataFrame([(roc, pr)], "area_under_roc double, area_under_pr double")
 
 
+def with_content_key(rows: DataFrame, name: str = "patient_id") -> DataFrame:
+    """Adds ``name``: an md5 of the row's values, a split key for files without row ids.
+
+    Identical rows get the same key and so land in the same part."""
+    return rows.withColumn(name, F.md5(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))))
+
+
+def classifier_program(spark: SparkSession, csv_path: str, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Read the comma-separated clinical file, train and evaluate the classifier, show which
+    diagnosis value became label 1.0, and return accuracy, ROC area and PR area."""
+    run = run_classifier(with_content_key(read_clinical(spark, csv_path)), train_share=train_share)
+    run.label_mapping(spark).show()
+    return metrics(spark, run)
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import lookup_join
 from quarry.operators.ranking import count_by, count_top, top_k_per_group
-from quarry.sources.readers import read_csv_typed, read_table
+from quarry.sources.readers import read_csv_typed, read_event_log, read_table
 from quarry.sources.schemas import EVENT_CODES_SCHEMA
 
 DEFAULT_COUNTRIES = ("USA", "RUS")
@@ -157,6 +157,23 @@ def _ranked_section(top: DataFrame, name: str, label: Column) -> DataFrame:
     )
 
 
+def world_events_program(
+    spark: SparkSession,
+    events_path: str,
+    codes_path: str,
+    countries: Sequence[str] = DEFAULT_COUNTRIES,
+    n: int = 10,
+) -> DataFrame:
+    """Read the raw event log and code table, show the filtered events, top actors and top
+    event types, and return the digest rows."""
+    events = read_event_log(spark, events_path)
+    codes = read_event_codes(spark, codes_path)
+    by_country(events, countries).show()
+    actor_counts(events, n).show(truncate=False)
+    event_type_counts(events, codes, n).show(truncate=False)
+    return digest(events, codes, countries, n)
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

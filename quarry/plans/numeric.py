@@ -21,7 +21,7 @@ from quarry.functions.numbers import (
 )
 from quarry.operators.ranking import take_ordered
 from quarry.operators.report import report_lines, sectioned_report, write_report
-from quarry.sources.readers import read_table
+from quarry.sources.readers import read_numbered_lines, read_table
 
 
 def parse_lines(lines: DataFrame, key: str = "line_no", col: str = "value") -> DataFrame:
@@ -147,6 +147,17 @@ def write_numeric_report(spark: SparkSession, lines: DataFrame, path: str, key:
     write_report(numeric_report(spark, parse_lines(lines, key), key), path)
 
 
+def numeric_program(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Parse the integer lines of one text file, replace ``out_path`` with the titled report
+    (lines in file order) and return the per-line and overall rows.
+
+    A token that is not an integer fails the job.
+    """
+    lines = read_numbered_lines(spark, text_path)
+    write_numeric_report(spark, lines, out_path)
+    return lines_report_rows(parse_lines(lines))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

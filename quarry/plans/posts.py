@@ -219,6 +219,38 @@ def language_report(spark: SparkSession, posts: DataFrame, lang: str = "ru", n:
     )
 
 
+def post_sql_program(spark: SparkSession, json_path: str, export_path: str, name: str = "wire_desk_live") -> dict[str, DataFrame]:
+    """Read posts from JSON lines, export ``(author, tweet)`` as CSV, show the post analytics
+    and return them by name."""
+    posts = read_posts(spark, json_path)
+    export_messages(posts, export_path)
+    results = {
+        "top_languages": language_list_counts(posts),
+        "latest_post": latest(posts),
+        "earliest_post": earliest(posts),
+        "top_devices": device_counts(posts),
+        "posts_per_author": author_post_counts(posts),
+        "posts_by_author": messages_by_author(posts, name),
+        "post_mentions": mentions(posts),
+        "distinct_mention_lists": mention_lists(posts),
+        "mention_counts": mention_name_counts(posts).orderBy(F.col("count").desc(), F.col("name").asc_nulls_last()),
+        "distinct_hashtag_entities": hashtag_entity_lists(posts),
+        "top_hashtag_entities": hashtag_entity_counts(posts),
+    }
+    for title, df in results.items():
+        print(title)
+        df.show(truncate=False)
+    return results
+
+
+def language_program(spark: SparkSession, json_path: str, lang: str = "ru") -> DataFrame:
+    """Read posts from JSON lines and print the language report; returns its lines."""
+    report = language_report(spark, read_posts(spark, json_path), lang)
+    for row in report.orderBy("section", "part", "key", "line").select("line").toLocalIterator():
+        print(row.line)
+    return report
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from quarry.functions.formatting import float_text
 from quarry.functions.text import split_tokens
 from quarry.operators.report import report_lines, sectioned_report, write_report
 from quarry.operators.sketches import approx_distinct
-from quarry.sources.readers import read_table
+from quarry.sources.readers import read_lines, read_table
 
 
 def tokenize(lines: DataFrame, col: str = "value", key: str | None = "line_no") -> DataFrame:
@@ -59,6 +59,14 @@ def write_frequency_report(spark: SparkSession, freqs: DataFrame, path: str) ->
     write_report(frequency_report(spark, freqs), path)
 
 
+def word_frequency_program(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Count the tokens of the text files under ``text_path``, replace ``out_path`` with the
+    frequency report and return ``(word, count, frequency)``."""
+    freqs = word_frequencies(count_words(read_lines(spark, text_path)))
+    write_frequency_report(spark, freqs, out_path)
+    return freqs
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from quarry.sources.readers import (
     read_event_log,
     read_json,
     read_lines,
+    read_numbered_lines,
     read_table,
     sql_over_views,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "read_event_log",
     "read_json",
     "read_lines",
+    "read_numbered_lines",
     "read_table",
     "sql_over_views",
     "read_csv_export",

@@ -6,7 +6,8 @@ pays for schema inference and Catalyst can prune columns and push filters into t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.sources.schemas import DATASET_SCHEMAS, EVENT_LOG_SCHEMA
@@ -22,6 +23,41 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, line_no, value)``: every line with its 1-based number in file order.
+
+    A text scan carries no line numbers, so they are derived without sending the lines
+    through one task: rows are counted per file split (one small row per split), a running
+    sum over the splits in (file, start) order gives each split's first number, and each
+    line adds its position inside the split, read from ``monotonically_increasing_id``,
+    which grows by one per row within a split. Numbers restart at 1 in every file.
+    """
+    from quarry.operators.joins import lookup_join
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    )
+    splits = lines.groupBy("file_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    in_file = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.col("file_path").alias("_path"),
+        F.col("_start").alias("_split"),
+        "_first",
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_offset"),
+    )
+    joined = lookup_join(
+        lines, offsets, (F.col("file_path") == F.col("_path")) & (F.col("_start") == F.col("_split"))
+    )
+    return joined.select(
+        "file_path",
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
+        "value",
+    )
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,

@@ -67,3 +67,22 @@ def test_single_text_file_in_order(spark, scratch):
 def test_any_json_field_can_be_extracted():
     assert classify_line('{"text": 5, "body": "x"}', "text") == ("valid", "5")
     assert classify_line('{"body": "x"}', "text") == ("no_body", None)
+
+
+def test_numbered_lines_follow_file_order(spark, scratch):
+    from quarry.sources import read_numbered_lines
+
+    folder = os.path.join(scratch, "numbered")
+    os.makedirs(folder, exist_ok=True)
+    write_text(os.path.join(folder, "a.txt"), "".join(f"a{i}\n" for i in range(3000)))
+    write_text(os.path.join(folder, "b.txt"), "b0\nb1\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r.file_path), []).append((r.line_no, r.value))
+    assert sorted(by_file["a.txt"]) == [(i + 1, f"a{i}") for i in range(3000)]
+    assert sorted(by_file["b.txt"]) == [(1, "b0"), (2, "b1")]
