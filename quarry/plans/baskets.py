@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,16 +76,22 @@ def fit_fp_growth(
 
     The basket count is taken first and the support handed to Spark is placed half a basket
     below that integer threshold, so floating-point rounding inside the estimator cannot move
-    the threshold by one.
+    the threshold by one. The baskets are cached for the count, the fit and the mining, so
+    the invoice lines are aggregated once.
     """
-    n = baskets.count()
-    threshold = min_basket_count(min_support, n) if n else 1
-    support = min(1.0, (threshold - 0.5) / n) if n else min_support
-    estimator = FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=min_confidence)
-    model = estimator.fit(baskets.select(items_col))
-    # The item sets are mined lazily from the baskets; keeping them (their number is bounded
-    # by the support threshold) lets rules and every later action reuse one mining pass.
-    model.freqItemsets.persist()
+    items = baskets.select(items_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = items.count()
+        threshold = min_basket_count(min_support, n) if n else 1
+        support = min(1.0, (threshold - 0.5) / n) if n else min_support
+        estimator = FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=min_confidence)
+        model = estimator.fit(items)
+        # The item sets are mined lazily from the baskets. Keeping them (their number is
+        # bounded by the support threshold) lets rules and every later action reuse one
+        # mining pass, and materialising them here lets the baskets be released.
+        model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK).count()
+    finally:
+        items.unpersist()
     return model
 
 
