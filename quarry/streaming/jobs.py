@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ DEFAULT_TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
 MARKER = "published"
-MARKER_SCHEMA = "batch_id long, file_name string, trained_rows long, clusters int"
+MARKER_SCHEMA = "batch_id long, file_name string, trained_rows long, clusters int, model_path string"
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -120,9 +121,10 @@ def stream_train_clusters(
 ) -> StreamingQuery:
     """Fit a fresh k-means model on the bodies of every non-empty batch and publish it.
 
-    The model is written to ``batch_id=N/model`` first; only then is the ``published``
-    marker (trained rows per file and the centre count) written beside it, so a reader
-    never sees a half-written model as complete.
+    Each attempt writes its model to a new ``batch_id=N/model-<attempt>`` folder; only then
+    is the ``published`` marker (trained rows per file, the centre count and the model's
+    path) written beside it. Readers load the path a marker names, so they never see a
+    half-written model, and a retried batch publishes its own complete copy.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -133,12 +135,14 @@ def stream_train_clusters(
             bodies.select("body").show(10, truncate=False)
             model = fit_kmeans(hash_counts(bodies), k=k, max_iter=max_iter, seed=seed)
             target = batch_path(models, batch_id)
-            save_model(model, f"{target}/model")
+            model_path = f"{target}/model-{uuid.uuid4().hex}"
+            save_model(model, model_path)
             summary = bodies.groupBy("file_name").agg(F.count(F.lit(1)).alias("trained_rows")).select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 "file_name",
                 "trained_rows",
                 F.lit(len(model.clusterCenters())).alias("clusters"),
+                F.lit(model_path).alias("model_path"),
             )
             summary.coalesce(1).write.mode("overwrite").json(f"{target}/{MARKER}")
         finally:
@@ -160,8 +164,8 @@ def newest_model_path(spark: SparkSession, models: str) -> str | None:
     markers = published_models(spark, models)
     if markers is None:
         return None
-    newest = markers.agg(F.max("batch_id")).first()[0]
-    return None if newest is None else f"{batch_path(models, newest)}/model"
+    newest = markers.orderBy(F.col("batch_id").desc()).select("model_path").first()
+    return None if newest is None else newest.model_path
 
 
 def stream_score_clusters(
