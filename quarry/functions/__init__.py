@@ -1,7 +1,7 @@
 """Column expressions: tokenising, hashtag and bigram extraction, integer-line parsing,
 JSON line classification, time parsing, keyed splits and report formatting."""
 
-from quarry.functions.formatting import bracket_list, float_text
+from quarry.functions.formatting import bracket_list, float_text, format_lines
 from quarry.functions.jsonlines import FEED_STATUSES, classify_json_line
 from quarry.functions.keyed import key_fraction
 from quarry.functions.numbers import (
@@ -18,6 +18,7 @@ from quarry.functions.times import parse_posted_time
 __all__ = [
     "bracket_list",
     "float_text",
+    "format_lines",
     "FEED_STATUSES",
     "classify_json_line",
     "key_fraction",
