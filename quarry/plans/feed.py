@@ -70,6 +70,23 @@ def feed_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     return line_status(_feed(spark, folder)).select("line_id", "file_name", "status")
 
 
+def feed_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, tag, count)`` over the whole feed table in one batch: the batch twin of
+    the per-batch stream counts, for backfills and reconciliation."""
+    return hashtag_counts_by_file(valid_records(_feed(spark, folder)))
+
+
+def feed_top_hashtags(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``(file_name, rank, tag, count)``: each feed file's ``n`` most frequent hashtags."""
+    return top_hashtags_by_file(feed_hashtag_counts(spark, folder), n)
+
+
+def feed_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, status, lines)``: how many lines of each feed file have each status."""
+    statuses = line_status(_feed(spark, folder))
+    return statuses.groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # DuckDB statements of the same results, used by the tests -------------------------------
 
 FEED_LINE_VALIDATION_SQL = r"""
@@ -103,3 +120,7 @@ SELECT file_name, CAST(rank AS INTEGER) AS rank, tag, count FROM (
   FROM ({HASHTAG_COUNTS_BY_FILE_SQL}) c
 ) r WHERE rank <= 10
 """
+
+FEED_STATUS_COUNTS_SQL = f"""
+SELECT file_name, status, count(*)::BIGINT AS lines FROM ({FEED_LINE_VALIDATION_SQL}) v GROUP BY file_name, status
+"""

@@ -18,6 +18,9 @@ def test_feed_queries_match_duckdb(spark, root, folder_name):
     counts = FD.hashtag_counts_by_file(records)
     assert_same_rows(counts, folder, FD.HASHTAG_COUNTS_BY_FILE_SQL)
     assert_same_rows(FD.top_hashtags_by_file(counts), folder, FD.TOP_HASHTAGS_BY_FILE_SQL)
+    assert_same_rows(FD.feed_hashtag_counts(spark, folder), folder, FD.HASHTAG_COUNTS_BY_FILE_SQL)
+    assert_same_rows(FD.feed_top_hashtags(spark, folder), folder, FD.TOP_HASHTAGS_BY_FILE_SQL)
+    assert_same_rows(FD.feed_status_counts(spark, folder), folder, FD.FEED_STATUS_COUNTS_SQL)
 
 
 # Made-up raw lines covering every defect a feed line can have.

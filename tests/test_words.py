@@ -63,3 +63,11 @@ def test_frequency_report_file(spark, sf001, scratch):
     assert len(body) == freqs.count()
     top = freqs.orderBy(F.col("count").desc(), F.col("word")).first()
     assert body[0].startswith(f"({top.word},{top['count']},") and body[0].endswith(") ")
+
+
+def test_format_lines_renders_report_lines(spark):
+    from quarry.functions import float_text, format_lines
+
+    df = spark.createDataFrame([("a", 3, 0.0017401847)], "word string, count bigint, frequency double")
+    got = format_lines(df, "(%s,%d,%s) ", "word", "count", float_text("frequency")).first().line
+    assert got == "(a,3,0.0017401847) "
