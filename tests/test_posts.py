@@ -84,3 +84,19 @@ def test_latest_without_any_valid_time_returns_a_row(spark):
     )
     row = P.latest(df).collect()
     assert len(row) == 1 and row[0].latest is None
+
+
+def test_mention_semantics(spark):
+    def post(i, names):
+        mentions = None if names is None else [(n,) for n in names]
+        return (i, None, "x", ("a", None, None), None, None, (mentions, None))
+
+    rows = [post(1, ["a", "b"]), post(2, ["b", "a"]), post(3, ["a", "a"]), post(4, []), post(5, None),
+            post(6, ["a", "b"]), post(7, [None])]
+    df = spark.createDataFrame(rows, P.POST_SCHEMA)
+    lists = sorted((tuple(r.mentionedUsers) for r in P.mention_lists(df).collect()), key=repr)
+    assert lists == sorted([("a", "b"), ("b", "a"), ("a", "a"), (None,)], key=repr)
+    counts = {r.name: r["count"] for r in P.mention_name_counts(df).collect()}
+    assert counts == {"a": 5, "b": 3, None: 1}
+    assert sorted(r.name for r in P.mentioned_names(df).collect()) == ["a", "b"]
+    assert P.mentions(df).count() == 5
