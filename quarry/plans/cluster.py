@@ -8,6 +8,7 @@ through the pipeline; only the inspection output spells the non-empty buckets ou
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -55,14 +56,21 @@ def fit_kmeans(
 
     Spark's k-means needs at least as many distinct vectors as centres, so ``k`` is capped
     at the number of distinct vectors (counted up to ``k``). A single distinct vector gets a
-    one-centre model from bisecting k-means, which stops when nothing can be split.
+    one-centre model from bisecting k-means, which stops when nothing can be split. The
+    vectors are cached for the count and the fit, so the texts are hashed once.
     """
-    distinct = features.select("features").distinct().limit(k).count()
-    if distinct == 0:
-        raise ValueError("no rows to cluster")
-    if distinct == 1:
-        return BisectingKMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(features)
-    return KMeans(k=min(k, distinct), maxIter=max_iter, seed=seed, featuresCol="features").fit(features)
+    owned = not features.storageLevel.useMemory and not features.storageLevel.useDisk
+    data = features.persist(StorageLevel.MEMORY_AND_DISK) if owned else features
+    try:
+        distinct = data.select("features").distinct().limit(k).count()
+        if distinct == 0:
+            raise ValueError("no rows to cluster")
+        if distinct == 1:
+            return BisectingKMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
+        return KMeans(k=min(k, distinct), maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
+    finally:
+        if owned:
+            data.unpersist()
 
 
 def save_model(model: KMeansModel | BisectingKMeansModel, path: str) -> None:
