@@ -115,6 +115,7 @@ def numeric_report(spark: SparkSession, parsed: DataFrame, key: str = "line_no")
     def single(expr):
         return report_lines(tot, expr)
 
+    # Section titles and blank spacer lines of the integer-lines report, in print order.
     return sectioned_report(
         spark,
         [
