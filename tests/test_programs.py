@@ -55,3 +55,17 @@ def test_post_programs(spark, sf001, scratch):
     assert results["top_devices"].exceptAll(posts.top_devices(spark, sf001)).count() == 0
     report = posts.language_program(spark, src)
     assert report.count() > 0
+
+
+def test_rating_program(spark, sf001, scratch):
+    from quarry.plans import ratings
+
+    paths = {}
+    for name in ("ratings", "my_ratings", "movies"):
+        paths[name] = os.path.join(scratch, f"{name}-src")
+        read_table(spark, sf001, name).write.mode("overwrite").option("sep", ";").csv(paths[name])
+    got = ratings.run_rating_job(spark, paths["ratings"], paths["my_ratings"], paths["movies"])
+    assert got.columns == ["u_id", "m_id", "rating", "time", "prediction"]
+    expected = ratings.movie_rating_prediction(spark, sf001).drop("prediction")
+    assert got.drop("prediction").exceptAll(expected).count() == 0
+    assert expected.exceptAll(got.drop("prediction")).count() == 0
