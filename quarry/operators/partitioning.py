@@ -14,7 +14,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would otherwise run expensive per-row work such as JSON parsing, bigram hashing or model
     fitting in a single task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes no partition count; leave the plan as is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

@@ -19,5 +19,10 @@ def enable_checkpoints(spark: SparkSession) -> str | None:
     """
     folder = checkpoint_dir(spark)
     if folder:
-        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            spark.sparkContext.setCheckpointDir(folder)
+        except Exception:
+            # A remote (Spark Connect) session has no local context; the server's own
+            # checkpoint setting applies there.
+            return None
     return folder
