@@ -129,13 +129,18 @@ def accuracy_counts(predictions: DataFrame) -> DataFrame:
     ).select("correct", "total", (F.col("correct") / F.col("total")).alias("accuracy"))
 
 
+# Curve areas are reported to 12 decimal places, so that the order in which partitions'
+# trapezoids are summed cannot change the reported value.
+METRIC_DECIMALS = 12
+
+
 def curve_areas(scored: DataFrame, score: str, label: str = "label") -> tuple[float, float]:
     """Areas under the ROC and precision-recall curves, one point per distinct score."""
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
     rows = scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))
     roc = ev.setMetricName("areaUnderROC").evaluate(rows)
     pr = ev.setMetricName("areaUnderPR").evaluate(rows)
-    return float(roc), float(pr)
+    return round(float(roc), METRIC_DECIMALS), round(float(pr), METRIC_DECIMALS)
 
 
 def metrics(spark: SparkSession, run: ClassifierRun) -> DataFrame:
@@ -266,7 +271,7 @@ WITH s AS (SELECT glucose::DOUBLE AS score, CASE WHEN diabetes = 1 THEN 1 ELSE 0
               lag(tpr, 1, 0) OVER (ORDER BY score DESC) AS tpr0,
               coalesce(lag(prec) OVER (ORDER BY score DESC), first_value(prec) OVER (ORDER BY score DESC)) AS prec0
        FROM pts)
-SELECT sum((fpr - fpr0) * (tpr + tpr0) / 2) AS area_under_roc,
-       sum((tpr - tpr0) * (prec + prec0) / 2) AS area_under_pr
+SELECT round(sum((fpr - fpr0) * (tpr + tpr0) / 2), 12) AS area_under_roc,
+       round(sum((tpr - tpr0) * (prec + prec0) / 2), 12) AS area_under_pr
 FROM lagged
 """

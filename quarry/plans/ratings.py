@@ -73,11 +73,17 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return out.where(~F.isnan("prediction"))
 
 
+# Metrics are reported to 12 decimal places: the order in which partitions are summed moves
+# the last bits of a floating-point mean, and rounding keeps the reported value the same
+# whatever the partitioning.
+METRIC_DECIMALS = 12
+
+
 def rmse(scored: DataFrame, prediction: str = "prediction", label: str = "rating") -> DataFrame:
     """``(scored, rmse)``: row count and root mean squared error."""
     return scored.agg(
         F.count(F.lit(1)).alias("scored"),
-        F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"),
+        F.round(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))), METRIC_DECIMALS).alias("rmse"),
     )
 
 
@@ -193,7 +199,7 @@ WHERE u_id IS NOT NULL AND m_id IS NOT NULL AND rating IS NOT NULL
 RATING_RMSE_MOVIE_MEAN_SQL = f"""
 WITH s AS ({RATINGS_SPLIT_SQL}),
      m AS (SELECT m_id, avg(rating::DOUBLE) AS prediction FROM s WHERE part = 'train' GROUP BY m_id)
-SELECT count(*)::BIGINT AS scored, sqrt(avg((m.prediction - s.rating) ^ 2)) AS rmse
+SELECT count(*)::BIGINT AS scored, round(sqrt(avg((m.prediction - s.rating) ^ 2)), 12) AS rmse
 FROM s JOIN m USING (m_id) WHERE s.part = 'test'
 """
 
