@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
@@ -74,25 +75,26 @@ class ClassifierRun:
         )
 
 
-def run_classifier(
-    patients: DataFrame,
+def prepare_rows(patients: DataFrame, seed: int = SEED) -> tuple[DataFrame, StringIndexerModel]:
+    """Complete rows with ``label``, ``features`` and the keyed split fraction ``_u``."""
+    kept = complete_rows(patients)
+    indexer = fit_label_index(kept)
+    rows = assemble(indexer.transform(kept)).withColumn("_u", key_fraction(seed, "patient_id"))
+    return rows, indexer
+
+
+def fit_and_score(
+    rows: DataFrame,
+    indexer: StringIndexerModel,
     train_share: float = TRAIN_SHARE,
-    seed: int = SEED,
     max_iter: int = MAX_ITER,
     reg: float = REG_PARAM,
     elastic_net: float = ELASTIC_NET,
 ) -> ClassifierRun:
-    """Index, assemble, split, fit and score the held-out rows.
-
-    The model minimises the mean logistic loss plus ``reg * (elastic_net * L1 +
-    (1 - elastic_net) / 2 * L2^2)`` of the coefficients of standardised features, with an
-    unpenalised intercept; coefficients are reported on the original scale.
-    """
-    kept = complete_rows(patients)
-    indexer = fit_label_index(kept)
-    rows = split_parts(assemble(indexer.transform(kept)), train_share=train_share, seed=seed)
-    train = rows.where(F.col("part") == "train")
-    test = rows.where(F.col("part") == "test")
+    """Fit on the rows whose split fraction is below ``train_share`` and score the rest."""
+    parted = rows.withColumn("part", F.when(F.col("_u") < train_share, "train").otherwise("test"))
+    train = parted.where(F.col("part") == "train")
+    test = parted.where(F.col("part") == "test")
     model = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -107,6 +109,24 @@ def run_classifier(
     return ClassifierRun(model, indexer, train, test, scored)
 
 
+def run_classifier(
+    patients: DataFrame,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    max_iter: int = MAX_ITER,
+    reg: float = REG_PARAM,
+    elastic_net: float = ELASTIC_NET,
+) -> ClassifierRun:
+    """Index, assemble, split, fit and score the held-out rows.
+
+    The model minimises the mean logistic loss plus ``reg * (elastic_net * L1 +
+    (1 - elastic_net) / 2 * L2^2)`` of the coefficients of standardised features, with an
+    unpenalised intercept; coefficients are reported on the original scale.
+    """
+    rows, indexer = prepare_rows(patients, seed)
+    return fit_and_score(rows, indexer, train_share, max_iter, reg, elastic_net)
+
+
 def coefficients(spark: SparkSession, run: ClassifierRun, features: list[str] = CLINICAL_FEATURES) -> DataFrame:
     """``(term, coefficient)``: the intercept and one coefficient per feature."""
     rows = [("intercept", float(run.model.intercept))]
@@ -154,15 +174,23 @@ def metrics(spark: SparkSession, run: ClassifierRun) -> DataFrame:
 
 
 def split_sweep(spark: SparkSession, patients: DataFrame, shares=(0.6, 0.7, 0.8)) -> DataFrame:
-    """One row per training share with the held-out row count and metrics."""
-    rows = []
-    for share in shares:
-        run = run_classifier(patients, train_share=share)
-        acc = accuracy_counts(run.predictions).first()
-        roc, pr = curve_areas(run.predictions, "p1")
-        rows.append((float(share), int(acc.total), float(acc.accuracy), roc, pr))
+    """One row per training share with the held-out row count and metrics.
+
+    Rows are indexed and assembled once and kept cached for all the fits.
+    """
+    rows, indexer = prepare_rows(patients)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    out = []
+    try:
+        for share in shares:
+            run = fit_and_score(rows, indexer, train_share=share)
+            acc = accuracy_counts(run.predictions).first()
+            roc, pr = curve_areas(run.predictions, "p1")
+            out.append((float(share), int(acc.total), float(acc.accuracy), roc, pr))
+    finally:
+        rows.unpersist()
     return spark.createDataFrame(
-        rows,
+        out,
         "train_share double, test_rows bigint, accuracy double, area_under_roc double, area_under_pr double",
     )
 
