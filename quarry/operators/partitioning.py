@@ -11,8 +11,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A large input already arrives in many file splits and passes through untouched; a small
     source that is read as one split (one file with one row group, one arriving feed file)
-    would otherwise run expensive per-row work such as JSON parsing, bigram hashing or model
-    fitting in a single task.
+    would otherwise run expensive per-row work such as JSON parsing or bigram hashing in a
+    single task.
+
+    Apply it to a freshly read input: asking a plan that contains a shuffle for its partition
+    count makes adaptive execution run that shuffle ahead of the real job.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism

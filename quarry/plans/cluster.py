@@ -26,9 +26,9 @@ SEED = 11
 
 
 def post_bigrams(posts: DataFrame) -> DataFrame:
-    """``(post_id, grams)`` once per post with a body."""
-    bodies = posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"])
-    return bodies.select("post_id", bigrams_of("body").alias("grams"))
+    """``(post_id, grams)`` once per post with a body (bigrams built before de-duplicating)."""
+    grams = posts.where(F.col("body").isNotNull()).select("post_id", bigrams_of("body").alias("grams"))
+    return grams.dropDuplicates(["post_id"])
 
 
 def hash_counts(df: DataFrame, text: str = "body", out: str = "features", num_features: int = NUM_FEATURES) -> DataFrame:
@@ -95,27 +95,34 @@ def assign(model: KMeansModel | BisectingKMeansModel, features: DataFrame, out:
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
-    posts = read_table(spark, folder, "posts")
-    return spread(posts.where(F.col("body").isNotNull()).select("post_id", "body").dropDuplicates(["post_id"]))
+    """``(post_id, body)`` of posts with a body, spread over the cluster as read.
+
+    Redelivered copies are still present; the jobs hash first and de-duplicate after, so the
+    per-row work runs on the spread scan and only its results are shuffled.
+    """
+    posts = spread(read_table(spark, folder, "posts"))
+    return posts.where(F.col("body").isNotNull()).select("post_id", "body")
 
 
 def char_bigrams(spark: SparkSession, folder: str) -> DataFrame:
-    return post_bigrams(read_table(spark, folder, "posts"))
+    """``(post_id, grams)`` once per post with a body."""
+    return post_bigrams(_bodies(spark, folder))
 
 
 def hash_text_features(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, n_grams, buckets)``: bigram count and its non-empty hashed buckets."""
     grams = _bodies(spark, folder).select("post_id", bigrams_of("body").alias("grams"))
-    return hash_grams(grams).select(
+    rows = hash_grams(grams).select(
         "post_id",
         F.size("grams").alias("n_grams"),
         nonzero_buckets("features").alias("buckets"),
     )
+    return rows.dropDuplicates(["post_id"])
 
 
 def cluster_post_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, cluster)``: k-means cluster of each post body."""
-    features = hash_counts(_bodies(spark, folder))
+    features = hash_counts(_bodies(spark, folder)).select("post_id", "features").dropDuplicates(["post_id"])
     model = fit_kmeans(features)
     return assign(model, features).select("post_id", "cluster")
 
