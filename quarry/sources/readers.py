@@ -30,10 +30,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     through one task: rows are counted per file split (one small row per split), a running
     sum over the splits in (file, start) order gives each split's first number, and each
     line adds its position inside the split, read from ``monotonically_increasing_id``,
-    which grows by one per row within a split. Numbers restart at 1 in every file.
+    which grows by one per row within a split. Numbers restart at 1 in every file. The
+    offsets hold one row per split; adaptive execution sees their size after the counting
+    shuffle and broadcasts them, so the lines themselves are not shuffled.
     """
-    from quarry.operators.joins import lookup_join
-
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -48,9 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_offset"),
     )
-    joined = lookup_join(
-        lines, offsets, (F.col("file_path") == F.col("_path")) & (F.col("_start") == F.col("_split"))
-    )
+    joined = lines.join(offsets, (F.col("file_path") == F.col("_path")) & (F.col("_start") == F.col("_split")))
     return joined.select(
         "file_path",
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
