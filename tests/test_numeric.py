@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from quarry.plans import numeric
 from tests.oracle import assert_same_rows
 
-# The five lines of the classic worked example and their known results.
+# Five small integer lines whose per-line and overall results are worked out by hand.
 EXAMPLE = ["1 3 3 4", "2 3 7 7", "10 3 12 3", "23 1", "233 52"]
 
 
