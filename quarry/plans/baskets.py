@@ -179,22 +179,27 @@ def _retail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_items(spark: SparkSession, folder: str) -> DataFrame:
+    """``(InvoiceNo, StockCode)`` of every line that has both."""
     return invoice_lines(_retail(spark, folder))
 
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """One duplicate-free, sorted item list per invoice."""
     return baskets_of(_retail(spark, folder))
 
 
 def item_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct item codes with each of their descriptions."""
     return catalog(_retail(spark, folder))
 
 
 def item_description_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """One description per item code for rendering rules."""
     return description_lookup(_retail(spark, folder))
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Every item set bought together in at least ``min_support`` of invoices."""
     return itemsets(fit_fp_growth(build_baskets(spark, folder), min_support))
 
 
@@ -204,6 +209,7 @@ def association_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
+    """Single-consequent rules over the frequent item sets, by confidence."""
     return rules(fit_fp_growth(build_baskets(spark, folder), min_support, min_confidence))
 
 

@@ -227,39 +227,48 @@ def _patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """``(patient_id, features)`` with the eight measurements as doubles."""
     return assemble(_patients(spark, folder)).select("patient_id", vector_to_array("features").alias("features"))
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``(patient_id, diabetes, label)``: the more frequent diagnosis is label 0.0."""
     p = _patients(spark, folder)
     return fit_label_index(p).transform(p).select("patient_id", "diabetes", "label")
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """``(patient_id, part)``: the keyed, seeded 70/30 split."""
     return split_parts(_patients(spark, folder)).select("patient_id", "part")
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, coefficient)`` of the elastic-net logistic model."""
     return coefficients(spark, run_classifier(_patients(spark, folder)))
 
 
 def predict_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows with their probability of label 1.0 and prediction."""
     return scored_rows(run_classifier(_patients(spark, folder)))
 
 
 def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """``(correct, total, accuracy)`` on the test rows."""
     return accuracy_counts(run_classifier(_patients(spark, folder)).predictions)
 
 
 def diabetes_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, ROC area and PR area of the classifier on the test rows."""
     return metrics(spark, run_classifier(_patients(spark, folder)))
 
 
 def logistic_split_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out metrics for training shares of 60, 70 and 80 percent."""
     return split_sweep(spark, _patients(spark, folder))
 
 
 def binary_metrics_fixed_score(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC and PR areas of glucose as a fixed score for the diagnosis."""
     return fixed_score_areas(spark, _patients(spark, folder))
 
 

@@ -186,38 +186,47 @@ def _codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_by_country(spark: SparkSession, folder: str, codes: Sequence[str] = DEFAULT_COUNTRIES) -> DataFrame:
+    """Whole event rows whose first actor is from one of ``codes``."""
     return by_country(_events(spark, folder), codes)
 
 
 def stack_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Both actor names of every event stacked into one column."""
     return stacked_actors(_events(spark, folder))
 
 
 def top_actors(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` actor names seen most often in either role."""
     return actor_counts(_events(spark, folder), n)
 
 
 def describe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with the description of their code (trimmed text match)."""
     return describe(_events(spark, folder), _codes(spark, folder))
 
 
 def describe_events_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Events matched to code descriptions by numeric code value."""
     return describe_numeric(_events(spark, folder), _codes(spark, folder))
 
 
 def top_event_types(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent described event types."""
     return event_type_counts(_events(spark, folder), _codes(spark, folder), n)
 
 
 def top_event_types_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chosen country's 10 most frequent described event types."""
     return event_types_by_country(_events(spark, folder), _codes(spark, folder))
 
 
 def event_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Code values shared by several codes once leading zeros are lost."""
     return code_collisions(_codes(spark, folder))
 
 
 def world_events_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest rows: events per chosen country, top actors, top event types."""
     return digest(_events(spark, folder), _codes(spark, folder))
 
 

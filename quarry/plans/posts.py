@@ -269,74 +269,92 @@ def post_messages_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_by_author(spark: SparkSession, folder: str, name: str = "wire_desk_live") -> DataFrame:
+    """Messages ``(author, tweet)`` of one exact display name."""
     return messages_by_author(_posts(spark, folder), name)
 
 
 def posts_by_language(spark: SparkSession, folder: str, lang: str = "ru") -> DataFrame:
+    """``(displayName, twitter_lang, body)`` of posts detected as ``lang``."""
     return messages_in_language(_posts(spark, folder), lang)
 
 
 def post_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(mentionedUsers, body)`` of every post that mentions someone."""
     return mentions(_posts(spark, folder))
 
 
 def posts_per_author(spark: SparkSession, folder: str) -> DataFrame:
+    """``(author, count)`` of posts per display name, most active first."""
     return author_post_counts(_posts(spark, folder))
 
 
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(name, count)``: how often each name is mentioned."""
     return mention_name_counts(_posts(spark, folder))
 
 
 def distinct_mention_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct whole lists of mentioned names."""
     return mention_lists(_posts(spark, folder))
 
 
 def distinct_mentioned_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct single mentioned names."""
     return mentioned_names(_posts(spark, folder))
 
 
 def distinct_hashtag_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct per-post hashtag lists with their offsets."""
     return hashtag_entity_lists(_posts(spark, folder))
 
 
 def distinct_hashtag_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct single hashtag texts."""
     return hashtag_texts(_posts(spark, folder))
 
 
 def top_languages(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """The ``n`` most common author language lists (posts without one dropped)."""
     return language_list_counts(_posts(spark, folder), n)
 
 
 def top_languages_with_null(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """The ``n`` most common author language lists, missing lists as one group."""
     return language_list_counts(_posts(spark, folder), n, keep_null=True)
 
 
 def top_devices(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """The ``n`` posting clients used for the most posts."""
     return device_counts(_posts(spark, folder), n)
 
 
 def latest_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Author, time and text of the newest post."""
     return latest(_posts(spark, folder))
 
 
 def earliest_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Author, time and text of the oldest post."""
     return earliest(_posts(spark, folder))
 
 
 def top_posts_by_friends(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """The ``n`` posts whose authors had the most friends."""
     return posts_by_friends(_posts(spark, folder), n)
 
 
 def top_authors_by_friends(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """The ``n`` authors with the highest friend count on any of their posts."""
     return authors_by_friends(_posts(spark, folder), n)
 
 
 def top_hashtag_entities(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most used hashtags by the hashtag entities."""
     return hashtag_entity_counts(_posts(spark, folder), n)
 
 
 def body_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(tag, count)`` of hashtags written in post bodies."""
     return body_hashtag_counts_of(_posts(spark, folder))
 
 
@@ -346,6 +364,7 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines: posts in Russian, language lists, clients and friend rankings."""
     return language_report(spark, _posts(spark, folder))
 
 

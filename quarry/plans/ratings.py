@@ -142,35 +142,43 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def append_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus and personal ratings as one bag of rows."""
     return append_personal(*_tables(spark, folder))
 
 
 def drop_incomplete_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows with no missing value."""
     return drop_incomplete(read_table(spark, folder, "ratings"))
 
 
 def ratings_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable combined ratings with their 'train' or 'test' part."""
     return with_part(usable(append_personal(*_tables(spark, folder))))
 
 
 def fit_als(spark: SparkSession, folder: str) -> DataFrame:
+    """``(kind, id, features)``: user and movie factors of the training-half model."""
     split = ratings_split(spark, folder)
     return factors(fit_factors(split.where(F.col("part") == "train")))
 
 
 def movie_rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings scored by the factor model."""
     return held_out_predictions(*_tables(spark, folder))
 
 
 def rating_rmse_als(spark: SparkSession, folder: str) -> DataFrame:
+    """``(scored, rmse)`` of the factor model on the held-out half."""
     return rmse(movie_rating_prediction(spark, folder))
 
 
 def rating_rmse_movie_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """``(scored, rmse)`` of the movie-mean baseline on the held-out half."""
     return rmse(movie_mean_baseline(ratings_split(spark, folder)))
 
 
 def personal_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal ratings scored by a model trained on all ratings, with titles."""
     ratings, personal = _tables(spark, folder)
     return personal_scores(ratings, personal, read_table(spark, folder, "movies"))
 
