@@ -57,3 +57,14 @@ def test_fewer_distinct_rows_than_k(spark):
     assert 1 <= len(model.clusterCenters()) <= 2
     single = spark.createDataFrame([(i, "same") for i in range(3)], "post_id bigint, body string")
     assert len(K.fit_kmeans(K.hash_counts(single)).clusterCenters()) == 1
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_one_row_per_post_with_a_body(spark, root, folder_name):
+    folder = os.path.join(root, folder_name)
+    posts = K.read_table(spark, folder, "posts")
+    expected = posts.where(F.col("body").isNotNull()).select("post_id").distinct().count()
+    for job in (K.char_bigrams, K.hash_text_features, K.cluster_post_texts):
+        out = job(spark, folder)
+        assert out.count() == expected
+        assert out.select("post_id").distinct().count() == expected
