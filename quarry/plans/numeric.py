@@ -129,7 +129,7 @@ def numeric_report(spark: SparkSession, parsed: DataFrame, key: str = "line_no")
              per_line(F.array_join(F.col("distinct_nums").cast("array<string>"), " "))),
             (["", "RDD[Int]", "", "Get array of all the numbers:", ""],
              report_lines(flat, F.concat(F.col("n").cast("string"), F.lit(" ")),
-                          key=F.col(key) * F.lit(65536) + F.col("pos"))),
+                          key=F.col(key), sub=F.col("pos"))),
             (["", "Sum of the numbers from each row:"], single(F.col("total_sum"))),
             (["", "Sum of the numbers divisible by 5 from each row:"], single(F.col("sum_mult5"))),
             (["", "Maximum of the numbers from each row:"], single(F.col("max_value"))),

@@ -246,7 +246,7 @@ def post_sql_program(spark: SparkSession, json_path: str, export_path: str, name
 def language_program(spark: SparkSession, json_path: str, lang: str = "ru") -> DataFrame:
     """Read posts from JSON lines and print the language report; returns its lines."""
     report = language_report(spark, read_posts(spark, json_path), lang)
-    for row in report.orderBy("section", "part", "key", "line").select("line").toLocalIterator():
+    for row in report.orderBy("section", "part", "key", "sub", "line").select("line").toLocalIterator():
         print(row.line)
     return report
 

@@ -69,3 +69,14 @@ def test_numeric_report_file(spark, scratch):
     i = text.index("Sum of the numbers from each row:")
     assert text[i + 2: i + 7] == ["11", "19", "28", "24", "285"]
     assert "367" in text
+
+
+def test_report_keeps_order_on_very_long_lines(spark, scratch):
+    long_line = " ".join(str(i) for i in range(70_000))
+    path = os.path.join(scratch, "numeric-report-long")
+    numeric.write_numeric_report(spark, lines_df(spark, [long_line, "7 7"]), path)
+    part = [p for p in os.listdir(path) if p.startswith("part-")][0]
+    text = open(os.path.join(path, part), encoding="utf-8").read().split("\n")
+    start = text.index("Get array of all the numbers:", text.index("RDD[Int]")) + 2
+    flat = text[start: start + 70_002]
+    assert flat == [f"{i} " for i in range(70_000)] + ["7 ", "7 "]
