@@ -42,3 +42,12 @@ def test_take_ordered_and_top_k_per_group(spark):
     assert [r.v for r in take_ordered(df, ["v"], 2).collect()] == [1, 2]
     got = sorted((r.g, r.rank, r.v) for r in top_k_per_group(df, ["g"], [F.col("v").desc()], 2).collect())
     assert got == [("x", 1, 3), ("x", 2, 2), ("y", 1, 5), ("y", 2, 5)]
+
+
+def test_checkpoints_follow_the_session_setting(spark):
+    from quarry.session import checkpoint_dir, enable_checkpoints
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_dir(spark) == configured
+    assert enable_checkpoints(spark) == configured
+    assert configured.rstrip("/").split("/")[-1] in spark.sparkContext.getCheckpointDir()
