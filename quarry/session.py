@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -26,3 +28,21 @@ def enable_checkpoints(spark: SparkSession) -> str | None:
             # checkpoint setting applies there.
             return None
     return folder
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach: under ``spark.checkpoint.dir``,
+    or under the session's warehouse when the cluster names no checkpoint folder."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written once as Parquet under ``folder`` and read back.
+
+    This cuts the lineage and lets several later steps share the rows; a lost executor costs
+    only a re-read, since the files are in shared storage.
+    """
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
