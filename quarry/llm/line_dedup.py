@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.exprs import let
 from quarry.sources.readers import read_table
 
 WINDOW_LINES = 3
@@ -32,6 +33,20 @@ def _window_keys(lines: Column, width: int) -> Column:
     return F.when(F.size(lines) >= width, F.filter(F.transform(starts, window), lambda w: w["solid"]))
 
 
+def _without(lines: Column, starts: Column, width: int) -> Column:
+    """``(text, n_lines, n_removed)`` of the lines that no window in ``starts`` covers."""
+    covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + (width - 1))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+    return let(
+        kept,
+        lambda k: F.struct(
+            F.array_join(F.transform(k, lambda i: F.get(lines, i)), "\n").alias("text"),
+            F.size(lines).alias("n_lines"),
+            (F.size(lines) - F.size(k)).alias("n_removed"),
+        ),
+    )
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WINDOW_LINES
 ) -> DataFrame:
@@ -44,7 +59,7 @@ def remove_repeated_lines(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     lines = F.split("body", "\n")
-    windows = rows.select("id", F.inline(_window_keys(lines, width))).select(
+    windows = rows.select("id", F.inline(let(lines, lambda x: _window_keys(x, width)))).select(
         "k1", "k2", F.struct("id", "pos").alias("at")
     )
     firsts = windows.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -52,22 +67,20 @@ def remove_repeated_lines(
     # One document's own window positions: never more than its lines.
     covered = later.groupBy(F.col("at.id").alias("id")).agg(F.collect_set("at.pos").alias("starts"))
 
-    kept = F.array_except(
-        F.sequence(F.lit(0), F.size("lines") - 1),
-        F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (width - 1)))),
+    untouched = F.struct(
+        F.col("body").alias("text"),
+        F.when(F.col("body").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.lit(0).alias("n_removed"),
     )
-    whole = F.col("starts").isNull()
+    cut = F.when(F.col("starts").isNull(), untouched).otherwise(let(lines, lambda x: _without(x, F.col("starts"), width)))
     return (
         rows.join(covered, "id", "left")
-        .withColumn("lines", lines)
-        .withColumn("kept", F.when(~whole, kept))
+        .select("id", F.inline(F.array(cut)))
         .select(
             F.col("id").alias(id_col),
-            F.when(whole, F.col("body"))
-            .otherwise(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n"))
-            .alias(text_col),
-            F.when(F.col("body").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_lines"),
-            F.when(whole, 0).otherwise(F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
+            F.col("text").alias(text_col),
+            F.col("n_lines").cast("long"),
+            F.col("n_removed").cast("long"),
         )
     )
 
