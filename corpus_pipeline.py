@@ -1,5 +1,69 @@
-"""Preparation of a training corpus from the ``documents`` table, stage by stage."""
+"""Preparation of a training corpus from the ``documents`` table, stage by stage.
+
+Toxic documents go, one document of each group of near copies stays, documents that hold
+benchmark items go, the sources are mixed to target weights, and the mix is dealt into shards.
+Each stage works on all that the one before it kept, written as Parquet and read again.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.llm.decontamination import find_leaks
+from quarry.llm.mixing import mix_sources
+from quarry.llm.near_documents import near_copies
+from quarry.llm.sharding import assign_shards
+from quarry.llm.toxicity import drop_toxic, fit_toxicity
+from quarry.session import stored, work_folder
+from quarry.sources.readers import read_table
+
+
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` without toxic ones, judged by a model of the labelled documents."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group whose sets of 5-word shingles have a
+    similarity of 0.8 or more. Rows with a NULL id stay."""
+    groups = near_copies(docs, work_folder(spark, "near-documents"), words=5, percent=80)
+    return docs.join(groups.where("doc_id IS NOT NULL AND NOT kept").select("doc_id"), "doc_id", "left_anti")
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` without those that hold an item of ``benchmark``, edited or not."""
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"), work_folder(spark, "leaks"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document as often as the source mix takes it: never, once or twice. Rows with a
+    NULL id stay as they are."""
+    mixed = mix_sources(docs.where("doc_id IS NOT NULL"), work_folder(spark, "mixing"))
+    copies = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("_copies"))
+    times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
+    return docs.join(copies, "doc_id", "left").withColumn("_copies", F.explode(times)).select(*docs.columns)
+
+
+def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` with ``shard`` (0 to 15) and ``slot`` within it."""
+    return assign_shards(docs)
+
+
+STAGES = [
+    ("toxicity", remove_toxic),
+    ("near_copies", keep_one_of_near_copies),
+    ("decontamination", remove_benchmark_leaks),
+    ("mixing", mix_to_weights),
+    ("sharding", deal_into_shards),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over ``documents`` of the folder ``sf_dir``; returns what the last one does."""
+    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), folder, name)
+    return docs
