@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to n - 1 of the base and of its inverse, modulo 2^64."""
     size = 1 << max(20, (n - 1).bit_length())
     if size not in _powers:
@@ -82,7 +82,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     for a in range(0, len(starts), _WORDS):
         s, e = starts[a : a + _WORDS], ends[a : a + _WORDS]
         piece = data[s[0] : e[-1]]
-        power, inverse = _power_tables(len(piece))
+        power, inverse = power_tables(len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_BYTE[_LOWER[piece] if lower else piece] * power[: len(piece)], out=sums[1:])
         hashes[a : a + _WORDS] = mix((sums[e - s[0]] - sums[s - s[0]]) * inverse[s - s[0]])
