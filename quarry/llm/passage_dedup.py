@@ -7,7 +7,7 @@ the same anchor, and the corpus falls into shards by anchor.
 1. Fragments are counted by anchor and fingerprint. A fragment that an earlier document has too
    is repeated as a whole.
 2. Different fragments with a common anchor may still share windows, at the edges of copied
-   passages. Only those go to the shards, each once. A shard builds an FM-index of its
+   passages, and a fragment may repeat a window of its own. Only those go to the shards, each once. A shard builds an FM-index of its
    fragments and streams them through it by backward search.
 3. The texts are read again, and the covered words go.
 """
@@ -72,15 +72,26 @@ def _rows_of(column: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(column)), sizes)
 
 
+def _repetitive(words: Words, found: dict[str, np.ndarray], window: int) -> np.ndarray:
+    """Fragments with two windows that occur more than once in the batch, perhaps the same one."""
+    windows = grams(words.hashes, window)
+    ordered = np.sort(windows)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    sums = np.concatenate([[0], np.cumsum(np.isin(windows, repeated))]) if len(repeated) else np.zeros(len(windows) + 1, int)
+    return sums[found["start"] + found["size"]] - sums[found["start"]] > 1
+
+
 def _outline(window: int):
     """Each document's distinct fragments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches, "text"):
-            found = _fragments(split_words(batch.column("text")), window)
+            words = split_words(batch.column("text"))
+            found = _fragments(words, window)
             _, one = np.unique(found["key"], return_index=True)
             columns = [batch.column("id").take(pa.array(found["row"][one])), *(pa.array(found[k][one].view(np.int64)) for k in ("anchor", "print"))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "anchor", "print"])
+            columns.append(pa.array(_repetitive(words, found, window)[one]))
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "anchor", "print", "loops"])
 
     return run
 
@@ -171,13 +182,15 @@ def remove_repeated_passages(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     key = ["anchor", "print"]
-    outline = texts.where("id IS NOT NULL").mapInArrow(_outline(window), "id long, anchor long, print long")
-    kinds = outline.groupBy(*key).agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    shared = stored(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("`all` > 1"), "anchor"), folder, "shared")
+    outline = texts.where("id IS NOT NULL").mapInArrow(_outline(window), "id long, anchor long, print long, loops boolean")
+    kinds = outline.groupBy(*key).agg(F.min("id").alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops"))
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    shared = kinds.join(anchors, "anchor").where("n > 1 OR kinds > 1 OR loops")
+    shared = stored(shared, folder, "shared")
     later = outline.join(shared.where("n > 1").select(*key, "first"), key).where("id > first")
     marks = later.groupBy("id").agg(F.collect_list(F.struct(*key)).alias("marks"))
 
-    contested = shared.where("kinds > 1").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct(*key)).alias("marks"))
+    contested = shared.where("kinds > 1 OR loops").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct(*key)).alias("marks"))
     contents = texts.join(contested, "id").mapInArrow(_contents(window), "id long, anchor long, start long, words array<long>")
     sharded = contents.repartition("anchor").sortWithinPartitions("anchor")
     places = sharded.mapInArrow(_search(window), "id long, at long").groupBy("id").agg(F.collect_set("at").alias("places"))

@@ -200,8 +200,12 @@ def _written(spans: str):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: str):
+    return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans)`` of every document."""
     found = find_personal_data(read_table(spark, folder, "documents"), work_folder(spark, "personal-data"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(_written("base"), 256).alias("base_sha256"), _written("spans").alias("spans"))

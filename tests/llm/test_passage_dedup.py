@@ -47,6 +47,7 @@ def test_matches_brute_force(spark, scratch):
         for _ in range(rng.randrange(6)):
             text += [f"u{rng.randrange(10**6)}" for _ in range(rng.randrange(30))] + rng.choice(passages)
         rows.append((i, "\n".join(text)))
+    rows += [(180 + i, " ".join(f"loop{i}x{j % n}" for j in range(90))) for i, n in enumerate((1, 3, 8, 14, 21))]
     rows += [(200 + i, "same " * n) for i, n in enumerate((19, 20, 21, 400, 150))] + [(300, None), (301, ""), (302, rows[5][1]), (303, rows[5][1])]
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, marks int")
     got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(df, f"{scratch}/{uuid.uuid4().hex}").collect()}

@@ -5,7 +5,7 @@ import random
 import re
 import uuid
 
-from quarry.llm.personal_data import find_personal_data, pattern_spans
+from quarry.llm.personal_data import document_personal_data, find_personal_data, pattern_spans
 
 
 def luhn(digits):
@@ -47,3 +47,11 @@ def test_credentials_are_added(spark, scratch):
     assert all([s.kind for s in got[i].spans] == [4] * (i % 2) for i in range(300))
     assert got[900].spans == got[901].spans == [] and [tuple(s) for s in got[None].spans] == [(5, 0, 11)]
     assert find_personal_data(df.limit(0), f"{scratch}/{uuid.uuid4().hex}").count() == 0
+
+
+def test_counts_and_hash_of_a_table(spark, scratch):
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    spark.createDataFrame([(1, "a@b.cc 10.1.2.3 c@d.ee")], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    row = document_personal_data(spark, folder).first()
+    assert tuple(row)[1:5] == (2, 1, 0, 0) and row.spans == "email:0:6,ip:7:15,email:16:22"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
