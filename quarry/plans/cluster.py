@@ -8,15 +8,13 @@ through the pipeline; only the inspection output spells the non-empty buckets ou
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import char_bigrams as bigrams_of
-from quarry.operators.partitioning import spread
 from quarry.sources.readers import read_table
 
 NUM_FEATURES = 1000
@@ -25,10 +23,20 @@ MAX_ITER = 40
 SEED = 11
 
 
+def distinct_bodies(posts: DataFrame) -> DataFrame:
+    """``(post_id, body)`` once per post with a body.
+
+    The texts are dealt by post before anything is derived from them: repeats meet while they
+    are still short, and the much longer gram arrays never cross the network.
+    """
+    bodies = posts.where(F.col("body").isNotNull()).select("post_id", "body")
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bodies.repartition(parts, "post_id").dropDuplicates(["post_id"])
+
+
 def post_bigrams(posts: DataFrame) -> DataFrame:
-    """``(post_id, grams)`` once per post with a body (bigrams built before de-duplicating)."""
-    grams = posts.where(F.col("body").isNotNull()).select("post_id", bigrams_of("body").alias("grams"))
-    return grams.dropDuplicates(["post_id"])
+    """``(post_id, grams)`` once per post with a body."""
+    return distinct_bodies(posts).select("post_id", bigrams_of("body").alias("grams"))
 
 
 def hash_counts(df: DataFrame, text: str = "body", out: str = "features", num_features: int = NUM_FEATURES) -> DataFrame:
@@ -49,44 +57,26 @@ def nonzero_buckets(vector_col: str) -> F.Column:
     return F.filter(pairs, lambda p: p["count"] != 0)
 
 
-def fit_kmeans(
-    features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED
-) -> KMeansModel | BisectingKMeansModel:
+def fit_kmeans(features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> KMeansModel:
     """k-means over the ``features`` vectors with at most ``k`` centres.
 
-    Spark's k-means needs at least as many distinct vectors as centres, so ``k`` is capped
-    at the number of distinct vectors (counted up to ``k``). A single distinct vector gets a
-    one-centre model from bisecting k-means, which stops when nothing can be split. The
-    vectors are cached for the count and the fit, so the texts are hashed once.
+    The row solver starts with as many centres as there are distinct vectors when those are
+    fewer than ``k``, so small batches need no case of their own.
     """
-    owned = not features.storageLevel.useMemory and not features.storageLevel.useDisk
-    data = features.persist(StorageLevel.MEMORY_AND_DISK) if owned else features
-    try:
-        distinct = data.select("features").distinct().limit(k).count()
-        if distinct == 0:
-            raise ValueError("no rows to cluster")
-        if distinct == 1:
-            return BisectingKMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
-        return KMeans(k=min(k, distinct), maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
-    finally:
-        if owned:
-            data.unpersist()
-
-
-def save_model(model: KMeansModel | BisectingKMeansModel, path: str) -> None:
+    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", solver="row").fit(features)
+
+
+def save_model(model: KMeansModel, path: str) -> None:
     """Write (or replace) a fitted cluster model."""
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> KMeansModel | BisectingKMeansModel:
-    """Load a model written by :func:`save_model`, whichever k-means variant it is."""
-    try:
-        return KMeansModel.load(path)
-    except Exception:
-        return BisectingKMeansModel.load(path)
+def load_model(path: str) -> KMeansModel:
+    """Load a model written by :func:`save_model`."""
+    return KMeansModel.load(path)
 
 
-def assign(model: KMeansModel | BisectingKMeansModel, features: DataFrame, out: str = "cluster") -> DataFrame:
+def assign(model: KMeansModel, features: DataFrame, out: str = "cluster") -> DataFrame:
     """Adds ``out``: the index of each row's nearest centre."""
     return model.transform(features).withColumnRenamed("prediction", out)
 
@@ -94,37 +84,24 @@ def assign(model: KMeansModel | BisectingKMeansModel, features: DataFrame, out:
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
-def _bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """``(post_id, body)`` of posts with a body, spread over the cluster as read.
-
-    Redelivered copies are still present; the jobs hash first and de-duplicate after, so the
-    per-row work runs on the spread scan and only its results are shuffled.
-    """
-    posts = spread(read_table(spark, folder, "posts"))
-    return posts.where(F.col("body").isNotNull()).select("post_id", "body")
-
-
 def char_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, grams)`` once per post with a body."""
-    return post_bigrams(_bodies(spark, folder))
+    return post_bigrams(read_table(spark, folder, "posts"))
 
 
 def hash_text_features(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, n_grams, buckets)``: bigram count and its non-empty hashed buckets."""
-    grams = _bodies(spark, folder).select("post_id", bigrams_of("body").alias("grams"))
-    rows = hash_grams(grams).select(
+    return hash_grams(post_bigrams(read_table(spark, folder, "posts"))).select(
         "post_id",
         F.size("grams").alias("n_grams"),
         nonzero_buckets("features").alias("buckets"),
     )
-    return rows.dropDuplicates(["post_id"])
 
 
 def cluster_post_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``(post_id, cluster)``: k-means cluster of each post body."""
-    features = hash_counts(_bodies(spark, folder)).select("post_id", "features").dropDuplicates(["post_id"])
-    model = fit_kmeans(features)
-    return assign(model, features).select("post_id", "cluster")
+    features = hash_counts(distinct_bodies(read_table(spark, folder, "posts"))).select("post_id", "features")
+    return assign(fit_kmeans(features), features).select("post_id", "cluster")
 
 
 # DuckDB statements of the same results, used by the tests -------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import char_bigrams
 from quarry.plans import cluster as K
+from quarry.sources.readers import read_table
 from tests.oracle import assert_same_rows
 
 
@@ -35,7 +36,7 @@ def test_equal_texts_give_equal_vectors(spark):
 
 
 def test_kmeans_assigns_nearest_centre_and_reloads(spark, sf001, scratch):
-    features = K.hash_counts(K._bodies(spark, sf001))
+    features = K.hash_counts(K.distinct_bodies(read_table(spark, sf001, "posts")))
     model = K.fit_kmeans(features)
     centres = np.array(model.clusterCenters())
     assert 1 <= len(centres) <= 10
@@ -68,3 +69,9 @@ def test_one_row_per_post_with_a_body(spark, root, folder_name):
         out = job(spark, folder)
         assert out.count() == expected
         assert out.select("post_id").distinct().count() == expected
+
+
+def test_texts_are_dealt_once_before_grams_are_built(spark, sf001):
+    plan = K.char_bigrams(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange RoundRobin" not in plan
+    assert "grams" not in plan[plan.index("Exchange hashpartitioning"):]
