@@ -28,7 +28,7 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 def read_event_codes(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated code table with a header; codes stay text."""
-    return read_csv_typed(spark, path, EVENT_CODES_SCHEMA, sep="\t", header=True)
+    return read_csv_typed(spark, path, EVENT_CODES_SCHEMA, sep="\t", header=True, quote="")
 
 
 def _code_number(c: Column) -> Column:

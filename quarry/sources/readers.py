@@ -62,15 +62,18 @@ def read_csv_typed(
     schema: StructType,
     sep: str = ",",
     header: bool = True,
+    quote: str = '"',
 ) -> DataFrame:
     """A delimited file read positionally with a declared schema.
 
     The header line, if any, is skipped and its names ignored. Empty fields become NULL,
-    surplus fields are dropped and unparsable values become NULL (permissive mode).
+    surplus fields are dropped and unparsable values become NULL (permissive mode). An empty
+    ``quote`` turns quoting off: quotes are then ordinary text.
     """
     return (
         spark.read.option("header", header)
         .option("sep", sep)
+        .option("quote", quote)
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
@@ -80,8 +83,8 @@ def read_csv_typed(
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """The headerless, tab-separated 58-column world event log."""
-    return read_csv_typed(spark, path, EVENT_LOG_SCHEMA, sep="\t", header=False)
+    """The headerless, tab-separated 58-column world event log, which doesn't quote fields."""
+    return read_csv_typed(spark, path, EVENT_LOG_SCHEMA, sep="\t", header=False, quote="")
 
 
 def read_dataset(

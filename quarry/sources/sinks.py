@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV options that keep text exactly: no trimming, quotes escaped by doubling, empty
-# strings written as "" so that they read back as empty strings and not as NULL.
+# strings written as "" so that they read back as empty strings and not as NULL. Only a line
+# feed ends a record, so carriage returns inside a text stay as they are.
 _EXACT_CSV = {
     "header": "false",
     "quote": '"',
@@ -14,6 +15,7 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
+    "lineSep": "\n",
 }
 
 
@@ -46,14 +48,13 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_single_text(df: DataFrame, path: str, order_by: list[str], line_col: str = "line") -> None:
     """Replace ``path`` with one text part file holding ``line_col`` in ``order_by`` order.
 
-    A global sort orders the lines across range partitions; ``coalesce(1)`` then concatenates
-    those partitions in order into one writer, so only the final, already aggregated report
-    passes through a single task.
+    One partition takes the final, already aggregated lines and sorts them itself, spilling to
+    disk if it must, so the file's order doesn't depend on where earlier partitions ran.
     """
     (
-        df.orderBy(*order_by)
+        df.repartition(1)
+        .sortWithinPartitions(*order_by)
         .select(line_col)
-        .coalesce(1)
         .write.mode("overwrite")
         .text(path)
     )

@@ -60,7 +60,7 @@ def test_country_filter_ignores_second_actor(spark):
 def test_event_log_file_round_trip(spark, sf001, scratch):
     table = read_table(spark, sf001, "world_events")
     path = os.path.join(scratch, "events-tsv")
-    table.write.mode("overwrite").option("sep", "\t").option("header", False).csv(path)
+    table.write.mode("overwrite").options(sep="\t", quote="", emptyValue="").csv(path)
     back = read_event_log(spark, path)
     assert back.columns == table.columns
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
@@ -72,3 +72,14 @@ def test_top_actors_tie_break(spark):
     )
     got = [(r.ActorName, r["count"]) for r in E.actor_counts(events, n=3).collect()]
     assert got == [("A", 2), ("B", 2), ("C", 2)]
+
+
+def test_event_log_keeps_quotes_as_text(spark, scratch):
+    # Made-up names; the log doesn't quote, so every quote is part of a name.
+    path = os.path.join(scratch, "events-quotes.tsv")
+    names = ['"OPEN', '"QUOTED"', 'IN"SIDE']
+    with open(path, "w", encoding="utf-8") as out:
+        for i, name in enumerate(names):
+            out.write("\t".join([str(i), *[""] * 5, name, *[""] * 50, f"http://x.test/{i}"]) + "\n")
+    rows = read_event_log(spark, path).orderBy("GLOBALEVENTID").collect()
+    assert [r[6] for r in rows] == names and [r.SOURCEURL for r in rows] == [f"http://x.test/{i}" for i in range(3)]

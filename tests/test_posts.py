@@ -65,6 +65,7 @@ def test_csv_export_round_trip(spark, scratch):
     rows = [
         ("ann", "  padded  "), (None, "no author"), ("", "empty author"), ("q\"uote", 'say "hi", ok'),
         ("multi", "line one\nline two"), ("Ёлка", "кириллица 😀"), ("tab", "a\tb"), ("blank", ""),
+        ("returns", "a\rb\r\nc\r"), ("slash", "ends in \\"),
     ]
     posts = spark.createDataFrame(
         [(i, None, body, (name, None, None), None, None, None) for i, (name, body) in enumerate(rows)],

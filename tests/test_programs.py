@@ -28,8 +28,8 @@ def test_numeric_program_keeps_file_order(spark, sf001, scratch):
 
 def test_world_events_program(spark, sf001, scratch):
     ev, codes = os.path.join(scratch, "events-src"), os.path.join(scratch, "codes-src")
-    read_table(spark, sf001, "world_events").write.mode("overwrite").option("sep", "\t").csv(ev)
-    read_table(spark, sf001, "event_codes").write.mode("overwrite").option("sep", "\t").option("header", True).csv(codes)
+    read_table(spark, sf001, "world_events").write.mode("overwrite").options(sep="\t", quote="", emptyValue="").csv(ev)
+    read_table(spark, sf001, "event_codes").write.mode("overwrite").options(sep="\t", quote="", emptyValue="", header=True, ignoreTrailingWhiteSpace=False).csv(codes)
     digest = events.world_events_program(spark, ev, codes)
     assert digest.exceptAll(events.world_events_digest(spark, sf001)).count() == 0
 
