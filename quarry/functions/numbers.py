@@ -11,12 +11,13 @@ from quarry.functions._cols import as_col
 def parse_int_array(col: str | Column) -> Column:
     """A line of single-space-separated integers as ``array<bigint>``.
 
-    A token that is not an integer fails the query, whatever the ANSI setting.
+    A token that is not an integer fails the query, whatever the ANSI setting; white space
+    within a token counts too, although a cast would trim it.
     """
     return F.transform(
         F.split(as_col(col), " "),
         lambda t: F.coalesce(
-            t.try_cast("bigint"),
+            F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint")),
             F.raise_error(F.concat(F.lit("not an integer token: '"), t, F.lit("'"))).cast("bigint"),
         ),
     )

@@ -163,12 +163,21 @@ def curve_areas(scored: DataFrame, score: str, label: str = "label") -> tuple[fl
     return round(float(roc), METRIC_DECIMALS), round(float(pr), METRIC_DECIMALS)
 
 
+def evaluate(run: ClassifierRun) -> tuple[int, float | None, float, float]:
+    """Row count, accuracy, ROC area and PR area of the test rows, which are scored once."""
+    scored = run.predictions.select("label", "prediction", "p1").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        acc = accuracy_counts(scored).first()
+        return int(acc.total), float(acc.accuracy) if acc.total else None, *curve_areas(scored, "p1")
+    finally:
+        scored.unpersist()
+
+
 def metrics(spark: SparkSession, run: ClassifierRun) -> DataFrame:
     """One row: accuracy, area under ROC and area under PR on the test rows."""
-    acc = accuracy_counts(run.predictions).first()
-    roc, pr = curve_areas(run.predictions, "p1")
+    _, accuracy, roc, pr = evaluate(run)
     return spark.createDataFrame(
-        [(float(acc.accuracy) if acc.total else None, roc, pr)],
+        [(accuracy, roc, pr)],
         "accuracy double, area_under_roc double, area_under_pr double",
     )
 
@@ -184,9 +193,7 @@ def split_sweep(spark: SparkSession, patients: DataFrame, shares=(0.6, 0.7, 0.8)
     try:
         for share in shares:
             run = fit_and_score(rows, indexer, train_share=share)
-            acc = accuracy_counts(run.predictions).first()
-            roc, pr = curve_areas(run.predictions, "p1")
-            out.append((float(share), int(acc.total), float(acc.accuracy), roc, pr))
+            out.append((float(share), *evaluate(run)))
     finally:
         rows.unpersist()
     return spark.createDataFrame(

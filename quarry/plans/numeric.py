@@ -119,22 +119,22 @@ def numeric_report(spark: SparkSession, parsed: DataFrame, key: str = "line_no")
     return sectioned_report(
         spark,
         [
-            (["RDD[Array[Int]]", "", "Get array of all the numbers:", ""],
+            (["", "Numbers of each line", ""],
              report_lines(parsed, F.array_join(F.col("nums").cast("array<string>"), " "), key=F.col(key))),
-            (["", "Sum of the numbers from each row:", ""], per_line(F.col("line_sum"))),
-            (["", "Sum of the numbers divisible by 5 from each row:", ""], per_line(F.col("sum_mult5"))),
-            (["", "Maximum of the numbers from each row:", ""], per_line(F.col("line_max"))),
-            (["", "Minimum of the numbers from each row:", ""], per_line(F.col("line_min"))),
-            (["", "Distinct set of all numbers:", ""],
+            (["", "Sum of each line", ""], per_line(F.col("line_sum"))),
+            (["", "Sum of the multiples of 5 in each line", ""], per_line(F.col("sum_mult5"))),
+            (["", "Largest number of each line", ""], per_line(F.col("line_max"))),
+            (["", "Smallest number of each line", ""], per_line(F.col("line_min"))),
+            (["", "Distinct numbers of each line", ""],
              per_line(F.array_join(F.col("distinct_nums").cast("array<string>"), " "))),
-            (["", "RDD[Int]", "", "Get array of all the numbers:", ""],
+            (["", "All numbers", ""],
              report_lines(flat, F.concat(F.col("n").cast("string"), F.lit(" ")),
                           key=F.col(key), sub=F.col("pos"))),
-            (["", "Sum of the numbers from each row:"], single(F.col("total_sum"))),
-            (["", "Sum of the numbers divisible by 5 from each row:"], single(F.col("sum_mult5"))),
-            (["", "Maximum of the numbers from each row:"], single(F.col("max_value"))),
-            (["", "Minimum of the numbers from each row:"], single(F.col("min_value"))),
-            (["", "Distinct set of all numbers:", ""],
+            (["", "Total of all numbers"], single(F.col("total_sum"))),
+            (["", "Total of all multiples of 5"], single(F.col("sum_mult5"))),
+            (["", "Largest of all numbers"], single(F.col("max_value"))),
+            (["", "Smallest of all numbers"], single(F.col("min_value"))),
+            (["", "All distinct numbers", ""],
              report_lines(distinct, F.concat(F.col("n").cast("string"), F.lit(" ")), key=F.col("n"))),
         ],
     )

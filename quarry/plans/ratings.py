@@ -50,9 +50,15 @@ def fit_factors(
     max_iter: int = MAX_ITER,
     reg: float = REG_PARAM,
     seed: int = SEED,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit-feedback ALS over ``(u_id, m_id, rating)``; unscorable pairs are dropped."""
+    """Explicit-feedback ALS over ``(u_id, m_id, rating)``; unscorable pairs are dropped.
+
+    Users and movies are split into ``blocks`` each, as many as the cluster has cores by
+    default, since an iteration runs no more tasks than that.
+    """
     enable_checkpoints(train.sparkSession)
+    blocks = blocks or train.sparkSession.sparkContext.defaultParallelism
     als = ALS(
         userCol="u_id",
         itemCol="m_id",
@@ -62,6 +68,8 @@ def fit_factors(
         regParam=reg,
         implicitPrefs=False,
         coldStartStrategy="drop",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     )
     return als.fit(train.select("u_id", "m_id", F.col("rating").cast("float").alias("rating")))

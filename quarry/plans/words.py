@@ -51,8 +51,7 @@ def frequency_report(spark: SparkSession, freqs: DataFrame) -> DataFrame:
         "(%s,%d,%s) ", F.col("word"), F.col("count"), float_text("frequency")
     )
     body = report_lines(freqs, line, key=-F.col("count"))
-    # The report's heading: a blank line, the title with its leading space, a blank line.
-    return sectioned_report(spark, [(["", " Frequencies:", ""], body)])
+    return sectioned_report(spark, [(["", "Word frequencies", ""], body)])
 
 
 def write_frequency_report(spark: SparkSession, freqs: DataFrame, path: str) -> None:

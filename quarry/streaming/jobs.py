@@ -57,7 +57,8 @@ def stream_bodies(
 
 
 def stream_hashtag_counts(feed: DataFrame, out: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Count body hashtags within each batch (per source file); nothing carries over.
+    """Count body hashtags within each batch (per source file), most frequent first; nothing
+    carries over.
 
     Counting inside ``foreachBatch`` keeps no state between batches, unlike a streaming
     aggregation, which would accumulate.
@@ -65,7 +66,7 @@ def stream_hashtag_counts(feed: DataFrame, out: str, checkpoint: str, trigger: s
 
     def each(batch: DataFrame, batch_id: int) -> None:
         counts = hashtag_counts_by_file(_records(batch))
-        counts.write.mode("overwrite").parquet(batch_path(out, batch_id))
+        counts.orderBy("file_name", F.desc("count"), "tag").write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     return _start(feed, each, checkpoint, trigger)
 

@@ -8,7 +8,7 @@ from quarry.plans import numeric
 from tests.oracle import assert_same_rows
 
 # Five small integer lines whose per-line and overall results are worked out by hand.
-EXAMPLE = ["1 3 3 4", "2 3 7 7", "10 3 12 3", "23 1", "233 52"]
+EXAMPLE = ["4 10 4 6", "15 2 9 9", "20 5 8", "31 7", "140 65"]
 
 
 def lines_df(spark, values):
@@ -18,14 +18,14 @@ def lines_df(spark, values):
 def test_worked_example(spark):
     parsed = numeric.parse_lines(lines_df(spark, EXAMPLE))
     stats = numeric.line_stats(parsed).orderBy("line_no").collect()
-    assert [r.line_sum for r in stats] == [11, 19, 28, 24, 285]
-    assert [r.sum_mult5 for r in stats] == [0, 0, 10, 0, 0]
-    assert [r.line_max for r in stats] == [4, 7, 12, 23, 233]
-    assert [r.line_min for r in stats] == [1, 2, 3, 1, 52]
-    assert [r.distinct_nums for r in stats] == [[1, 3, 4], [2, 3, 7], [10, 3, 12], [23, 1], [233, 52]]
+    assert [r.line_sum for r in stats] == [24, 35, 33, 38, 205]
+    assert [r.sum_mult5 for r in stats] == [10, 15, 25, 0, 205]
+    assert [r.line_max for r in stats] == [10, 15, 20, 31, 140]
+    assert [r.line_min for r in stats] == [4, 2, 5, 7, 65]
+    assert [r.distinct_nums for r in stats] == [[4, 10, 6], [15, 2, 9], [20, 5, 8], [31, 7], [140, 65]]
     t = numeric.totals(numeric.line_stats(parsed)).first()
-    assert (t.total_sum, t.sum_mult5, t.max_value, t.min_value) == (367, 10, 233, 1)
-    assert sorted(r.n for r in numeric.distinct_values(parsed).collect()) == [1, 2, 3, 4, 7, 10, 12, 23, 52, 233]
+    assert (t.total_sum, t.sum_mult5, t.max_value, t.min_value) == (335, 255, 140, 2)
+    assert sorted(r.n for r in numeric.distinct_values(parsed).collect()) == [2, 4, 5, 6, 7, 8, 9, 10, 15, 20, 31, 65, 140]
 
 
 def test_sums_exceed_32_bits_and_negatives(spark):
@@ -66,9 +66,9 @@ def test_numeric_report_file(spark, scratch):
     parts = [p for p in os.listdir(path) if p.startswith("part-")]
     assert len(parts) == 1
     text = open(os.path.join(path, parts[0]), encoding="utf-8").read().split("\n")
-    i = text.index("Sum of the numbers from each row:")
-    assert text[i + 2: i + 7] == ["11", "19", "28", "24", "285"]
-    assert "367" in text
+    i = text.index("Sum of each line")
+    assert text[i + 2: i + 7] == ["24", "35", "33", "38", "205"]
+    assert "335" in text
 
 
 def test_report_keeps_order_on_very_long_lines(spark, scratch):
@@ -77,6 +77,12 @@ def test_report_keeps_order_on_very_long_lines(spark, scratch):
     numeric.write_numeric_report(spark, lines_df(spark, [long_line, "7 7"]), path)
     part = [p for p in os.listdir(path) if p.startswith("part-")][0]
     text = open(os.path.join(path, part), encoding="utf-8").read().split("\n")
-    start = text.index("Get array of all the numbers:", text.index("RDD[Int]")) + 2
+    start = text.index("All numbers") + 2
     flat = text[start: start + 70_002]
     assert flat == [f"{i} " for i in range(70_000)] + ["7 ", "7 "]
+
+
+@pytest.mark.parametrize("token", ["12\t", " 12", "1.0", "", "x", "12\n"])
+def test_only_whole_integer_tokens_pass(spark, token):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        numeric.parse_lines(lines_df(spark, ["1 " + token])).collect()
