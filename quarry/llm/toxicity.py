@@ -32,6 +32,7 @@ SPREAD = 5
 DECAY = 0.8
 #: Words less similar than this to every landmark are left out.
 LEAST_SIMILAR = 0.1
+_AT_ONCE = 8192
 #: Longer words are compared in overlapping stretches of this many bytes.
 STRETCH = 24
 
@@ -144,7 +145,8 @@ def sentence_features(words: Words, kernel: StringKernel) -> tuple[np.ndarray, n
     codes, lengths, owner, which = _units(words)
     spelled, first = _spelled_out(words)
     near = kernel.worth_comparing(codes, lengths)
-    values = kernel.similar(codes[near])
+    slices = [near[i : i + _AT_ONCE] for i in range(0, max(1, len(near)), _AT_ONCE)]
+    values = np.concatenate([kernel.similar(codes[part]) for part in slices])
     alike = values.max(axis=1, initial=0) >= LEAST_SIMILAR
     near, values = near[alike], values[alike]
     forms, group = np.unique(owner[near], return_index=True)
@@ -220,8 +222,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), mapped], names=["toxic", "features"])
 
     rows = training.mapInArrow(worst_sentences, "toxic int, features array<double>")
-    rows = rows.select(F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    rows = rows.select(F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features")).persist()
     model = LinearSVC(maxIter=50, regParam=1e-3).fit(rows)
+    rows.unpersist()
     training.unpersist()
     return ToxicityModel(kernel, root @ model.coefficients.toArray(), float(model.intercept))
 

@@ -23,7 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Words hashed at a time, and bytes of text handled at a time (a longer text is one piece).
 _WORDS = 1 << 17
-_BYTES = 1 << 23
+_BYTES = 1 << 22
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -106,7 +106,7 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut so that a piece holds about 8 MB of text, or a single row."""
+    """``batches`` cut so that a piece holds about 4 MB of text, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
