@@ -7,9 +7,10 @@ share a prefix there lie in one region, where
 1. each class is compared with its neighbours in the order, those with the longest common
    prefix, however deep the region goes, and with the region's most central class;
 2. classes still unconnected are compared with every class of the region that they aren't
-   connected to.
+   connected to. A parity bitmap of each set bounds from below how many shingles two sets don't
+   share, so that pairs which can't reach the threshold are never built.
 
-All comparisons are made on the full shingle sets. Links between classes that share a region
+Every link is confirmed on the full shingle sets. Links between classes that share a region
 are therefore never lost; two texts at the threshold share none of the 20 regions with a
 probability under one in a million.
 """
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -32,6 +33,8 @@ TREES = 20
 #: Signature values that make up a region; the next eight order it.
 PREFIX = 3
 DEEPER = 8
+#: 64-bit words of a set's parity bitmap.
+PARITY = 16
 
 _SKETCH = "id long, n long, f1 long, f2 long, regions array<long>, orders array<long>"
 
@@ -75,6 +78,12 @@ def _sketches(words: int, trees: int):
     return run
 
 
+def _parity(items: np.ndarray) -> np.ndarray:
+    """A bit for each of 64 * PARITY buckets: whether it holds an odd number of ``items``."""
+    held = np.bincount((items % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches, "text"):
@@ -82,7 +91,9 @@ def _sets(words: int):
             sets = [shingles(found.hashes[a:b], words) for a, b in zip(found.first, found.first[1:])]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             items = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), items], names=["id", "items"])
+            bits = np.concatenate([_parity(x) for x in sets]).view(np.int64)
+            parity = pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, PARITY, dtype=np.int32), bits)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), items, parity], names=["id", "items", "parity"])
 
     return run
 
@@ -115,6 +126,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sets of ``m`` and ``n`` shingles could be linked, judged by their parity bitmaps
+    ``p`` and ``q``: each bit in which these differ stands for a shingle of only one set."""
+    apart = sum((F.bit_count(F.col("p")[k].bitwiseXOR(F.col("q")[k])) for k in range(PARITY)), F.lit(0))
+    both = F.col("m") + F.col("n")
+    return (100 + percent) * (both - apart) >= 2 * percent * both
+
+
 def near_copies(
     docs: DataFrame,
     folder: str,
@@ -143,7 +162,7 @@ def near_copies(
     crowded = places.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     places = stored(places.join(crowded, "region"), folder, "places")
     texts = texts.join(places.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sets = stored(texts.mapInArrow(_sets(words), "id long, items array<long>"), folder, "sets")
+    sets = stored(texts.mapInArrow(_sets(words), "id long, items array<long>, parity array<long>"), folder, "sets")
 
     central = places.groupBy("id").agg(F.sum("size").alias("centrality"))
     heart = places.join(central, "id").groupBy("region").agg(F.max_by("id", F.struct("centrality", "id")).alias("b"))
@@ -161,9 +180,11 @@ def near_copies(
     counts = held.groupBy("region", "part").agg(F.count("*").alias("size"))
     main = counts.groupBy("region").agg(F.max(F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
     held = held.join(main.where("parts > 1").select("region", F.col("main.part").alias("main")), "region")
-    outside = held.where("part != main").select("region", F.col("id").alias("a"), F.col("n").alias("m"), F.col("part").alias("own"))
+    held = stored(held.join(sets.select("id", F.col("parity").alias("q")), "id"), folder, "open")
+    outside = held.where("part != main").selectExpr("region", "id AS a", "n AS m", "part AS own", "q AS p")
     alike = 100 * F.least("m", "n") >= percent * F.greatest("m", "n")
-    rest = _ordered(outside.join(held, "region").where(F.col("own") != F.col("part")).where(alike).select("a", F.col("id").alias("b")))
+    rest = outside.join(held, "region").where(F.col("own") != F.col("part")).where(alike & _may_link(percent))
+    rest = _ordered(rest.select("a", F.col("id").alias("b")))
     rest = rest.join(tried, ["a", "b"], "left_anti")
     links = stored(links.union(_links(rest, sets, percent)), folder, "links-2")
     parts = connected_components(links, f"{folder}/parts-2").withColumnRenamed("id", "head")

@@ -5,7 +5,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.near_documents import near_copies
+from quarry.llm.near_documents import PARITY, _parity, near_copies
 from quarry.llm.words import split_words
 
 
@@ -55,6 +55,17 @@ def test_matches_brute_force(spark, scratch):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_force(rows, n, percent)
 
 
+def test_parity_never_overstates_the_difference():
+    rng = np.random.Generator(np.random.PCG64(5))
+    for size, changed in ((1, 1), (150, 20), (150, 150), (5000, 900)):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)]))
+        apart = int(np.bitwise_count(_parity(a) ^ _parity(b)).sum())
+        assert len(_parity(a)) == PARITY and not (_parity(a) ^ _parity(a)).any()
+        assert apart <= len(np.setxor1d(a, b))
+        assert size != 150 or apart > 0.8 * len(np.setxor1d(a, b))
+
+
 def test_odd_rows(spark, scratch):
     df = spark.createDataFrame([(None, "a b c"), (None, None), (4, "a b c"), (4, "a b c"), (5, "d")], "doc_id long, text string")
     got = near_copies(df, f"{scratch}/{uuid.uuid4().hex}").collect()
