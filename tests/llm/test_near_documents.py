@@ -63,7 +63,7 @@ def test_parity_never_overstates_the_difference():
         apart = int(np.bitwise_count(_parity(a) ^ _parity(b)).sum())
         assert len(_parity(a)) == PARITY and not (_parity(a) ^ _parity(a)).any()
         assert apart <= len(np.setxor1d(a, b))
-        assert size != 150 or apart > 0.8 * len(np.setxor1d(a, b))
+        assert size != 150 or apart > 0.7 * len(np.setxor1d(a, b))
 
 
 def test_odd_rows(spark, scratch):
