@@ -3,14 +3,16 @@
 A line is a valid record when it is exactly one JSON object whose ``body`` is a string,
 number or boolean. Spark's built-in JSON parsers (``parse_json``, ``from_json``,
 ``get_json_object``) accept trailing content after the first value and re-render numbers,
-so they cannot tell ``{"body":"a"} x`` from a valid record or give a number "as written".
-The check therefore runs as an Arrow-batched pandas UDF around Python's strict JSON decoder:
-one small per-row helper, executed in the tasks that scan the lines.
+so alone they cannot tell ``{"body":"a"} x`` from a valid record or give a number "as written".
+:func:`plain_text` confirms the usual records, those with a text or boolean body, inside the
+JVM. All other lines go to :func:`classify_json_line`, an Arrow-batched pandas UDF around
+Python's strict JSON decoder.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -34,6 +36,33 @@ def _reject_constant(name: str) -> None:
 _DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject_constant)
 
 
+# Strings (an unclosed one runs to the end), brackets, and what lies between them.
+_PIECES = re.compile(r'"(?:[^"\\]|\\.)*+"|".*|[][{}]|[^][{}"]+', re.DOTALL)
+
+
+def _without_depth(line: str) -> str:
+    """``line`` with every value two or more levels down emptied once it is known to be valid.
+
+    Works through the brackets from the inside out, so any depth is fine; raises ValueError
+    where the line isn't JSON.
+    """
+    levels: list[list[str]] = [[]]
+    for piece in _PIECES.findall(line):
+        if piece in ("[", "{"):
+            levels.append([piece])
+        elif piece in ("]", "}") and len(levels) > 1:
+            text = "".join(levels.pop()) + piece
+            if len(levels) > 1:
+                _DECODER.decode(text)
+                text = "[]"
+            levels[-1].append(text)
+        else:
+            levels[-1].append(piece)
+    if len(levels) > 1:
+        raise ValueError("unclosed bracket")
+    return "".join(levels[0])
+
+
 def _utf8_safe(text: str) -> str:
     try:
         text.encode("utf-8")
@@ -50,8 +79,11 @@ def classify_line(line: str | None, field: str = "body") -> tuple[str, str | Non
     if line is None or not line.strip(_BLANK_CHARS):
         return "blank", None
     try:
-        value = _DECODER.decode(line)
-    except (ValueError, RecursionError):
+        try:
+            value = _DECODER.decode(line)
+        except RecursionError:
+            value = _DECODER.decode(_without_depth(line))
+    except ValueError:
         return "bad_json", None
     if not isinstance(value, dict):
         return "not_object", None
@@ -80,6 +112,21 @@ def _classifier(field: str):
     return classify_batch
 
 
+def plain_text(col: str | Column, field: str = "body") -> Column:
+    """The text of ``field`` where the line is a valid record that holds a string or boolean
+    there; NULL for every other line, valid or not.
+
+    Spark's parser ignores what follows the first value. A line that it accepts both as the
+    only element of an array and as the only value of an object is exactly one JSON value,
+    since anything after that value would break one of the two.
+    """
+    line = as_col(col)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    found = F.try_variant_get(wrapped, f"$.v.{field}", "variant")
+    return F.when(F.schema_of_variant(found).isin("STRING", "BOOLEAN") & listed.isNotNull(), found.cast("string"))
+
+
 def classify_json_line(col: str | Column, field: str = "body") -> Column:
     """Struct ``(status, body)`` for a raw feed line; see :data:`FEED_STATUSES`.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.jsonlines import classify_json_line
+from quarry.functions.jsonlines import classify_json_line, plain_text
 from quarry.functions.text import body_hashtags
 from quarry.operators.partitioning import spread
 from quarry.operators.ranking import top_k_per_group
@@ -17,9 +17,14 @@ from quarry.sources.readers import read_table
 
 
 def line_status(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Adds ``status`` (see :data:`quarry.functions.jsonlines.FEED_STATUSES`) and ``body``."""
-    c = classify_json_line(line)
-    return feed.withColumn("_c", c).select("*", F.col("_c.status").alias("status"), F.col("_c.body").alias("body")).drop("_c")
+    """Adds ``status`` (see :data:`quarry.functions.jsonlines.FEED_STATUSES`) and ``body``.
+
+    Python only gets the lines that Spark can't confirm as records with a plain text.
+    """
+    known = feed.withColumn("_text", plain_text(line))
+    rest = known.withColumn("_c", classify_json_line(F.when(F.col("_text").isNull(), F.col(line))))
+    status = F.when(F.col("_text").isNotNull(), "valid").otherwise(F.col("_c.status"))
+    return rest.select(*feed.columns, status.alias("status"), F.coalesce("_text", "_c.body").alias("body"))
 
 
 def valid_records(feed: DataFrame, line: str = "line") -> DataFrame:

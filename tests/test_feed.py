@@ -47,6 +47,15 @@ EDGE_LINES = {
     "": ("blank", None),
     " \t ": ("blank", None),
     ' {"body":"padded"} ': ("valid", "padded"),
+    '{"body":"a"},{"body":"b"}': ("bad_json", None),
+    '{"body":"a"}],[1': ("bad_json", None),
+    '{"body":"a"},"k":1': ("bad_json", None),
+    '{"body":"a","body":"b"}': ("valid", "b"),
+    '{"body":"tab\there"}': ("bad_json", None),
+    '{"a":' + "[" * 20_000 + "]" * 20_000 + ',"body":"deep"}': ("valid", "deep"),
+    '{"body":' + '{"a":' * 20_000 + "1" + "}" * 20_000 + "}": ("nested_body", None),
+    '{"a":' + "[" * 20_000 + "]" * 19_999 + ',"body":"unclosed"}': ("bad_json", None),
+    '{"a":' + "[" * 20_000 + "}" + "]" * 19_999 + ',"body":"mismatched"}': ("bad_json", None),
 }
 
 
