@@ -276,6 +276,16 @@ SELECT Actor1CountryCode, CAST(rank AS INTEGER) AS rank, EventCode, EventDescrip
 ) r WHERE rank <= 10
 """
 
+WORLD_EVENTS_DIGEST_SQL = f"""
+SELECT section, CAST(row_number() OVER (PARTITION BY section ORDER BY count DESC, label) AS INTEGER) AS rank, label, count
+FROM (
+  SELECT 'events_by_country' AS section, Actor1CountryCode AS label, count(*)::BIGINT AS count
+  FROM ({EVENTS_BY_COUNTRY_SQL}) e GROUP BY Actor1CountryCode
+  UNION ALL SELECT 'top_actors', ActorName, count FROM ({TOP_ACTORS_SQL}) a
+  UNION ALL SELECT 'top_event_types', concat_ws(' ', EventCode, EventDescription), count FROM ({TOP_EVENT_TYPES_SQL}) t
+) s
+"""
+
 EVENT_CODE_COLLISIONS_SQL = """
 SELECT TRY_CAST(trim(id) AS BIGINT) AS code_value, list_sort(list(DISTINCT trim(id))) AS codes
 FROM event_codes WHERE regexp_full_match(trim(id), '[+-]?[0-9]+')

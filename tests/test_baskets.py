@@ -1,10 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import baskets as B
-from quarry.sources.readers import read_table
 from tests.brute_force import association_rules, frequent_itemsets
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -72,8 +70,10 @@ def test_described_rules(spark):
     assert lines == ["[Apple] => [B], 1.0", "[B] => [Apple], 1.0"]
 
 
-def test_market_basket_rules_cover_all_rules(spark, sf001):
-    described = B.market_basket_rules(spark, sf001)
-    plain = B.association_rules(spark, sf001)
-    assert described.count() == plain.count()
-    assert described.where(F.size("antecedent") != F.size("antecedent_codes")).count() == 0
+def test_market_basket_rules_match_brute_force(spark, sf001):
+    names = dict(duckdb_rows(sf001, B.ITEM_DESCRIPTION_LOOKUP_SQL)[1])
+    found = association_rules(frequent_itemsets(_brute(sf001), B.MIN_SUPPORT), B.MIN_CONFIDENCE)
+    expected = {(a, c): ([names[x] for x in a], [names[c]], pytest.approx(share)) for (a, c), share in found.items()}
+    rows = B.market_basket_rules(spark, sf001).collect()
+    assert {(tuple(r.antecedent_codes), r.consequent_code): (r.antecedent, r.consequent, r.confidence) for r in rows} == expected
+    assert [r.confidence for r in rows] == sorted((r.confidence for r in rows), reverse=True)

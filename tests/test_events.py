@@ -16,6 +16,7 @@ CASES = [
     (E.top_event_types, E.TOP_EVENT_TYPES_SQL, True),
     (E.top_event_types_by_country, E.TOP_EVENT_TYPES_BY_COUNTRY_SQL, False),
     (E.event_code_collisions, E.EVENT_CODE_COLLISIONS_SQL, False),
+    (E.world_events_digest, E.WORLD_EVENTS_DIGEST_SQL, False),
 ]
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from quarry.plans import posts as P
 from quarry.sources.sinks import read_csv_export
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (P.parse_posted_time, P.PARSE_POSTED_TIME_SQL, False),
@@ -101,3 +101,24 @@ def test_mention_semantics(spark):
     assert counts == {"a": 5, "b": 3, None: 1}
     assert sorted(r.name for r in P.mentioned_names(df).collect()) == ["a", "b"]
     assert P.mentions(df).count() == 5
+
+
+def test_distinct_author_estimate_is_close(spark, sf001):
+    exact = duckdb_rows(sf001, "SELECT count(DISTINCT actor.displayName) FROM posts")[1][0][0]
+    assert P.approx_distinct_authors(spark, sf001).first().approx_authors == pytest.approx(exact, rel=0.05)
+
+
+def test_language_report_lines(spark):
+    # Made-up posts: two in Russian, one of them without an author name.
+    rows = [
+        (1, None, "привет", ("ann", ["ru"], 5), ("web",), ("ru",), None),
+        (2, None, "hello", ("bob", None, 9), ("web",), ("en",), None),
+        (3, None, "ещё", (None, ["ru"], None), ("app",), ("ru",), None),
+    ]
+    report = P.language_report(spark, spark.createDataFrame(rows, P.POST_SCHEMA))
+    assert [r.line for r in report.orderBy("section", "part", "key", "sub", "line").collect()] == [
+        "Posts in language ru:", "NULL | ещё", "ann | привет",
+        "", "Top 25 author language lists (NULL kept):", '["ru"]\t2', "NULL\t1",
+        "", "Top 25 posting clients:", "web\t2", "app\t1",
+        "", "Top 25 posts by author friends:", "bob\t9", "ann\t5", "NULL\tNULL",
+    ]

@@ -57,10 +57,8 @@ def test_planted_ratings_beat_the_mean(spark):
 
 
 def test_personal_predictions_cover_every_personal_row(spark, sf001):
-    out = R.personal_predictions(spark, sf001)
-    personal = read_table(spark, sf001, "my_ratings")
-    assert out.count() == personal.count()
-    assert out.where(F.col("movie_name").isNull()).count() <= personal.count()
+    titled = "SELECT u_id, m_id, rating, movie_name FROM my_ratings LEFT JOIN movies ON m_id = movie_id"
+    assert_same_rows(R.personal_predictions(spark, sf001).drop("prediction"), sf001, titled)
 
 
 def test_dataset_reader_by_name(spark, sf001, scratch):
