@@ -42,8 +42,11 @@ _CODE = np.zeros(256, np.int64)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 for _sign, _letter in zip(b"01345$@!", b"oieassai"):
     _CODE[_sign] = _letter - 96
-_CLOSE = [(1, 1), (1, 2), (2, 1), (2, 2)]
 _STEPS = [(a, b) for a in range(1, SPREAD) for b in range(1, SPREAD) if a + b <= SPREAD]
+# Which subsequence indexes consist of three letters.
+_LETTERS = np.zeros((27, 27, 27), bool)
+_LETTERS[1:, 1:, 1:] = True
+_LETTERS = _LETTERS.ravel()
 
 
 def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -97,28 +100,44 @@ class StringKernel:
         return np.minimum(total / np.sqrt(norm)[:, None].astype(np.float32), 1) ** 2
 
     def worth_comparing(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Rows that share a subsequence with the landmarks, at one of the closer spreads."""
-        known, found = self.table.any(axis=1), np.zeros(len(codes), bool)
-        for low, high in ((2, 6), (6, 10), (10, STRETCH)):
-            rows = np.flatnonzero((lengths > low) & (lengths <= high))
-            part, hits = codes[rows, :high], np.zeros(len(rows), np.uint8)
-            for a, b in _CLOSE:
-                index = part[:, : high - a - b] * 729 + part[:, a : high - b] * 27 + part[:, a + b :]
-                hits += np.count_nonzero(known[index], axis=1).astype(np.uint8)
-            found[rows] = hits >= 2
+        """Rows that may reach ``LEAST_SIMILAR``: a row's kernel is at most what it would be with
+        a landmark that has the largest weight of all landmarks at every subsequence."""
+        peak, found = self.table.max(axis=1), np.zeros(len(codes), bool)
+        for low, high in ((2, 4), (4, 6), (6, 8), (8, 10), (10, 14), (14, STRETCH)):
+            every = np.flatnonzero((lengths > low) & (lengths <= high))
+            for rows in (every[i : i + _AT_ONCE] for i in range(0, len(every), _AT_ONCE)):
+                part = codes[rows, :high]
+                bound, norm = np.zeros(len(rows), np.float32), np.full(len(rows), 1e-9, np.float32)
+                for a, b in _STEPS:
+                    if a + b < high:
+                        weight = DECAY ** (a + b - 2)
+                        index = part[:, : high - a - b] * 729 + part[:, a : high - b] * 27 + part[:, a + b :]
+                        bound += weight * peak[index].sum(axis=1)
+                        norm += weight**2 * _LETTERS[index].sum(axis=1, dtype=np.int32)
+                found[rows] = bound**2 >= 0.999 * LEAST_SIMILAR * norm  # with room for rounding
         return np.flatnonzero(found)
 
 
 def _units(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(codes, lengths, owner, which)``: the stretches of the distinct words, the distinct word
-    that each belongs to, and the distinct word of every word."""
+    that each belongs to, and the distinct word of every word.
+
+    A closing exclamation mark may be an i or just end the sentence, so such words are read both ways.
+    """
     _, one, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    starts, lengths = words.starts[one], (words.ends - words.starts)[one]
-    pieces = np.maximum(1, -(-(lengths - STRETCH // 2) // (STRETCH // 2)))
-    owner = np.repeat(np.arange(len(one)), pieces)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    at = starts[owner] + step * (STRETCH // 2)
-    left = np.minimum(STRETCH, starts[owner] + lengths[owner] - at)
+    shouted = words.data[words.ends[one] - 1] == ord("!")
+    form = np.repeat(np.arange(len(one)), 1 + shouted)
+    starts, ends = words.starts[one][form], words.ends[one][form]
+    marked = np.flatnonzero(np.diff(form, prepend=-1) == 0)
+    while len(marked):
+        ends[marked] -= 1
+        marked = marked[ends[marked] > starts[marked]]
+        marked = marked[words.data[ends[marked] - 1] == ord("!")]
+    pieces = np.maximum(1, -(-(ends - starts - STRETCH // 2) // (STRETCH // 2)))
+    reading = np.repeat(np.arange(len(form)), pieces)
+    step = np.arange(len(reading)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    at = starts[reading] + step * (STRETCH // 2)
+    left, owner = np.minimum(STRETCH, ends[reading] - at), form[reading]
     codes = np.zeros((len(at), STRETCH), np.int32)
     for k in range(min(STRETCH, int(left.max(initial=0)))):
         some = left > k

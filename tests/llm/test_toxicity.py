@@ -2,7 +2,10 @@
 
 import random
 
-from quarry.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+import pyarrow as pa
+
+from quarry.llm.toxicity import LEAST_SIMILAR, StringKernel, _codes, drop_toxic, fit_toxicity, score_toxicity, sentence_features
+from quarry.llm.words import split_words
 
 PLAIN = "the river runs past quiet houses where people walk and talk about bread weather trains music gardens".split()
 INSULTS = ["blockhead", "nitwit", "dunderpate"]
@@ -31,6 +34,26 @@ def test_finds_plain_gapped_and_spelled_out_insults(spark):
     assert drop_toxic(df, model).where("doc_id < 115").count() == 100
 
 
+def test_every_word_that_the_kernel_finds_close_is_compared():
+    insults = ["oaf", "nitwit", "blockhead", "dunderpate"]
+    kernel = StringKernel.of(insults)
+    forms = insults + [w[:i] + gap + w[i:] for w in insults for i in range(1, len(w)) for gap in ("-", "--", "xq")]
+    close = kernel.similar(_codes(forms)).max(axis=1) >= LEAST_SIMILAR
+    row, _ = sentence_features(split_words(pa.array(forms)), kernel)
+    assert row.tolist() == [i for i, c in enumerate(close) if c]
+    assert {"oaf", "ni--twit", "block--head"} <= {forms[i] for i in row}
+
+
+def test_finds_three_letter_insults_and_two_inserted_characters(spark):
+    rng = random.Random(3)
+    insults = ["oaf", "nitwit"]
+    rows = [(i, text(rng, rng.choice(insults) if i % 5 == 0 else None), int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert (model.score(pa.array([text(rng, w) for w in ["oaf", "OAF!", "ni--twit", "nit--wit"]])) >= 0.5).all()
+    assert (model.score(pa.array([text(rng) for _ in range(100)])) < 0.5).all()
+
+
 def test_odd_rows_and_one_sided_labels(spark):
     df = spark.createDataFrame([(None, None), (1, ""), (2, " \n"), (2, "a b c"), (3, "é" * 5000)], "doc_id long, text string")
     model = fit_toxicity(df, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
