@@ -1,85 +1,143 @@
 """Documents that hold benchmark items, also edited or partly paraphrased ones.
 
-1. Every five consecutive words of an item are a seed. A bitmap of all seeds, of fixed size,
-   goes to each task, which reports the stretches of its documents where seeds may occur.
-2. An exact join on the seeds keeps true matches. A stretch and an item stay a candidate if
-   they share a seed that is rare in the corpus, or at least two seeds.
-3. Smith-Waterman alignment, word by word, scores each candidate as a share of a full match.
+1. Two neighbouring words of an item are a pair. A text has a pair where both words follow each
+   other, with at most one word between. An edit breaks two pairs at most, so a text that aligns
+   well enough must have a certain number of the item's pairs close together.
+2. Each task looks up the pairs of its documents and keeps the stretches with that many.
+3. Smith-Waterman alignment, word by word, scores each stretch as a share of a full match.
+
+No document is passed over because of the size of the corpus or the number of other copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import grams, split_words, text_pieces
+from quarry.llm.words import mix, split_words, text_pieces
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
-SEED_WORDS = 5
-#: A seed is rare if at most one document in this many has it.
-RARE = 1_000
+LEAST_WORDS = 5
 #: An alignment scores 2 for an equal word and -1 for a changed, missing or added one. From this
 #: share of an unchanged item's score on, the document counts as a leak: a third may be edited.
 LEAST_SCORE = 0.5
-_SLOTS = 18  # the bitmap has 2^18 words of 64 bits
+#: Words of items that a task holds at a time; more items take further passes over the documents.
+ITEM_WORDS = 1 << 17
+_CELLS = 1 << 19  # of the alignments made at a time
+_SLOTS = 18  # the bitmap of pairs has 2^18 words of 64 bits
 
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches, "text"):
         found = split_words(batch.column("text"), lower=True)
         words = pa.ListArray.from_arrays(found.first.astype(np.int32), found.hashes.view(np.int64))
-        seeds = [np.unique(grams(found.hashes[a:b], SEED_WORDS)).view(np.int64) for a, b in zip(found.first, found.first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), words, pa.array(seeds, pa.list_(pa.int64()))], names=["item", "words", "seeds"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), words], names=["item", "words"])
 
 
-def _stretches(bitmap: np.ndarray, margin: int):
-    """Stretches of each document around possible seeds, with ``margin`` words on either side."""
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
-            found = split_words(batch.column("text"), lower=True)
-            all_grams = grams(found.hashes, SEED_WORDS)
-            slot, bit = all_grams >> np.uint64(64 - _SLOTS), (all_grams >> np.uint64(40)) & np.uint64(63)
-            at = np.flatnonzero((bitmap[slot] >> bit) & np.uint64(1))
-            row = np.searchsorted(found.first, at, side="right") - 1
-            inside = at + SEED_WORDS <= found.first[row + 1]
-            at, row = at[inside], row[inside]
-            new = np.flatnonzero((np.diff(at, prepend=-1) > margin) | (np.diff(row, prepend=-1) > 0))
-            ids, out = batch.column("id").to_pylist(), []
-            for a, b in zip(new, [*new[1:], len(at)]):
-                first, last = found.first[row[a]], found.first[row[a] + 1]
-                low, high = max(first, at[a] - margin), min(last, at[b - 1] + SEED_WORDS + margin)
-                out.append((ids[row[a]], low - first, found.hashes[low:high].view(np.int64), np.unique(all_grams[at[a:b]]).view(np.int64)))
-            columns = list(zip(*out)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "start", "stretch", "seeds"])
 
-    return run
+def _bits(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> np.uint64(64 - _SLOTS), np.uint64(1) << ((pairs >> np.uint64(40)) & np.uint64(63))
 
 
-def align(item: np.ndarray, text: np.ndarray) -> float:
-    """The best local alignment of ``item`` with a part of ``text``, as a share of a full match."""
-    best, above = 0, np.zeros(len(text) + 1, np.int64)
-    steps = np.arange(len(text) + 1)
-    for word in item:
-        row = np.zeros(len(text) + 1, np.int64)
-        row[1:] = np.maximum(above[:-1] + np.where(text == word, 2, -1), above[1:] - 1)
+def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """The best local alignment of each item with a part of its text, as a share of a full match."""
+    sizes, ends = np.array([len(a) for a in items]), np.array([len(b) for b in texts])
+    item, text = np.zeros((sizes.max(), len(items)), np.uint64), np.zeros((len(items), ends.max()), np.uint64)
+    for i, (a, b) in enumerate(zip(items, texts)):
+        item[: len(a), i], text[i, : len(b)] = a, b
+    inside = np.arange(text.shape[1]) < ends[:, None]
+    best, above = np.zeros(len(items), np.int32), np.zeros((len(items), text.shape[1] + 1), np.int32)
+    steps = np.arange(text.shape[1] + 1, dtype=np.int32)
+    for k, word in enumerate(item):
+        same = (text == word[:, None]) & inside & (k < sizes)[:, None]
+        row = np.zeros_like(above)
+        row[:, 1:] = np.maximum(above[:, :-1] + np.where(same, np.int32(2), np.int32(-1)), above[:, 1:] - 1)
         # Words added in the text cost 1 each: a running maximum along the row.
-        above = np.maximum(np.maximum.accumulate(np.maximum(row, 0) + steps) - steps, 0)
-        best = max(best, int(above.max()))
-    return best / (2 * len(item))
+        above = np.maximum(np.maximum.accumulate(np.maximum(row, 0) + steps, axis=1) - steps, 0)
+        best = np.maximum(best, above.max(axis=1))
+    return best / (2 * sizes)
+
+
+class ItemIndex:
+    """The pairs of some items, and how many of them a leak must have within how many words."""
+
+    def __init__(self, words: list[np.ndarray], least: float):
+        self.words, sizes = words, np.array([len(w) for w in words])
+        # The score may fall short by ``lost``. A changed or missing word costs 3 and breaks two
+        # pairs, an added one costs 1 and breaks none, two added in one place break one.
+        lost = 2 * sizes * (1 - least)
+        self.need = np.maximum(1, np.ceil(sizes - 1 - lost * 2 / 3 - 1e-6)).astype(np.int64)
+        self.reach = (sizes + np.floor(lost + 1e-6)).astype(np.int64)
+        pairs = np.concatenate([_pairs(w[:-1], w[1:]) for w in words])
+        owner = np.repeat(np.arange(len(words)), sizes - 1)
+        order = np.lexsort((owner, pairs))
+        pairs, owner = pairs[order], owner[order]
+        once = np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])])
+        self.owner = owner[once]
+        self.pairs, self.start, self.count = np.unique(pairs[once], return_index=True, return_counts=True)
+        self.bitmap = np.zeros(1 << _SLOTS, np.uint64)
+        np.bitwise_or.at(self.bitmap, *_bits(self.pairs))
+
+    def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(item, place)``, sorted: where the text has a pair of the item."""
+        items, places = [], []
+        for step in (1, 2):
+            pairs = _pairs(hashes[:-step], hashes[step:])
+            slot, bit = _bits(pairs)
+            at = np.flatnonzero(self.bitmap[slot] & bit)
+            key = np.minimum(np.searchsorted(self.pairs, pairs[at]), len(self.pairs) - 1)
+            real = self.pairs[key] == pairs[at]
+            at, key = at[real], key[real]
+            count = self.count[key]
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            items.append(self.owner[np.repeat(self.start[key], count) + within])
+            places.append(np.repeat(at, count))
+        both = np.unique(np.concatenate(items) * len(hashes) + np.concatenate(places))
+        return both // max(1, len(hashes)), both % max(1, len(hashes))
+
+    def stretches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(row, item, low, high)``: the words of a row that may hold the item."""
+        item, place = self._hits(hashes)
+        row = np.searchsorted(first, place, side="right") - 1
+        last = np.arange(len(item)) + self.need[item] - 1
+        end = np.minimum(last, len(item) - 1)
+        dense = (last == end) & (item[end] == item) & (row[end] == row) & (place[end] - place < self.reach[item])
+        item, place, row = item[dense], place[dense], row[dense]
+        reach = self.reach[item]
+        new = (np.diff(item, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=0) > 2 * reach)
+        opens = np.flatnonzero(new)
+        closes = np.append(opens[1:], len(item))[: len(opens)] - 1
+        low = np.maximum(first[row[opens]], place[opens] - reach[opens])
+        high = np.minimum(first[row[opens] + 1], place[closes] + reach[opens] + 1)
+        return zip(row[opens].tolist(), item[opens].tolist(), low.tolist(), high.tolist())
+
+
+def _scores(index: ItemIndex, names: np.ndarray, least: float):
+    """``(id, item, score)`` of the stretches that align well enough."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            found = split_words(batch.column("text"), lower=True)
+            tasks = sorted(index.stretches(found.hashes, found.first), key=lambda t: t[3] - t[2])
+            while tasks:
+                size = max(1, _CELLS // (tasks[-1][3] - tasks[-1][2]))
+                some, tasks = tasks[-size:], tasks[:-size]
+                scores = align([index.words[i] for _, i, _, _ in some], [found.hashes[a:b] for _, _, a, b in some])
+                good = np.flatnonzero(scores >= least)
+                rows, items = (np.array([t[k] for t in some], np.int64)[good] for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(names[items]), pa.array(scores[good])], names=["id", "item", "score"])
 
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("words"), batch.column("stretch"))
-        scores = [align(a.values.to_numpy(), b.values.to_numpy()) for a, b in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item"), pa.array(scores, pa.float64())], names=["id", "item", "score"])
+    return run
 
 
 def find_leaks(
@@ -99,38 +157,31 @@ def find_leaks(
     ``folder`` is a new shared folder for intermediate tables.
     """
     items = items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
-    items = items.mapInArrow(_items, "item long, words array<long>, seeds array<long>").where("size(seeds) > 0")
-    items = stored(items, folder, "items")
-    seeds = items.select("item", F.size("seeds").alias("of"), F.explode("seeds").alias("seed"))
-    bits = seeds.select(
-        F.shiftrightunsigned("seed", 64 - _SLOTS).alias("slot"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("seed", 40).bitwiseAND(F.lit(63)).cast("int")).alias("bit"),
-    )
-    bitmap = np.zeros(1 << _SLOTS, np.uint64)
-    for slot, bit in bits.groupBy("slot").agg(F.bit_or("bit")).toLocalIterator():  # at most 2^18 rows
-        bitmap[slot] = bit & 0xFFFFFFFFFFFFFFFF
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-
+    items = stored(items.mapInArrow(_items, "item long, words array<long>").where(F.size("words") >= LEAST_WORDS), folder, "items")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
-    schema = "id long, start long, stretch array<long>, seeds array<long>"
-    stretches = stored(texts.mapInArrow(_stretches(bitmap, longest + longest // 2), schema), folder, "stretches")
-    matches = stretches.select("id", "start", F.explode("seeds").alias("seed")).join(seeds.select("seed").distinct(), "seed", "left_semi")
-    spread = matches.groupBy("seed").agg(F.count("*").alias("texts"))
-    rare = F.min("texts") * RARE <= F.lit(docs.count())
-    pairs = (
-        matches.join(spread, "seed")
-        .join(seeds, "seed")
-        .groupBy("id", "start", "item")
-        .agg((rare | (F.count("*") >= F.least(F.lit(2), F.first("of")))).alias("telling"))
-        .where("telling")
-        .drop("telling")
-    )
-    pairs = pairs.join(stretches.drop("seeds"), ["id", "start"]).join(items.drop("seeds"), "item")
-    scored = pairs.select("id", "item", "words", "stretch").mapInArrow(_scores, "id long, item long, score double")
-    best = scored.where(F.col("score") >= least).groupBy("id", "item").agg(F.max("score").alias("score"))
+    schema, parts = "id long, item long, score double", []
+    for block in _blocks(items):
+        index = ItemIndex([np.array(r.words, np.int64).view(np.uint64) for r in block], least)
+        scored = texts.mapInArrow(_scores(index, np.array([r["item"] for r in block], np.int64), least), schema)
+        parts.append(stored(scored, folder, f"scores-{len(parts)}"))
+    scored = reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], schema)
+    best = scored.groupBy("id", "item").agg(F.max("score").alias("score"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "score")
 
 
+def _blocks(items: DataFrame) -> Iterator[list]:
+    """The rows of ``items``, so many at a time that they have about ``ITEM_WORDS`` words."""
+    block, words = [], 0
+    for row in items.toLocalIterator():
+        block.append(row)
+        words += len(row.words)
+        if words >= ITEM_WORDS:
+            yield block
+            block, words = [], 0
+    if block:
+        yield block
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, item_id, score)``: which documents hold which items of ``benchmark``."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
