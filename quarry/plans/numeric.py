@@ -77,13 +77,14 @@ def smallest_sums_as_text(stats: DataFrame, n: int = 20) -> DataFrame:
 
 
 def lines_report_rows(parsed: DataFrame, key: str = "line_no") -> DataFrame:
-    """Per-line rows plus one overall row (``line_no`` NULL), distinct values as text.
+    """Rows of three sections: ``line`` for each line, ``overall`` (one row) with the sums and
+    extremes of all lines, and ``distinct`` for each distinct integer.
 
-    The overall row is one aggregate over every integer occurrence; it lists every distinct
-    integer of the input in ascending order in one string, so its size grows with the
-    number of distinct values.
+    Columns that a section has no value for are NULL. Distinct values are written as text.
     """
-    per_line = line_stats(parsed, key).select(
+    stats = line_stats(parsed, key)
+    per_line = stats.select(
+        F.lit("line").alias("section"),
         F.col(key).alias("line_no"),
         "line_sum",
         "sum_mult5",
@@ -91,15 +92,15 @@ def lines_report_rows(parsed: DataFrame, key: str = "line_no") -> DataFrame:
         "line_min",
         F.array_join(F.col("distinct_nums").cast("array<string>"), " ").alias("distinct_values"),
     )
-    n = F.col("n")
-    overall = flatten(parsed, key).agg(
-        F.coalesce(F.sum(n), F.lit(0).cast("bigint")).alias("line_sum"),
-        F.coalesce(F.sum(F.when(n % 5 == 0, n)), F.lit(0).cast("bigint")).alias("sum_mult5"),
-        F.max(n).alias("line_max"),
-        F.min(n).alias("line_min"),
-        F.array_join(F.array_sort(F.collect_set(n)).cast("array<string>"), " ").alias("distinct_values"),
-    ).select(F.lit(None).cast("bigint").alias("line_no"), "*")
-    return per_line.unionByName(overall)
+    overall = totals(stats).select(
+        F.lit("overall").alias("section"),
+        F.col("total_sum").alias("line_sum"),
+        "sum_mult5",
+        F.col("max_value").alias("line_max"),
+        F.col("min_value").alias("line_min"),
+    )
+    distinct = distinct_values(parsed).select(F.lit("distinct").alias("section"), F.col("n").cast("string").alias("distinct_values"))
+    return per_line.unionByName(overall, allowMissingColumns=True).unionByName(distinct, allowMissingColumns=True)
 
 
 def numeric_report(spark: SparkSession, parsed: DataFrame, key: str = "line_no") -> DataFrame:
@@ -150,7 +151,7 @@ def write_numeric_report(spark: SparkSession, lines: DataFrame, path: str, key:
 
 def numeric_program(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
     """Parse the integer lines of one text file, replace ``out_path`` with the titled report
-    (lines in file order) and return the per-line and overall rows.
+    (lines in file order) and return the rows of ``lines_report_rows``.
 
     A token that is not an integer fails the job.
     """
@@ -230,7 +231,7 @@ FROM (
 """
 
 NUMERIC_LINES_REPORT_SQL = f"""
-SELECT line_no,
+SELECT 'line' AS section, line_no,
        list_sum(nums)::BIGINT AS line_sum,
        coalesce(list_sum(list_filter(nums, lambda x: x % 5 = 0)), 0)::BIGINT AS sum_mult5,
        list_max(nums) AS line_max,
@@ -238,9 +239,11 @@ SELECT line_no,
        array_to_string(list_filter(nums, lambda x, i: list_position(nums, x) = i), ' ') AS distinct_values
 FROM ({_DUCKDB_PARSED}) p
 UNION ALL
-SELECT NULL::BIGINT, coalesce(sum(n), 0)::BIGINT,
+SELECT 'overall', NULL::BIGINT, coalesce(sum(n), 0)::BIGINT,
        coalesce(sum(n) FILTER (WHERE n % 5 = 0), 0)::BIGINT,
-       max(n), min(n),
-       array_to_string(list_sort(list_distinct(list(n))), ' ')
+       max(n), min(n), NULL
+FROM ({FLATTEN_NUMBERS_SQL}) f
+UNION ALL
+SELECT DISTINCT 'distinct', NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, n::VARCHAR
 FROM ({FLATTEN_NUMBERS_SQL}) f
 """

@@ -28,6 +28,14 @@ def test_worked_example(spark):
     assert sorted(r.n for r in numeric.distinct_values(parsed).collect()) == [2, 4, 5, 6, 7, 8, 9, 10, 15, 20, 31, 65, 140]
 
 
+def test_report_lists_each_distinct_integer_in_a_row_of_its_own(spark):
+    rows = numeric.lines_report_rows(numeric.parse_lines(lines_df(spark, EXAMPLE))).collect()
+    assert [tuple(r) for r in rows if r.section == "overall"] == [("overall", None, 335, 255, 140, 2, None)]
+    distinct = [r for r in rows if r.section == "distinct"]
+    assert sorted(int(r.distinct_values) for r in distinct) == [2, 4, 5, 6, 7, 8, 9, 10, 15, 20, 31, 65, 140]
+    assert len(rows) == len(EXAMPLE) + 1 + len(distinct)
+
+
 def test_sums_exceed_32_bits_and_negatives(spark):
     parsed = numeric.parse_lines(lines_df(spark, ["2000000000 2000000000 -15", "9", "100"]))
     t = numeric.totals(numeric.line_stats(parsed)).first()
