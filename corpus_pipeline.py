@@ -25,26 +25,37 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, model)
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that it stays the same: ids may be NULL or repeat."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), work_folder(spark, "rows"), "keyed")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group whose sets of 5-word shingles have a
-    similarity of 0.8 or more. Rows with a NULL id stay."""
-    groups = near_copies(docs, work_folder(spark, "near-documents"), words=5, percent=80)
-    return docs.join(groups.where("doc_id IS NOT NULL AND NOT kept").select("doc_id"), "doc_id", "left_anti")
+    """The row with the smallest id of each group whose sets of 5-word shingles have a
+    similarity of 0.8 or more. A NULL id comes last; of equal ids, one row stays."""
+    rows, folder = _keyed(spark, docs), work_folder(spark, "near-documents")
+    groups = stored(near_copies(rows, folder, words=5, percent=80, id_col="_row"), folder, "groups")
+    # A group is named after its smallest row key; where another row has the smallest id, they swap.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))["_row"].alias("_row")
+    swapped = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).where("_row != component_id")
+    copies = groups.where("NOT kept").select("_row").join(swapped, "_row", "left_anti")
+    copies = copies.union(swapped.select("component_id"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those that hold an item of ``benchmark``, edited or not."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"), work_folder(spark, "leaks"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _keyed(spark, docs)
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), work_folder(spark, "leaks"), id_col="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the source mix takes it: never, once or twice. Rows with a
-    NULL id stay as they are."""
-    mixed = mix_sources(docs.where("doc_id IS NOT NULL"), work_folder(spark, "mixing"))
-    copies = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("_copies"))
+    """Each row as often as the source mix takes it: never, once or twice."""
+    rows = _keyed(spark, docs)
+    copies = mix_sources(rows, work_folder(spark, "mixing"), id_col="_row").select(F.col("id").alias("_row"), F.col("copies").alias("_copies"))
     times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
-    return docs.join(copies, "doc_id", "left").withColumn("_copies", F.explode(times)).select(*docs.columns)
+    return rows.join(copies, "_row", "left").withColumn("_copies", F.explode(times)).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Stages on rows whose ids are NULL or repeat; all texts are made up for the test."""
+
+import random
+import uuid
+
+from corpus_pipeline import keep_one_of_near_copies, mix_to_weights, remove_benchmark_leaks
+
+SCHEMA = "doc_id long, text string, source string"
+
+
+def text(rng, n=40):
+    return " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(1)
+    a, b, c, d = (text(rng) for _ in range(4))
+    rows = [(7, a, "x"), (7, a, "x"), (None, a, "x"), (3, a, "x"), (None, b, "x"), (None, b, "x"), (5, c, "x"), (5, d, "x"), (None, None, "x")]
+    got = keep_one_of_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(3, a, "x"), (None, b, "x"), (5, c, "x"), (5, d, "x"), (None, None, "x")]))
+
+
+def test_leaks_go_whatever_the_id(spark, scratch):
+    rng, folder = random.Random(2), f"{scratch}/{uuid.uuid4().hex}"
+    item, clean = text(rng, 20), text(rng)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"{clean} {item}", "x"), (None, clean, "x"), (4, item, "x"), (4, clean, "x")], SCHEMA)
+    got = remove_benchmark_leaks(spark, docs, folder).collect()
+    assert {r.text for r in got} == {clean} and len(got) == 2
+
+
+def test_rows_without_id_are_mixed_like_others(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng), "big" if i % 10 else "small") for i in range(1000)]
+    sizes = []
+    for ids in (lambda i: i, lambda i: None):
+        docs = spark.createDataFrame([(ids(i), t, s) for i, t, s in rows], SCHEMA)
+        sizes.append({r.source: r["count"] for r in mix_to_weights(spark, docs, "").groupBy("source").count().collect()})
+    assert sizes[0] == sizes[1] != {"big": 900, "small": 100}
