@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and credentials found by weak supervision.
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow fixed patterns. Tokens,
-keys and passwords have no such pattern, so long strings of letters and digits are candidates
-on which several labelers vote, each right only most of the time: the string's form, a
+keys and passwords have no such pattern, so long strings of letters and digits, and whatever
+follows a word that announces a credential, are candidates on which several labelers vote, each right only most of the time: the string's form, a
 gazetteer of words that announce a credential, and the signs around it. Expectation
 maximisation over the counts of all vote patterns estimates how reliable each labeler is, and a
 logistic classifier trained on the resulting labels decides every span from its own features.
@@ -28,7 +28,7 @@ from quarry.sources.readers import read_table
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Words that announce a credential.
 GAZETTEER = {"token", "key", "apikey", "api_key", "secret", "password", "passwd", "pwd", "bearer", "credential"}
-#: Shortest candidate, and the number of candidates that the span classifier is trained on.
+#: Shortest candidate that no such word announces, and the number of candidates that the span classifier is trained on.
 SHORTEST = 16
 TRAINING_SPANS = 50_000
 LABELERS = 4
@@ -40,6 +40,11 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
+_ANNOUNCED = re.compile(
+    rf"(?<![A-Za-z])(?:{'|'.join(sorted(GAZETTEER, key=len, reverse=True))})(?![A-Za-z_])[\"']?\s{{0,3}}(?:(?:[:=]|is\b)\s{{0,3}})?"
+    r"(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"':=]\S*))",
+    re.IGNORECASE,
+)
 _ALNUM = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 
 
@@ -97,28 +102,41 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int, list[int], list[float
 
     A vote is 1 (credential), -1 (something else) or 0 (no opinion).
     """
-    done = 0
+    spans, done = set(), 0
     for run in _DIGITS.finditer(text):
         if run.start() < done:
             continue
         start = _back(text, run.start(), done, _ALNUM)
         done = _TOKEN.match(text, run.start()).end()
-        value = text[start:done]
-        digits = sum(map(str.isdigit, value)) if done - start >= SHORTEST else 0
-        if not 0 < digits < len(value):
-            continue
-        before, after = text[max(0, start - 24) : start], text[done : done + 1]
+        if done - start >= SHORTEST and not text[start:done].isdigit():
+            spans.add((start, done))
+    for m in _ANNOUNCED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;)\"'"))
+        if start < end:
+            spans.add((start, end))
+    for start, end in sorted(spans):
+        value = text[start:end]
+        digits, signs = sum(c in "0123456789" for c in value), sum(not c.isalnum() for c in value)
+        before, after = text[max(0, start - 24) : start], text[end : end + 1]
         sign, share = before.rstrip(" ")[-1:], digits / len(value)
         lower, hexadecimal = value.lower(), not set(value.lower()) - set("0123456789abcdef")
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:])) / len(value)
+        announced = bool(GAZETTEER & set(re.findall(r"[a-z_]+", before.lower())))
+        mixed = 0.15 <= share <= 0.85 and changes >= 0.2
+        if len(value) < SHORTEST or signs:  # a single digit or sign is telling in a short value
+            mixed = 0 < digits + signs < len(value)
+        signed = bool(sign) and sign in "=:\"'"
+        doubt = 0 if announced and signed else -1  # what is given as a password may have any form
         votes = [
-            1 if hexadecimal and len(value) in (32, 40, 64) else -1 if changes < 0.1 else 0,
-            1 if GAZETTEER & set(re.findall(r"[a-z_]+", before.lower())) else 0,
-            1 if sign and sign in "=:\"'" else -1 if before[-1:] == "/" or after == "." else 0,
-            1 if 0.15 <= share <= 0.85 and changes >= 0.2 else -1,
+            1 if hexadecimal and len(value) in (32, 40, 64) else doubt if changes < 0.1 and not signs else 0,
+            1 if announced else 0,
+            1 if signed else -1 if before[-1:] == "/" or after == "." else 0,
+            1 if mixed else doubt,
         ]
         letters = len(set(lower)) / len(value)
-        yield start, done, votes, [share, changes, letters, float(hexadecimal), float(bool(sign) and sign in "=:\"'"), min(len(value), 64) / 64]
+        yield start, end, votes, [share, changes, letters, float(hexadecimal), float(signed), min(len(value), 64) / 64, float(announced), float(mixed)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

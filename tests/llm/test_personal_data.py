@@ -49,6 +49,18 @@ def test_credentials_are_added(spark, scratch):
     assert find_personal_data(df.limit(0), f"{scratch}/{uuid.uuid4().hex}").count() == 0
 
 
+def test_passwords_of_any_length_and_form_are_found(spark, scratch):
+    rng = random.Random(5)
+    values = ["hunter2abc", "p@ss-w0rd!", "correcthorse", "x7", "Tr0ub4dor&3"]
+    rows = [(i, f"note {rng.randrange(99)} password: {values[i % 5]} and more") for i in range(100)]
+    rows += [(i, f"the key {rng.choice(['idea', 'point', 'reason'])} of it all") for i in range(100, 200)]
+    rows += [(i, f"words token = \"{hashlib.sha1(str(i).encode()).hexdigest()}\" and more") for i in range(200, 300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [rows[r.doc_id][1][s.start : s.end] for s in r.spans] for r in find_personal_data(df, f"{scratch}/{uuid.uuid4().hex}").collect()}
+    assert {v: got[i] for i, v in enumerate(values)} == {v: [v] for v in values}
+    assert not any(got[i] for i in range(100, 200)) and all(len(got[i]) == 1 for i in range(200, 300))
+
+
 def test_counts_and_hash_of_a_table(spark, scratch):
     folder = f"{scratch}/{uuid.uuid4().hex}"
     spark.createDataFrame([(1, "a@b.cc 10.1.2.3 c@d.ee")], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
