@@ -30,9 +30,10 @@ from quarry.sources.readers import read_table
 
 SPACE = "▁"
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Words that a task remembers, and their length, at most.
+#: Words that a task remembers, at most, and up to which length.
 _REMEMBERED = 1 << 19
 _WORD_LENGTH = 40
+_NEVER = 1 << 40
 
 
 class PieceCodec(dict):
@@ -43,63 +44,94 @@ class PieceCodec(dict):
         self.library = SentencePieceProcessor(model_proto=model)
         ids = range(self.library.get_piece_size())
         self.pieces = [self.library.id_to_piece(i) for i in ids]
-        self.bytes, self.ranks, self.silent = {}, {}, set()
+        self.bytes, self.silent, merged = {}, set(), {}
         for i, piece in enumerate(self.pieces):
             if self.library.is_byte(i):
                 self.bytes[int(_BYTE_PIECE.fullmatch(piece)[1], 16)] = i
             elif self.library.is_control(i):
                 self.silent.add(i)
             elif not self.library.is_unknown(i):
-                self.ranks[piece] = (-self.library.get_score(i), i)
+                merged[piece] = i
         if any(self.library.is_unused(i) for i in ids):
             raise ValueError("vocabularies with unused pieces aren't supported")
         self.shown = [piece.replace(SPACE, " ") for piece in self.pieces]
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = self.library.unk_id()
+        # Symbols are pieces, by their ids, and characters that occur in pieces but aren't any. The
+        # last one stands for all characters outside the vocabulary.
+        lone = sorted({c for piece in merged for c in piece} - merged.keys())
+        self.symbols = merged | {c: len(self.pieces) + i for i, c in enumerate(lone)}
+        self.other = len(self.pieces) + len(lone)
+        order = {score: k for k, score in enumerate(sorted({self.library.get_score(i) for i in merged.values()}, reverse=True))}
+        # For each symbol, by the one after it: what both make, and the place of its score.
+        self.made, self.places = [{} for _ in range(self.other + 1)], [{} for _ in range(self.other + 1)]
+        for piece, i in merged.items():
+            for cut in range(1, len(piece)):
+                left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
+                if left is not None and right is not None:
+                    self.made[left][right], self.places[left][right] = i, order[self.library.get_score(i)]
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
-        whole = any(crossing.search(p) for p in self.ranks)
+        whole = any(crossing.search(p) for p in merged)
         self.parts = re.compile(r"(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(self._merge(word))
+    def __missing__(self, word: str) -> list[int]:
+        symbols = [self.symbols.get(c, self.other) for c in word]
+        merged = (self._merge_short if len(word) <= _WORD_LENGTH else self._merge_long)(symbols)
+        ids = merged if max(merged) < len(self.pieces) else self._with_bytes(merged, word)
         if len(word) <= _WORD_LENGTH:
             if len(self) >= _REMEMBERED:
                 self.clear()
-            self[word] = found
-        return found
-
-    def _merge(self, word: str) -> Iterator[int]:
-        """The ids of ``word``, by merging its best-scored adjacent pair again and again."""
-        ranks, symbols, n = self.ranks, list(word), len(word)
+            self[word] = ids
+        return ids
+
+    def _merge_short(self, symbols: list[int]) -> list[int]:
+        """``symbols`` after merging the best-scored adjacent pair again and again. The agenda holds
+        each pair at its place in the word; a few places are quicker to look through than to sort."""
+        made, places = self.made, self.places
+        agenda = [places[a].get(b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < _NEVER:
+            i = agenda.index(best)
+            symbols[i] = new = made[symbols[i]][symbols.pop(i + 1)]
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = places[new].get(symbols[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = places[symbols[i - 1]].get(new, _NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """The same for words of any length, with the agenda as a heap. A waiting pair is one number:
+        the place of its score, then its own place in the word."""
+        made, places, n = self.made, self.places, len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-
-        def pair(left: int, right: int):
-            both = symbols[left] + symbols[right]
-            rank = ranks.get(both)
-            return rank and (rank[0], left, right, both)
-
-        agenda = [found for i in range(n - 1) if (found := pair(i, i + 1))]
+        agenda = [places[a][b] * n + i for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if b in places[a]]
         heapify(agenda)
         while agenda:
-            _, left, right, both = heappop(agenda)
-            # A pair is out of date once either side has been merged with something else.
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != both:
+            score, left = divmod(heappop(agenda), n)
+            right = after[left]
+            # Either of the two may have been merged with something else since.
+            if symbols[left] is None or right == n or places[symbols[left]].get(symbols[right]) != score:
                 continue
-            symbols[left], symbols[right] = both, None
-            after[left] = following = after[right]
-            if following < n:
-                before[following] = left
-                if found := pair(left, following):
-                    heappush(agenda, found)
-            if before[left] >= 0 and (found := pair(before[left], left)):
-                heappush(agenda, found)
-        for symbol in filter(None, symbols):
-            if symbol in ranks:
-                yield ranks[symbol][1]
-            elif self.bytes:
-                yield from (self.bytes[b] for b in symbol.encode())
+            symbols[left], symbols[right] = made[symbols[left]][symbols[right]], None
+            after[left] = right = after[right]
+            if right < n:
+                before[right] = left
+            for a, b in ((before[left], left), (left, right)):
+                if a >= 0 and b < n and symbols[b] in places[symbols[a]]:
+                    heappush(agenda, places[symbols[a]][symbols[b]] * n + a)
+        return [s for s in symbols if s is not None]
+
+    def _with_bytes(self, merged: list[int], word: str) -> list[int]:
+        """``merged`` with each character that is no piece as its bytes, or as the unknown piece."""
+        ids, at = [], 0
+        for symbol in merged:
+            if symbol < len(self.pieces):
+                ids.append(symbol)
+                at += len(self.pieces[symbol])
             else:
-                yield self.unknown
+                ids += [self.bytes[b] for b in word[at].encode()] if self.bytes else [self.unknown]
+                at += 1
+        return ids
 
     def encode(self, text: str, ends: bool = True) -> array:
         """The ids of ``text``; with ``ends``, between the begin and end ids."""
