@@ -20,6 +20,7 @@ from quarry.streaming.jobs import (
     stream_top_hashtags,
     stream_train_clusters,
 )
+from quarry.streaming.posts import stream_posts, stream_tag_days, tag_trends
 from quarry.streaming.source import FEED_FILE_SCHEMA, watch_feed
 
 __all__ = [
@@ -30,9 +31,12 @@ __all__ = [
     "stream_archive",
     "stream_bodies",
     "stream_hashtag_counts",
+    "stream_posts",
     "stream_score_clusters",
+    "stream_tag_days",
     "stream_top_hashtags",
     "stream_train_clusters",
+    "tag_trends",
     "FEED_FILE_SCHEMA",
     "watch_feed",
 ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -32,7 +31,8 @@ def _records(batch: DataFrame) -> DataFrame:
     return valid_records(spread(batch))
 
 
-def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: str) -> StreamingQuery:
+def start_batches(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: str) -> StreamingQuery:
+    """Start a stream that hands each micro-batch and its number to ``each``."""
     writer = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -53,7 +53,7 @@ def stream_bodies(
         finally:
             rows.unpersist()
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)
 
 
 def stream_hashtag_counts(feed: DataFrame, out: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -68,7 +68,7 @@ def stream_hashtag_counts(feed: DataFrame, out: str, checkpoint: str, trigger: s
         counts = hashtag_counts_by_file(_records(batch))
         counts.orderBy("file_name", F.desc("count"), "tag").write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)
 
 
 def stream_top_hashtags(
@@ -89,7 +89,7 @@ def stream_top_hashtags(
         finally:
             top.unpersist()
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)
 
 
 def stream_archive(feed: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -108,7 +108,7 @@ def stream_archive(feed: DataFrame, path: str, checkpoint: str, trigger: str = D
         finally:
             rows.unpersist()
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)
 
 
 def stream_train_clusters(
@@ -122,10 +122,10 @@ def stream_train_clusters(
 ) -> StreamingQuery:
     """Fit a fresh k-means model on the bodies of every non-empty batch and publish it.
 
-    Each attempt writes its model to a new ``batch_id=N/model-<attempt>`` folder; only then
-    is the ``published`` marker (trained rows per file, the centre count and the model's
-    path) written beside it. Readers load the path a marker names, so they never see a
-    half-written model, and a retried batch publishes its own complete copy.
+    The model is written to ``batch_id=N/model``, then the ``published`` marker (trained rows per
+    file, the centre count and the model's path) beside it. Readers load the path a marker names,
+    so they never see a half-written model. A retried batch empties its marker first and then
+    replaces its model, so one model is left for each batch.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +136,8 @@ def stream_train_clusters(
             bodies.select("body").show(10, truncate=False)
             model = fit_kmeans(hash_counts(bodies), k=k, max_iter=max_iter, seed=seed)
             target = batch_path(models, batch_id)
-            model_path = f"{target}/model-{uuid.uuid4().hex}"
+            model_path = f"{target}/model"
+            batch.sparkSession.createDataFrame([], MARKER_SCHEMA).write.mode("overwrite").json(f"{target}/{MARKER}")
             save_model(model, model_path)
             summary = bodies.groupBy("file_name").agg(F.count(F.lit(1)).alias("trained_rows")).select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
@@ -149,7 +150,7 @@ def stream_train_clusters(
         finally:
             bodies.unpersist()
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)
 
 
 def published_models(spark: SparkSession, models: str) -> DataFrame | None:
@@ -185,4 +186,4 @@ def stream_score_clusters(
             batch_path(out, batch_id)
         )
 
-    return _start(feed, each, checkpoint, trigger)
+    return start_batches(feed, each, checkpoint, trigger)

@@ -25,10 +25,10 @@ def watch_feed(
     max_files_per_trigger: int | None = None,
     schema: StructType = FEED_FILE_SCHEMA,
 ) -> DataFrame:
-    """Stream of ``(line_id, file_name, line)`` from the files arriving in ``directory``.
+    """Stream of ``(line_id, file_name, arrived_at, line)`` from the files arriving in ``directory``.
 
-    ``text`` reads raw JSON-lines files: the file name comes from the file's path and there
-    is no line id. Any other format (``parquet``, ``json``) reads files of feed rows with
+    ``text`` reads raw JSON-lines files: the file's path is its name, its time of change that of
+    arrival, and there is no line id. Any other format (``parquet``, ``json``) reads files of feed rows with
     ``schema``. Files already in the folder at the first start are read too; sub-folders
     are searched. ``max_files_per_trigger`` bounds the files per micro-batch.
     """
@@ -40,7 +40,8 @@ def watch_feed(
         return raw.select(
             F.lit(None).cast("bigint").alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("value").alias("line"),
         )
     raw = reader.schema(schema).format(file_format).load(directory)
-    return raw.select("line_id", "file_name", "line")
+    return raw.select("line_id", "file_name", "arrived_at", "line")
