@@ -7,7 +7,7 @@ that reaches the driver, and with a support threshold of 2% there are at most 50
 average basket size of them. Conditional baskets are shuffled by item group and mined in
 parallel; the item sets and rules stay distributed DataFrames. Item descriptions are joined
 to the rules as rows (explode, join, regroup), never as a driver-side dictionary.
-The mined item sets are kept in executor storage, as every rule and report derives from them.
+The mined item sets are written to shared storage, as every rule and report derives from them.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import bracket_list
+from quarry.session import stored, work_folder
 from quarry.sources.readers import read_csv_typed, read_table
 from quarry.sources.schemas import RETAIL_SCHEMA
 
@@ -66,46 +67,38 @@ def min_basket_count(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * n_baskets))
 
 
-def fit_fp_growth(
-    baskets: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
-    items_col: str = "items",
-) -> FPGrowthModel:
-    """Fit FP-growth so that an item set is frequent in at least ``ceil(support * baskets)``.
+def mine_itemsets(baskets: DataFrame, folder: str, min_support: float = MIN_SUPPORT, items_col: str = "items") -> DataFrame:
+    """``(items, freq)`` of every set of items that at least ``ceil(min_support * baskets)`` baskets
+    hold, items sorted.
 
     The basket count is taken first and the support handed to Spark is placed half a basket
     below that integer threshold, so floating-point rounding inside the estimator cannot move
-    the threshold by one. The baskets are cached for the count, the fit and the mining, so
-    the invoice lines are aggregated once.
+    the threshold by one. The baskets are cached for the count and the mining, so the invoice
+    lines are aggregated once. The item sets are written to ``folder``, a new shared folder, so
+    that rules and reports read them instead of mining again, and no executor has to keep them.
     """
     items = baskets.select(items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = items.count()
         threshold = min_basket_count(min_support, n) if n else 1
         support = min(1.0, (threshold - 0.5) / n) if n else min_support
-        estimator = FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=min_confidence)
-        model = estimator.fit(items)
-        # The item sets are mined lazily from the baskets. Keeping them (their number is
-        # bounded by the support threshold) lets rules and every later action reuse one
-        # mining pass, and materialising them here lets the baskets be released.
-        model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK).count()
+        found = FPGrowth(itemsCol=items_col, minSupport=support).fit(items).freqItemsets
+        return stored(found.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")), folder, "itemsets")
     finally:
         items.unpersist()
-    return model
-
 
-def itemsets(model: FPGrowthModel) -> DataFrame:
-    """``(items, freq)`` of every frequent item set, items sorted."""
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
+def rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``(antecedent, consequent, confidence)`` with one consequent, highest confidence first.
 
-def rules(model: FPGrowthModel) -> DataFrame:
-    """``(antecedent, consequent, confidence)`` with one consequent, highest confidence first."""
-    r = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"), "consequent", F.col("confidence").cast("double")
-    )
-    return r.orderBy(F.col("confidence").desc(), "antecedent", "consequent")
+    A rule's confidence is the share of the baskets with its antecedent that hold its consequent
+    too. Every part of a frequent set is frequent itself, so a join finds the antecedent's count.
+    """
+    sides = itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item"))
+    sides = sides.select(F.array_remove("items", F.col("item")).alias("antecedent"), F.array("item").alias("consequent"), "freq")
+    whole = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("all"))
+    r = sides.join(whole, "antecedent").select("antecedent", "consequent", (F.col("freq") / F.col("all")).alias("confidence"))
+    return r.where(F.col("confidence") >= min_confidence).orderBy(F.col("confidence").desc(), "antecedent", "consequent")
 
 
 def describe_rules(rule_rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -165,8 +158,8 @@ def market_basket_program(
     """Read the ';'-separated invoice file, mine rules, print them readably (highest
     confidence first) and return the described rules."""
     retail = read_retail(spark, retail_path)
-    model = fit_fp_growth(baskets_of(retail), min_support, min_confidence)
-    described = describe_rules(rules(model), description_lookup(retail))
+    itemsets = mine_itemsets(baskets_of(retail), work_folder(spark, "itemsets"), min_support)
+    described = describe_rules(rules(itemsets, min_confidence), description_lookup(retail))
     print_rules(described)
     return described
 
@@ -200,7 +193,7 @@ def item_description_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every item set bought together in at least ``min_support`` of invoices."""
-    return itemsets(fit_fp_growth(build_baskets(spark, folder), min_support))
+    return mine_itemsets(build_baskets(spark, folder), work_folder(spark, "itemsets"), min_support)
 
 
 def association_rules(
@@ -210,14 +203,12 @@ def association_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Single-consequent rules over the frequent item sets, by confidence."""
-    return rules(fit_fp_growth(build_baskets(spark, folder), min_support, min_confidence))
+    return rules(frequent_itemsets(spark, folder, min_support), min_confidence)
 
 
 def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Association rules with item descriptions, highest confidence first."""
-    retail = _retail(spark, folder)
-    model = fit_fp_growth(baskets_of(retail))
-    return describe_rules(rules(model), description_lookup(retail))
+    return describe_rules(association_rules(spark, folder), description_lookup(_retail(spark, folder)))
 
 
 # DuckDB statements of the same results, used by the tests -------------------------------

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.baskets import min_basket_count
+from quarry.plans.baskets import association_rules, description_lookup, min_basket_count
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
@@ -70,6 +70,24 @@ def frequent_sequences(retail: DataFrame, folder: str, support: float = SEQUENCE
     return single.select(F.flatten("sequence").alias("codes"), F.col("freq").alias("customers"))
 
 
+def recommend_items(retail: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(CustomerID, StockCode, description, confidence)``: the codes that ``rules`` suggest to each
+    customer who has everything on a rule's left side but not what is on its right.
+
+    A code that several rules suggest has the highest of their confidences. Each rule is looked up
+    by the code on its left side that the fewest customers have, so that few customers meet it.
+    """
+    lines = retail.where("CustomerID IS NOT NULL AND InvoiceNo IS NOT NULL AND StockCode IS NOT NULL")
+    owned = lines.groupBy("CustomerID").agg(F.collect_set("StockCode").alias("owned"))
+    owners = owned.select(F.explode("owned").alias("code")).groupBy("code").agg(F.count("*").alias("owners"))
+    sides = rules.select("antecedent", F.col("consequent")[0].alias("StockCode"), "confidence", F.explode("antecedent").alias("code"))
+    keyed = sides.join(owners, "code").groupBy("antecedent", "StockCode", "confidence").agg(F.min(F.struct("owners", "code"))["code"].alias("code"))
+    met = owned.select("CustomerID", "owned", F.explode("owned").alias("code")).join(keyed, "code")
+    fits = (F.size(F.array_except("antecedent", "owned")) == 0) & ~F.array_contains("owned", F.col("StockCode"))
+    best = met.where(fits).groupBy("CustomerID", "StockCode").agg(F.max("confidence").alias("confidence"))
+    return best.join(description_lookup(retail), "StockCode").select("CustomerID", "StockCode", "description", "confidence")
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -83,6 +101,11 @@ def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_sequences(read_table(spark, folder, "retail_lines"), work_folder(spark, "sequences"))
 
 
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer hasn't bought yet but association rules predict from their purchases."""
+    return recommend_items(read_table(spark, folder, "retail_lines"), association_rules(spark, folder))
+
+
 # DuckDB statements of the same results, used by the tests -------------------------------
 
 CUSTOMER_RETENTION_SQL = r"""

@@ -10,6 +10,8 @@ user or movie never occurs in training cannot be scored and are dropped, never s
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,12 @@ def with_part(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int =
     return ratings.withColumn("part", F.when(u < train_share, "train").otherwise("test"))
 
 
+def factor_blocks(ratings: int) -> int:
+    """Blocks for that many ratings: 8 up to 64 million, then with the square root, since every task
+    keeps a buffer for each block of the other side (a trillion ratings: 1,000 blocks)."""
+    return max(8, math.isqrt(ratings) // 1_000)
+
+
 def fit_factors(
     train: DataFrame,
     rank: int = RANK,
@@ -54,11 +62,12 @@ def fit_factors(
 ) -> ALSModel:
     """Explicit-feedback ALS over ``(u_id, m_id, rating)``; unscorable pairs are dropped.
 
-    Users and movies are split into ``blocks`` each, as many as the cluster has cores by
-    default, since an iteration runs no more tasks than that.
+    Users and movies are split into ``blocks`` each, one task a block. The fitted factors depend
+    on the blocks, so their number follows from the ratings alone (see :func:`factor_blocks`) and
+    the same ratings give the same model on any cluster.
     """
     enable_checkpoints(train.sparkSession)
-    blocks = blocks or train.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks or factor_blocks(train.count())
     als = ALS(
         userCol="u_id",
         itemCol="m_id",

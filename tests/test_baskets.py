@@ -3,6 +3,7 @@ import os
 import pytest
 
 from quarry.plans import baskets as B
+from quarry.session import work_folder
 from tests.brute_force import association_rules, frequent_itemsets
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -50,7 +51,7 @@ def test_support_exactly_at_threshold(spark):
     # 50 baskets, threshold ceil(0.02 * 50) = 1: every item occurring once is frequent.
     rows = [(f"i{k}", [f"x{k}"]) for k in range(48)] + [("a", ["p", "q"]), ("b", ["p", "q"])]
     baskets = spark.createDataFrame(rows, "InvoiceNo string, items array<string>")
-    sets = {tuple(r["items"]): r.freq for r in B.itemsets(B.fit_fp_growth(baskets, 0.02)).collect()}
+    sets = {tuple(r["items"]): r.freq for r in B.mine_itemsets(baskets, work_folder(spark, "sets"), 0.02).collect()}
     assert sets[("p", "q")] == 2 and sets[("x0",)] == 1 and len(sets) == 48 + 3
 
 
@@ -62,11 +63,11 @@ def test_described_rules(spark):
     )
     lookup = {r.StockCode: r.description for r in B.description_lookup(retail).collect()}
     assert lookup == {"A": "Apple", "B": "B", "C": "cherry"}
-    model = B.fit_fp_growth(B.baskets_of(retail), 0.5, 0.01)
-    described = B.describe_rules(B.rules(model), B.description_lookup(retail)).collect()
+    sets = B.mine_itemsets(B.baskets_of(retail), work_folder(spark, "sets"), 0.5)
+    described = B.describe_rules(B.rules(sets, 0.01), B.description_lookup(retail)).collect()
     got = {(tuple(r.antecedent_codes), r.consequent_code): (r.antecedent, r.consequent, r.confidence) for r in described}
     assert got == {(("A",), "B"): (["Apple"], ["B"], 1.0), (("B",), "A"): (["B"], ["Apple"], 1.0)}
-    lines = [r.line for r in B.rule_lines(B.describe_rules(B.rules(model), B.description_lookup(retail))).collect()]
+    lines = [r.line for r in B.rule_lines(B.describe_rules(B.rules(sets, 0.01), B.description_lookup(retail))).collect()]
     assert lines == ["[Apple] => [B], 1.0", "[B] => [Apple], 1.0"]
 
 
