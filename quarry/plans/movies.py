@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
@@ -80,7 +80,7 @@ def _best_unseen(movies: np.ndarray, factors: np.ndarray, n: int):
                 at = np.minimum(np.searchsorted(movies, movie), len(movies) - 1)
                 known = movies[at] == movie
                 scores[row[known], at[known]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :n] if len(movies) <= n else _top(scores, n)
+                best = _top(scores, min(n, len(movies)))
                 user = np.repeat(np.arange(len(users)), best.shape[1])
                 values = scores[user, best.ravel()]
                 fine = np.isfinite(values)
@@ -103,18 +103,18 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, folder: str, n: int
     ``folder`` is a new shared folder for intermediate tables.
     """
     kept = usable(ratings)
+    if kept.isEmpty():
+        return ratings.sparkSession.createDataFrame([], "u_id int, rank int, m_id int, movie_name string, prediction double")
     model = fit_factors(kept)
     seen = kept.groupBy("u_id").agg(F.collect_set("m_id").alias("seen"))
     users = stored(model.userFactors.withColumnRenamed("id", "u_id").join(seen, "u_id"), folder, "users")
-    items = stored(model.itemFactors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(-(-model.itemFactors.count() // at_once) or 1)).cast("int")), folder, "items")
-    best = []
-    for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
-        part = items.where(F.col("block") == block).orderBy("id").select("id", "features").toArrow()
+    items = stored(model.itemFactors, folder, "items")
+    blocks, best = -(-items.count() // at_once), []
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
         if len(part):
             factors = np.array(part["features"].to_pylist(), np.float64)
             best.append(users.mapInArrow(_best_unseen(part["id"].to_numpy(), factors, n), "u_id int, m_id int, prediction double"))
-    if not best:
-        return ratings.sparkSession.createDataFrame([], "u_id int, rank int, m_id int, movie_name string, prediction double")
     top = top_k_per_group(reduce(DataFrame.union, best), ["u_id"], [F.col("prediction").desc(), F.col("m_id")], n)
     names = movies.select(F.col("movie_id").alias("m_id"), "movie_name")
     return top.join(names, "m_id", "left").select("u_id", F.col("rank").cast("int"), "m_id", "movie_name", "prediction")

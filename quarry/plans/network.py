@@ -7,10 +7,11 @@ result to shared storage, which keeps the plans short and survives lost executor
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import top_k_per_group
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
@@ -47,28 +48,43 @@ def influence(posts: DataFrame, folder: str, damping: float = DAMPING, tolerance
 
     The scores are positive, sum to 1, and solve ``score = (1 - d)/N + d (L + S/N)``: L is what the
     accounts linking here pass on, each its score shared among its links, and S is the score of
-    all accounts without links. Rounds go on until no score changes by more than
-    ``tolerance (1 - d)/N``. As every later change is passed on from that one, and each account's
-    exact score is what its ``(1 - d)/N`` and those of others pass on, no score is then further than
-    ``tolerance`` from the exact one, as a share of it. ``folder`` is a new shared folder for
-    intermediate tables.
+    all accounts without links. ``folder`` is a new shared folder for intermediate tables.
+
+    What accounts without links give to all only scales the scores, so each score is in proportion
+    to the sum of what arrives over all paths, when every account starts with 1 and passes on the
+    share d at each step. Each round takes one step. Once every arrival lies between ``low`` and
+    ``high`` times the one before, so do all later ones, and the rest of the sum is known up to an
+    error that ends the rounds when it is below ``tolerance`` for every account, whose sum is 1 at
+    least.
     """
     nodes, links = _numbered(posts, folder)
-    n = nodes.count()
-    if not n:
-        return nodes.select("name", F.lit(0).cast("long").alias("mentioned_by"), F.lit(0.0).alias("score"))
-    out = links.groupBy(F.col("source").alias("id")).agg(F.count("*").alias("n_links"))
-    incoming = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("mentioned_by"))
-    base = (1 - damping) / n
-    scores = nodes.join(out, "id", "left").join(incoming, "id", "left").select("id", "n_links", "mentioned_by", F.lit(1.0 / n).alias("score"))
-    scores, turn, change = stored(scores, folder, "scores-0"), 0, 1.0
-    while change > tolerance * base:
-        idle = scores.agg(F.sum(F.when(F.col("n_links").isNull(), F.col("score")))).first()[0] or 0.0
-        passed = links.join(scores.select(F.col("id").alias("source"), (F.col("score") / F.col("n_links")).alias("part")), "source")
-        passed = passed.groupBy(F.col("target").alias("id")).agg(F.sum("part").alias("passed"))
-        score = F.lit(base) + damping * (F.coalesce("passed", F.lit(0.0)) + idle / n)
-        turn += 1
-        scores = scores.withColumnRenamed("score", "old").join(passed, "id", "left").select("id", "n_links", "mentioned_by", "old", score.alias("score"))
-        scores = stored(scores, folder, f"scores-{turn}")
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-    return nodes.join(scores, "id").select("name", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"), "score")
+    out = links.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share"))
+    links = stored(links.join(out, "source"), folder, "shares")
+    arrived = stored(nodes.select("id", F.lit(1.0).alias("part"), F.lit(1.0).alias("growth")), folder, "step-0")
+    steps, count, rest, error = [arrived], arrived.count(), 0.0, 1.0
+    while count and error > tolerance:
+        passed = links.join(arrived.select(F.col("id").alias("source"), "part"), "source")
+        passed = passed.groupBy(F.col("target").alias("id")).agg(F.sum(F.col("part") * F.col("share")).alias("now"))
+        # Whatever an account gets at this step came on a path that also brought it something before.
+        grown = arrived.join(passed, "id").select("id", F.col("now").alias("part"), (F.col("now") / F.col("part")).alias("growth"))
+        arrived, before = stored(grown, folder, f"step-{len(steps)}"), count
+        steps.append(arrived)
+        count, low, high, most = arrived.agg(F.count("*"), F.min("growth"), F.max("growth"), F.max("part")).first()
+        if count and high < 1:
+            least, largest = (low / (1 - low) if count == before else 0.0), high / (1 - high)
+            rest, error = (least + largest) / 2, (largest - least) / 2 * most
+    steps.append(arrived.withColumn("part", F.col("part") * rest))
+    sums = reduce(DataFrame.union, steps).groupBy("id").agg(F.sum("part").alias("sum"))
+    sums = stored(sums, folder, "sums")
+    total = sums.agg(F.sum("sum")).first()[0]
+    mentioned = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("mentioned_by"))
+    scores = nodes.join(sums, "id").join(mentioned, "id", "left")
+    return scores.select("name", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"), (F.col("sum") / F.lit(total)).alias("score"))
+
+
+# Jobs over a folder of tables -------------------------------------------------------------
+
+
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account with its influence in the network of who mentions whom."""
+    return influence(read_table(spark, folder, "posts"), work_folder(spark, "influence"))

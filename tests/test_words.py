@@ -58,7 +58,7 @@ def test_frequency_report_file(spark, sf001, scratch):
     assert len(parts) == 1
     with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
         lines = fh.read().split("\n")
-    assert lines[:3] == ["", " Frequencies:", ""]
+    assert lines[:3] == ["", "Word frequencies", ""]
     body = [l for l in lines[3:] if l]
     assert len(body) == freqs.count()
     top = freqs.orderBy(F.col("count").desc(), F.col("word")).first()
