@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from quarry.plans.communities import communities, mention_communities
 from quarry.plans.network import account_influence, influence
 from quarry.session import work_folder
 from quarry.sources.readers import read_table
@@ -58,3 +59,80 @@ def test_account_influence(spark, request, name):
     folder = request.getfixturevalue(name)
     rows = read_table(spark, folder, "posts").selectExpr("actor.displayName AS a", "twitter_entities.user_mentions.name AS m").collect()
     check_influence(account_influence(spark, folder).collect(), *network([(r.a, r.m) for r in rows]))
+
+
+def modularity(groups, pairs):
+    inside, ends = {}, {}
+    for a, b in pairs:
+        for x in (a, b):
+            ends[groups[x]] = ends.get(groups[x], 0) + 1
+        if groups[a] == groups[b]:
+            inside[groups[a]] = inside.get(groups[a], 0) + 1
+    return sum(inside.get(c, 0) / len(pairs) - (n / (2 * len(pairs))) ** 2 for c, n in ends.items())
+
+
+def best_known(names, pairs):
+    """The best of a few runs that merge and move accounts one after another (Louvain)."""
+    best = 0
+    for seed in range(3):
+        rng, member = random.Random(seed), {x: x for x in names}
+        weights = {x: {} for x in names}
+        for a, b in pairs:
+            weights[a][b] = weights[b][a] = 1
+        moved = True
+        while moved:
+            moved, again, group = False, True, {x: x for x in weights}
+            size = {x: sum(w.values()) for x, w in weights.items()}
+            total = dict(size)
+            while again:
+                again = False
+                for x in rng.sample(sorted(weights), len(weights)):
+                    near = {group[x]: 0}
+                    for y, n in weights[x].items():
+                        if y != x:
+                            near[group[y]] = near.get(group[y], 0) + n
+                    total[group[x]] -= size[x]
+                    gains = {c: n - size[x] * total[c] / (2 * len(pairs)) for c, n in near.items()}
+                    goal = max(gains, key=gains.get)
+                    if gains[goal] > gains[group[x]] + 1e-9:
+                        group[x], again, moved = goal, True, True
+                    total[group[x]] += size[x]
+            member = {x: group[c] for x, c in member.items()}
+            merged = {}
+            for x, w in weights.items():
+                for y, n in w.items():
+                    row = merged.setdefault(group[x], {})
+                    row[group[y]] = row.get(group[y], 0) + n
+            weights = merged | {c: {} for c in set(member.values()) - merged.keys()}
+        best = max(best, modularity(member, pairs))
+    return best
+
+
+def groups_of(df):
+    rows = df.collect()
+    groups = {r.name: r.community for r in rows}
+    assert len(groups) == len(rows)
+    for community in set(groups.values()):
+        assert community == min(n for n, c in groups.items() if c == community)
+    return groups
+
+
+def test_planted_communities_are_found(spark):
+    # Made-up posts: four groups of 25 that mention their own members, and rarely others.
+    rng = random.Random(5)
+    posts = [(f"u{i}", [f"u{rng.randrange(25) * 4 + i % 4}" for _ in range(6)] + ([f"u{rng.randrange(100)}"] if i % 5 == 0 else [])) for i in range(100)]
+    posts += [("alone", ["alone"]), ("quiet", None)]
+    first = groups_of(communities(table(spark, posts), work_folder(spark, "communities")))
+    assert {frozenset(n for n, c in first.items() if c == k) for k in set(first.values())} == {frozenset(f"u{i}" for i in range(k, 100, 4)) for k in range(4)} | {frozenset({"alone"}), frozenset({"quiet"})}
+    rng.shuffle(posts)
+    assert groups_of(communities(table(spark, posts + posts[:30]).repartition(3), work_folder(spark, "communities"))) == first
+    assert communities(table(spark, []), work_folder(spark, "communities")).count() == 0
+
+
+def test_mention_communities_reach_a_high_modularity(spark, sf001):
+    rows = read_table(spark, sf001, "posts").selectExpr("actor.displayName AS a", "twitter_entities.user_mentions.name AS m").collect()
+    names, links = network([(r.a, r.m) for r in rows])
+    pairs = {(min(x), max(x)) for x in links}
+    groups = groups_of(mention_communities(spark, sf001))
+    assert sorted(groups) == names
+    assert modularity(groups, pairs) >= 0.85 * best_known(names, pairs)
