@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,14 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, split_words, text_pieces
 from quarry.sources.readers import read_table
 
-#: Training documents and landmarks, at most.
+#: Training documents, at most.
 TRAINING_DOCUMENTS = 20_000
-LANDMARKS = 40
+#: Landmarks are the words that stand out most in toxic documents: so many in any case, and all
+#: others whose share of toxic ones is that many standard deviations above the usual share, up to
+#: a number whose table tasks can hold.
+FEWEST_LANDMARKS = 40
+SURPLUS = 4.0
+MOST_LANDMARKS = 400
 #: Letters of a subsequence lie within this many places; each place costs this factor.
 SPREAD = 5
 DECAY = 0.8
@@ -42,6 +49,38 @@ _CODE = np.zeros(256, np.int64)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 for _sign, _letter in zip(b"01345$@!", b"oieassai"):
     _CODE[_sign] = _letter - 96
+# The letter that each character of the first plane counts as: a-z without their marks, and
+# those of other scripts dealt over the same 26 letters. 0 for everything else.
+_FIRST_PLANE = 1 << 16
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    table = np.zeros(_FIRST_PLANE, np.uint8)
+    for point in range(128, _FIRST_PLANE):
+        if chr(point).isalpha():
+            plain = ord(normalize("NFD", chr(point).lower())[0])
+            table[point] = plain if 97 <= plain <= 122 else 97 + plain % 26
+    return table
+
+
+def plain_letters(words: Words) -> Words:
+    """``words`` with one byte for each character: ASCII as it is, other letters as a to z."""
+    data = words.data
+    if not len(data) or data.max() < 128:
+        return words
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    plain, wide = data[starts], np.flatnonzero(data[starts] >= 0xC0)
+    at, lead = starts[wide], plain[wide].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    point = lead & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        point[more] = point[more] << 6 | (data[at[more] + k] & 0x3F)
+    plain[wide] = np.where(point < _FIRST_PLANE, _letters()[point % _FIRST_PLANE], 0)
+    return words._replace(starts=np.searchsorted(starts, words.starts), ends=np.searchsorted(starts, words.ends), data=plain)
+
+
 _STEPS = [(a, b) for a in range(1, SPREAD) for b in range(1, SPREAD) if a + b <= SPREAD]
 # Which subsequence indexes consist of three letters.
 _LETTERS = np.zeros((27, 27, 27), bool)
@@ -59,9 +98,10 @@ def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
 
 
 def _codes(words: list[str]) -> np.ndarray:
+    split = plain_letters(split_words(pa.array(words)))
     out = np.zeros((len(words), max(3, *map(len, words))), np.int64)
-    for i, w in enumerate(words):
-        out[i, : len(w)] = _CODE[np.frombuffer(w.encode("latin-1", "replace"), np.uint8)]
+    for i, (a, b) in enumerate(zip(split.starts, split.ends)):
+        out[i, : b - a] = _CODE[split.data[a:b]]
     return out
 
 
@@ -161,6 +201,7 @@ def _spelled_out(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def sentence_features(words: Words, kernel: StringKernel) -> tuple[np.ndarray, np.ndarray]:
     """``(row, features)`` of every sentence that resembles a landmark at all."""
+    words = plain_letters(words)
     codes, lengths, owner, which = _units(words)
     spelled, first = _spelled_out(words)
     near = kernel.worth_comparing(codes, lengths)
@@ -203,13 +244,14 @@ class ToxicityModel:
 
 def _landmark_words(training: DataFrame) -> list[str]:
     """Words of three letters or more whose share of toxic documents stands out most."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z]{3,24})"), 1))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), 1))
     counts = training.select("toxic", F.explode(words).alias("word")).groupBy("word")
     counts = counts.agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     share = training.agg(F.avg("toxic")).first()[0] or 0.0
     surplus = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    top = counts.where("bad > 1").orderBy(surplus.desc(), "word").limit(LANDMARKS).collect()
-    return [r.word for r in top]
+    counts = counts.where("bad > 1").select("word", surplus.alias("surplus"))
+    top = counts.orderBy(F.col("surplus").desc(), "word").limit(MOST_LANDMARKS).collect()
+    return [r.word for i, r in enumerate(top) if i < FEWEST_LANDMARKS or r.surplus >= SURPLUS]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:

@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from quarry.llm.toxicity import LEAST_SIMILAR, StringKernel, _codes, drop_toxic, fit_toxicity, score_toxicity, sentence_features
+from quarry.llm.toxicity import LEAST_SIMILAR, StringKernel, _codes, drop_toxic, fit_toxicity, plain_letters, score_toxicity, sentence_features
 from quarry.llm.words import split_words
 
 PLAIN = "the river runs past quiet houses where people walk and talk about bread weather trains music gardens".split()
@@ -54,6 +54,40 @@ def test_finds_three_letter_insults_and_two_inserted_characters(spark):
     assert (model.score(pa.array([text(rng) for _ in range(100)])) < 0.5).all()
 
 
+def test_finds_every_one_of_many_insults(spark):
+    rng = random.Random(8)
+    insults = ["".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(rng.randrange(3, 6))) for _ in range(120)]
+    rows = [(i, text(rng, insults[i // 5 % 120] if i % 5 == 0 else None), int(i % 5 == 0)) for i in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert (model.score(pa.array([text(rng, w) for w in insults])) >= 0.5).all()
+    assert (model.score(pa.array([text(rng) for _ in range(300)])) < 0.5).all()
+
+
+def test_finds_insults_of_other_scripts(spark):
+    # Ordinary Russian words, and three words made up as insults.
+    plain = "река течёт мимо тихих домов где люди гуляют и говорят про хлеб погоду поезда музыку сады".split()
+    insults, rng = ["болванище", "тупицын", "разгильдяйка"], random.Random(4)
+
+    def sentence(insult=None):
+        words = [rng.choice(plain) for _ in range(rng.randrange(5, 40))] + ([insult] if insult else [])
+        return " ".join(rng.sample(words, len(words))) + "."
+
+    rows = [(i, sentence(rng.choice(insults) if i % 5 == 0 else None), int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    changed = [*insults, "БОЛВАНИЩЕ!", "тупи-цын", "разгиль*дяйка"]
+    assert (model.score(pa.array([sentence(w) for w in changed])) >= 0.5).all()
+    assert (model.score(pa.array([sentence() for _ in range(200)])) < 0.5).all()
+
+
+def test_one_letter_for_each_character():
+    words = plain_letters(split_words(pa.array(["Café ÀB", "日本 x😀y", None, "жЖ-1"])))
+    shown = [bytes(words.data[a:b]) for a, b in zip(words.starts, words.ends)]
+    assert shown[:2] == [b"Cafe", b"aB"] and shown[3] == b"x\0y" and list(map(len, shown)) == [4, 2, 2, 3, 4]
+    assert shown[4][:1] == shown[4][1:2] and shown[4][2:] == b"-1"
+
+
 def test_odd_rows_and_one_sided_labels(spark):
     df = spark.createDataFrame([(None, None), (1, ""), (2, " \n"), (2, "a b c"), (3, "é" * 5000)], "doc_id long, text string")
     model = fit_toxicity(df, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
