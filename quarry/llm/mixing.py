@@ -55,13 +55,14 @@ def source_targets(
 
 
 def pareto_copies(sizes: DataFrame, targets: DataFrame, seed: int = 11, bins: int = BINS) -> DataFrame:
-    """``sizes`` (``id``, ``source``, ``size``, ``preference``) with ``source_size``, ``target``
-    and ``copies``, how often the mix holds the document.
+    """``sizes`` (``id``, ``source``, ``size``, ``draw``, ``preference``) with ``source_size``,
+    ``target`` and ``copies``, how often the mix holds the document.
 
-    ``preference`` multiplies a document's inclusion odds. A source's words end within half a
-    document of its target. Texts without words count 0 and may be taken at no cost.
+    A document's random odds follow from ``draw``, and ``preference`` multiplies its inclusion
+    odds. A source's words end within half a document of its target. Texts without words count 0
+    and may be taken at no cost.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64("draw", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     ratio = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     share = F.col("ratio") - F.floor("ratio")
     quotient = F.col("u") / (1 - F.col("u")) / (F.greatest(share / (1 - share), F.lit(1e-12)) * F.col("preference"))
@@ -75,25 +76,29 @@ def pareto_copies(sizes: DataFrame, targets: DataFrame, seed: int = 11, bins: in
     )
     by_bin = keyed.groupBy("source_key", "bin").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source_key").orderBy("bin")  # at most ``bins`` rows a source
-    starts = by_bin.select("source_key", "bin", (F.sum("words").over(running) - F.col("words")).alias("start"))
+    start = F.sum("words").over(running) - F.col("words")
+    binned = keyed.join(by_bin.select("source_key", "bin", "words", start.alias("start")), ["source_key", "bin"])
+    # A bin that ends before the sample does is taken whole, one that starts after it not at all.
+    # Only the rows of the bin in between have to be put in order.
+    wanted = share * F.col("source_size")
+    between = (F.col("start") <= wanted) & (F.col("start") + F.col("words") > wanted)
+    settled = binned.where(~between).withColumn("sampled", F.col("start") + F.col("words") <= wanted)
     inner = Window.partitionBy("source_key", "bin").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("start") + F.sum("size").over(inner) - F.col("size") / 2
-    sampled = middle <= share * F.col("source_size")
-    return (
-        keyed.join(starts, ["source_key", "bin"])
-        .withColumn("copies", (F.floor("ratio") + F.when(sampled & (share > 0), 1).otherwise(0)).cast("long"))
-        .select(*sizes.columns, "source_size", "target", "copies")
-    )
+    decided = settled.union(binned.where(between).withColumn("sampled", middle <= wanted))
+    extra = F.when(F.col("sampled") & (share > 0), 1).otherwise(0)
+    return decided.select(*sizes.columns, "source_size", "target", (F.floor("ratio") + extra).cast("long").alias("copies"))
 
 
 def mix_sources(
-    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", draw_cols: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``(id, source, size, preference, source_size, target, copies)`` of every document, where
+    """``(id, source, size, draw, preference, source_size, target, copies)`` of every document, where
     the size is its number of words (0 for a NULL text). Longer texts have better inclusion
-    odds, by the logarithm of their size. ``folder`` is a new folder for the table of sizes."""
+    odds, by the logarithm of their size. The random odds follow from the values of ``draw_cols``
+    (the id, if there are none). ``folder`` is a new folder for the table of sizes."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(*(draw_cols or [id_col])).alias("draw"))
     sizes = stored(sizes, folder, "sizes").withColumn("preference", F.log2(F.col("size") + 2))
     return pareto_copies(sizes, source_targets(sizes))
 

@@ -1,5 +1,9 @@
 import re
+import struct
 import uuid
+from math import log2
+
+from xxhash import xxh64_intdigest
 
 from quarry.llm.mixing import mix_sources
 
@@ -42,3 +46,19 @@ def test_sources_meet_their_targets(spark, scratch):
 def test_empty_table(spark, scratch):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(df, f"{scratch}/{uuid.uuid4().hex}").collect() == []
+
+
+def test_takes_the_documents_with_the_smallest_quotients(spark, scratch):
+    df = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    got = mix_sources(df, f"{scratch}/{uuid.uuid4().hex}").collect()
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        ratio = own[0].target / max(1, own[0].source_size)
+        share, placed, words = ratio % 1, [], 0
+        for r in own:
+            draw = xxh64_intdigest(struct.pack("<q", r.id), 42)
+            u = ((xxh64_intdigest(struct.pack("<i", 11), xxh64_intdigest(struct.pack("<Q", draw), 42)) >> 11) + 0.5) / 2**53
+            placed.append((u / (1 - u) / (max(share / (1 - share), 1e-12) * log2(r.size + 2)), r))
+        for _, r in sorted(placed, key=lambda x: x[0]):
+            words += r.size
+            assert r.copies == int(ratio) + (share > 0 and words - r.size / 2 <= share * r.source_size)
