@@ -28,6 +28,9 @@ LEAST_WORDS = 5
 #: An alignment scores 2 for an equal word and -1 for a changed, missing or added one. From this
 #: share of an unchanged item's score on, the document counts as a leak: a third may be edited.
 LEAST_SCORE = 0.5
+#: Shorter items need more, up to an unchanged copy at LEAST_WORDS words: ordinary sentences share
+#: most words with a short question, but ask something else.
+FULL_WORDS = 15
 #: Words of items that a task holds at a time; more items take further passes over the documents.
 ITEM_WORDS = 1 << 17
 _CELLS = 1 << 19  # of the alignments made at a time
@@ -75,7 +78,8 @@ class ItemIndex:
         self.words, sizes = words, np.array([len(w) for w in words])
         # The score may fall short by ``lost``. A changed or missing word costs 3 and breaks two
         # pairs, an added one costs 1 and breaks none, two added in one place break one.
-        lost = 2 * sizes * (1 - least)
+        self.least = np.maximum(least, 1 - (1 - least) * (sizes - LEAST_WORDS) / (FULL_WORDS - LEAST_WORDS))
+        lost = 2 * sizes * (1 - self.least)
         self.need = np.maximum(1, np.ceil(sizes - 1 - lost * 2 / 3 - 1e-6)).astype(np.int64)
         self.reach = (sizes + np.floor(lost + 1e-6)).astype(np.int64)
         pairs = np.concatenate([_pairs(w[:-1], w[1:]) for w in words])
@@ -122,7 +126,7 @@ class ItemIndex:
         return zip(row[opens].tolist(), item[opens].tolist(), low.tolist(), high.tolist())
 
 
-def _scores(index: ItemIndex, names: np.ndarray, least: float):
+def _scores(index: ItemIndex, names: np.ndarray):
     """``(id, item, score)`` of the stretches that align well enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +137,9 @@ def _scores(index: ItemIndex, names: np.ndarray, least: float):
                 size = max(1, _CELLS // (tasks[-1][3] - tasks[-1][2]))
                 some, tasks = tasks[-size:], tasks[:-size]
                 scores = align([index.words[i] for _, i, _, _ in some], [found.hashes[a:b] for _, _, a, b in some])
-                good = np.flatnonzero(scores >= least)
-                rows, items = (np.array([t[k] for t in some], np.int64)[good] for k in (0, 1))
+                rows, items = (np.array([t[k] for t in some], np.int64) for k in (0, 1))
+                good = np.flatnonzero(scores >= index.least[items] - 1e-9)
+                rows, items = rows[good], items[good]
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(names[items]), pa.array(scores[good])], names=["id", "item", "score"])
 
     return run
@@ -150,7 +155,8 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """``(id, item, score)`` of every document and benchmark item that align well enough.
+    """``(id, item, score)`` of every document and benchmark item that align well enough: from
+    ``least`` on for items of ``FULL_WORDS`` words or more, and more for shorter ones.
 
     Letter case doesn't count. Items of fewer than five words match nothing, since ordinary
     text holds them by chance; nor do NULL or empty texts. Rows with a NULL id aren't reported.
@@ -162,7 +168,7 @@ def find_leaks(
     schema, parts = "id long, item long, score double", []
     for block in _blocks(items):
         index = ItemIndex([np.array(r.words, np.int64).view(np.uint64) for r in block], least)
-        scored = texts.mapInArrow(_scores(index, np.array([r["item"] for r in block], np.int64), least), schema)
+        scored = texts.mapInArrow(_scores(index, np.array([r["item"] for r in block], np.int64)), schema)
         parts.append(stored(scored, folder, f"scores-{len(parts)}"))
     scored = reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], schema)
     best = scored.groupBy("id", "item").agg(F.max("score").alias("score"))
