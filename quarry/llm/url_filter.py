@@ -103,8 +103,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     best = exact.groupBy("host", "path").agg(
         F.max(F.struct(F.length(rule), F.length("key_host"), rule.alias("rule"), F.col("verdict").alias("verdict"))).alias("best")
     )
+    best = best.select("host", "path", "best.rule", "best.verdict")
     return parsed.join(best, ["host", "path"], "left").select(
-        *data, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+        *data, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
 

@@ -20,7 +20,7 @@ def expected(url, rules):
 
 
 def test_matches_direct_comparison(spark):
-    df = spark.createDataFrame([(i, u, "kept", "old") for i, u in enumerate(URLS)], "page_id long, url string, block string, rule string")
+    df = spark.createDataFrame([(i, u, "kept", "old", 1) for i, u in enumerate(URLS)], "page_id long, url string, block string, rule string, best int")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(df, rule_table(spark, PAGE_RULES)).collect()}
     assert got == {i: expected(u, PAGE_RULES) for i, u in enumerate(URLS)}
 
