@@ -54,18 +54,19 @@ def remove_repeated_lines(
 
     The occurrence with the smallest id, then the smallest position, stays. Windows of blank
     lines only don't count, nor do texts of fewer than ``width`` lines. A NULL text stays NULL
-    with 0 lines. Rows with a NULL id are returned unchanged; rows that repeat an id count as
-    one document, so they lose the same lines.
+    with 0 lines. Rows with a NULL id are returned unchanged. Different texts with one id are
+    documents of their own, in the order of their hashes; rows that repeat both id and text count
+    as one document, so they lose the same lines.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc"), F.col(text_col).alias("body"))
     lines = F.split("body", "\n")
-    windows = rows.select("id", F.inline(let(lines, lambda x: _window_keys(x, width)))).select(
-        "k1", "k2", F.struct("id", "pos").alias("at")
+    windows = rows.where("doc.id IS NOT NULL").select("doc", F.inline(let(lines, lambda x: _window_keys(x, width)))).select(
+        "k1", "k2", F.struct("doc", "pos").alias("at")
     )
     firsts = windows.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(firsts.drop("n"), ["k1", "k2"]).where("at > first")
     # One document's own window positions: never more than its lines.
-    covered = later.groupBy(F.col("at.id").alias("id")).agg(F.collect_set("at.pos").alias("starts"))
+    covered = later.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.pos").alias("starts"))
 
     untouched = F.struct(
         F.col("body").alias("text"),
@@ -74,8 +75,8 @@ def remove_repeated_lines(
     )
     cut = F.when(F.col("starts").isNull(), untouched).otherwise(let(lines, lambda x: _without(x, F.col("starts"), width)))
     return (
-        rows.join(covered, "id", "left")
-        .select("id", F.inline(F.array(cut)))
+        rows.join(covered, "doc", "left")
+        .select("doc.id", F.inline(F.array(cut)))
         .select(
             F.col("id").alias(id_col),
             F.col("text").alias(text_col),

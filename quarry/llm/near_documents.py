@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.row_keys import ids_repeat, named_by_id, with_row_keys
 from quarry.llm.words import mix, shingles, split_words, text_pieces
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
@@ -149,8 +150,13 @@ def near_copies(
     similarity of at least ``percent`` hundredths; a component holds what links connect, and
     its smallest id is kept. A text of fewer words is one shingle. Texts that are NULL or have
     no words link with nothing. A row with a NULL id takes its text's component, NULL if no
-    other row has the text. ``folder`` is a new shared folder for intermediate tables.
+    other row has the text. Rows that share an id are documents of their own: one of them at most
+    is kept of a component. ``folder`` is a new shared folder for intermediate tables.
     """
+    if ids_repeat(docs, id_col):
+        keyed = with_row_keys(docs, folder, id_col, text_col)
+        found = near_copies(keyed, f"{folder}/keyed", words, percent, trees, "row_key", "content")
+        return named_by_id(found, keyed, id_col, "component_id")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(texts.mapInArrow(_sketches(words, trees), _SKETCH), folder, "sketches")
     same = ["f1", "f2", "n"]

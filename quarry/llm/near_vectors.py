@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.row_keys import ids_repeat, named_by_id, with_row_keys
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
@@ -108,8 +109,13 @@ def near_vectors(
     Vectors with a cosine of at least ``least`` are linked; a component's smallest id is kept.
     A vector that is NULL, zero, or holds NULL or non-finite parts links with nothing. Vectors
     shorter than the longest count as padded with zeros. Rows with a NULL id link with nothing.
+    Rows that share an id are vectors of their own: one of them at most is kept of a component.
     ``folder`` is a new shared folder for intermediate tables.
     """
+    if ids_repeat(vectors, id_col):
+        keyed = with_row_keys(vectors, folder, id_col, vector_col)
+        found = near_vectors(keyed, f"{folder}/keyed", least, "row_key", "content")
+        return named_by_id(found, keyed, id_col, "component_id")
     value = F.transform(F.col(vector_col), lambda x: x.cast("double") + F.lit(0.0))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("vector"))
     rows = rows.withColumn("vector", F.when(F.col("id").isNotNull() & _usable(F.col("vector")), F.col("vector")))

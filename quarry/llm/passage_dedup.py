@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.fm_index import ShardIndex
+from quarry.llm.row_keys import ids_repeat, named_by_id, with_row_keys
 from quarry.llm.words import Words, power_tables, grams, mix, split_words, text_pieces
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
@@ -177,9 +178,14 @@ def remove_repeated_passages(
 
     Of equal windows, the one in the document with the smallest id stays, and in it the first.
     Windows are judged on the input, not on what is left. NULL texts and texts without words
-    become empty. Rows with a NULL id lose only what they repeat themselves; rows that share an
-    id count as one document. ``folder`` is a new shared folder for intermediate tables.
+    become empty. Rows with a NULL id lose only what they repeat themselves. Rows that share an id
+    are documents of their own, in the order of their texts' hashes. ``folder`` is a new shared
+    folder for intermediate tables.
     """
+    if ids_repeat(docs, id_col):
+        keyed = with_row_keys(docs, folder, id_col, text_col)
+        cut = remove_repeated_passages(keyed, f"{folder}/keyed", window, "row_key", "content")
+        return named_by_id(cut, keyed, id_col).withColumnRenamed("content", text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     key = ["anchor", "print"]
     outline = texts.where("id IS NOT NULL").mapInArrow(_outline(window), "id long, anchor long, print long, loops boolean")
