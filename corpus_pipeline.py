@@ -15,7 +15,7 @@ from quarry.llm.mixing import mix_sources
 from quarry.llm.near_documents import near_copies
 from quarry.llm.sharding import assign_shards
 from quarry.llm.toxicity import drop_toxic, fit_toxicity
-from quarry.session import stored, work_folder
+from quarry.session import discard, stored, work_area, work_folder
 from quarry.sources.readers import read_table
 
 
@@ -25,37 +25,44 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, model)
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, stored so that it stays the same: ids may be NULL or repeat."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), work_folder(spark, "rows"), "keyed")
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique key, stored so that it stays the same, and the key column's new name:
+    ids may be NULL or repeat."""
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), work_folder(spark, "rows"), "keyed"), key
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The row with the smallest id of each group whose sets of 5-word shingles have a
     similarity of 0.8 or more. A NULL id comes last; of equal ids, one row stays."""
-    rows, folder = _keyed(spark, docs), work_folder(spark, "near-documents")
-    groups = stored(near_copies(rows, folder, words=5, percent=80, id_col="_row"), folder, "groups")
-    # A group is named after its smallest row key; where another row has the smallest id, they swap.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))["_row"].alias("_row")
-    swapped = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).where("_row != component_id")
-    copies = groups.where("NOT kept").select("_row").join(swapped, "_row", "left_anti")
+    rows, key = _keyed(spark, docs)
+    folder = work_folder(spark, "near-documents")
+    groups = stored(near_copies(rows, folder, words=5, percent=80, id_col=key), folder, "groups")
+    # A group is named after its smallest row key; where another row comes first, they swap.
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("hash"), F.col(key).alias("first"))
+    swapped = groups.select(key, "component_id").join(rows.select(key, "doc_id", "text"), key).groupBy("component_id")
+    swapped = swapped.agg(F.min(order)["first"].alias(key)).where(F.col(key) != F.col("component_id"))
+    copies = groups.where("NOT kept").select(key).join(swapped, key, "left_anti")
     copies = copies.union(swapped.select("component_id"))
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return rows.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those that hold an item of ``benchmark``, edited or not."""
-    rows = _keyed(spark, docs)
-    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), work_folder(spark, "leaks"), id_col="_row")
-    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    rows, key = _keyed(spark, docs)
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), work_folder(spark, "leaks"), id_col=key)
+    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the source mix takes it: never, once or twice."""
-    rows = _keyed(spark, docs)
-    copies = mix_sources(rows, work_folder(spark, "mixing"), id_col="_row").select(F.col("id").alias("_row"), F.col("copies").alias("_copies"))
-    times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
-    return rows.join(copies, "_row", "left").withColumn("_copies", F.explode(times)).select(*docs.columns)
+    """Each row as often as the source mix takes it: never, once or twice. The draw follows from id
+    and text, so the same rows give the same mix however they are partitioned."""
+    rows, key = _keyed(spark, docs)
+    mixed = mix_sources(rows, work_folder(spark, "mixing"), id_col=key, draw_cols=("doc_id", "text"))
+    copies = mixed.select(F.col("id").alias(key), F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias(f"{key}copy"))
+    return rows.join(copies, key).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents`` of the folder ``sf_dir``; returns what the last one does."""
-    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    """All stages over ``documents`` of the folder ``sf_dir``; returns what the last one does. Only
+    that result stays in the shared folder."""
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), folder, name)
+        folder = work_folder(spark, name)
+        with work_area(spark, "stage"):
+            docs = stored(stage(spark, docs, sf_dir), folder, "documents")
+        if before:
+            discard(spark, before)
+        before = folder
     return docs

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +33,36 @@ def enable_checkpoints(spark: SparkSession) -> str | None:
     return folder
 
 
+_work_area: ContextVar[str | None] = ContextVar("work_area", default=None)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach: under ``spark.checkpoint.dir``,
-    or under the session's warehouse when the cluster names no checkpoint folder."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """The path of a new folder that every executor can reach: in the open :func:`work_area`, else
+    under ``spark.checkpoint.dir``, or under the session's warehouse when the cluster names no
+    checkpoint folder."""
+    base = _work_area.get() or checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_area(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """All work folders made inside the ``with`` block go into one new folder, which is deleted at
+    its end. Store whatever is still needed elsewhere before."""
+    area = work_folder(spark, purpose)
+    outer = _work_area.set(area)
+    try:
+        yield
+    finally:
+        _work_area.reset(outer)
+        discard(spark, area)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, which must be one that :func:`work_folder` has just named in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``folder`` and read back.
 
