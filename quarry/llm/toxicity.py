@@ -23,17 +23,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.exprs import let
 from quarry.llm.words import Words, split_words, text_pieces
 from quarry.sources.readers import read_table
 
 #: Training documents, at most.
 TRAINING_DOCUMENTS = 20_000
 #: Landmarks are the words that stand out most in toxic documents: so many in any case, and all
-#: others whose share of toxic ones is that many standard deviations above the usual share, up to
-#: a number whose table tasks can hold.
+#: others that are found there mostly, with a share that many standard deviations above the usual
+#: one, up to a number whose table tasks can hold.
 FEWEST_LANDMARKS = 40
 SURPLUS = 4.0
 MOST_LANDMARKS = 400
+#: A word this similar to a landmark is none of its own.
+SAME_WORD = 0.5
 #: Letters of a subsequence lie within this many places; each place costs this factor.
 SPREAD = 5
 DECAY = 0.8
@@ -205,7 +208,9 @@ def sentence_features(words: Words, kernel: StringKernel) -> tuple[np.ndarray, n
     codes, lengths, owner, which = _units(words)
     spelled, first = _spelled_out(words)
     near = kernel.worth_comparing(codes, lengths)
-    slices = [near[i : i + _AT_ONCE] for i in range(0, max(1, len(near)), _AT_ONCE)]
+    # The more landmarks, the fewer words at a time.
+    step = max(256, _AT_ONCE * FEWEST_LANDMARKS // max(FEWEST_LANDMARKS, kernel.table.shape[1]))
+    slices = [near[i : i + step] for i in range(0, max(1, len(near)), step)]
     values = np.concatenate([kernel.similar(codes[part]) for part in slices])
     alike = values.max(axis=1, initial=0) >= LEAST_SIMILAR
     near, values = near[alike], values[alike]
@@ -243,15 +248,32 @@ class ToxicityModel:
 
 
 def _landmark_words(training: DataFrame) -> list[str]:
-    """Words of three letters or more whose share of toxic documents stands out most."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), 1))
-    counts = training.select("toxic", F.explode(words).alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    """Words of three letters or more whose share of toxic documents stands out most.
+
+    Documents in which a word has the same neighbours (at one place, which is chosen by hash) count
+    once, as copies of a toxic document share all its rare words.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), 1)
+    places = let(words, lambda x: F.transform(x, lambda w, i: F.struct(w.alias("word"), F.xxhash64(F.get(x, i - 1), F.get(x, i + 1)).alias("near"))))
+    found = training.select("toxic", F.xxhash64("text").alias("doc"), F.inline(places))
+    found = found.groupBy("doc", "word").agg(F.min("near").alias("near"), F.avg("toxic").alias("toxic"))
+    counts = found.groupBy("word", "near").agg(F.avg("toxic").alias("toxic")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     share = training.agg(F.avg("toxic")).first()[0] or 0.0
     surplus = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    counts = counts.where("bad > 1").select("word", surplus.alias("surplus"))
+    counts = counts.where("bad > 1").select("word", (F.col("bad") / F.col("n")).alias("share"), surplus.alias("surplus"))
     top = counts.orderBy(F.col("surplus").desc(), "word").limit(MOST_LANDMARKS).collect()
-    return [r.word for i, r in enumerate(top) if i < FEWEST_LANDMARKS or r.surplus >= SURPLUS]
+    return _unlike([r.word for i, r in enumerate(top) if i < FEWEST_LANDMARKS or r.surplus >= SURPLUS and r.share > 0.5])
+
+
+def _unlike(words: list[str]) -> list[str]:
+    """``words`` without those that an earlier one already stands for, such as other endings."""
+    if not words:
+        return words
+    alike, kept = StringKernel.of(words).similar(_codes(words)), []
+    for i in range(len(words)):
+        if not kept or alike[i, kept].max() < SAME_WORD:
+            kept.append(i)
+    return [words[i] for i in kept]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
