@@ -3,21 +3,22 @@
 1. Two neighbouring words of an item are a pair. A text has a pair where both words follow each
    other, with at most one word between. An edit breaks two pairs at most, so a text that aligns
    well enough must have a certain number of the item's pairs close together.
-2. Each task looks up the pairs of its documents and keeps the stretches with that many.
-3. Smith-Waterman alignment, word by word, scores each stretch as a share of a full match.
+2. The pairs of an item that are rarest in the whole corpus are its seeds: so many that a leak has at
+   least two of them, whichever pairs it lost. Common pairs never meet an item.
+3. Passages around two close seeds are joined to the items that own these seeds.
+4. Smith-Waterman alignment, word by word, scores each passage as a share of a full match.
 
-No document is passed over because of the size of the corpus or the number of other copies.
+Rarity only decides which pairs are looked for. No document is passed over because of the size of
+the corpus or the number of other copies.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, split_words, text_pieces
@@ -31,25 +32,110 @@ LEAST_SCORE = 0.5
 #: Shorter items need more, up to an unchanged copy at LEAST_WORDS words: ordinary sentences share
 #: most words with a short question, but ask something else.
 FULL_WORDS = 15
-#: Words of items that a task holds at a time; more items take further passes over the documents.
-ITEM_WORDS = 1 << 17
+#: Seeds that a passage must have to be compared with an item.
+SEEDS = 2
 _CELLS = 1 << 19  # of the alignments made at a time
-_SLOTS = 18  # the bitmap of pairs has 2^18 words of 64 bits
+_MOST_SLOTS = 20  # a bitmap of pairs has 2^20 words of 64 bits at most
 
+_ITEM = "item long, words array<long>, pairs array<long>, least double, need long, reach long"
+_PASSAGE = "id long, words array<long>, pairs array<long>, places array<long>"
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches, "text"):
-        found = split_words(batch.column("text"), lower=True)
-        words = pa.ListArray.from_arrays(found.first.astype(np.int32), found.hashes.view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), words], names=["item", "words"])
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of the given ``sizes``."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.view(np.int64))
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def _bits(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return pairs >> np.uint64(64 - _SLOTS), np.uint64(1) << ((pairs >> np.uint64(40)) & np.uint64(63))
+def _items(least: float):
+    """Each item's words and pairs, the score that a leak must reach, and how many of the pairs it
+    must have within how many words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            found = split_words(batch.column("text"), lower=True)
+            long = np.flatnonzero(np.diff(found.first) >= LEAST_WORDS)
+            if not len(long):
+                continue
+            words = [found.hashes[found.first[i] : found.first[i + 1]] for i in long]
+            sizes = np.array([len(w) for w in words])
+            share = np.maximum(least, 1 - (1 - least) * (sizes - LEAST_WORDS) / (FULL_WORDS - LEAST_WORDS))
+            # The score may fall short by ``lost``. A changed or missing word costs 3 and breaks two
+            # pairs, an added one costs 1 and breaks none, two added in one place break one.
+            lost = 2 * sizes * (1 - share)
+            need = np.maximum(1, np.ceil(sizes - 1 - lost * 2 / 3 - 1e-6)).astype(np.int64)
+            reach = (sizes + np.floor(lost + 1e-6)).astype(np.int64)
+            pairs = np.concatenate([_pairs(w[:-1], w[1:]) for w in words])
+            lists = [_lists(np.concatenate(words), sizes), _lists(pairs, sizes - 1)]
+            columns = [batch.column("id").take(pa.array(long)), *lists, pa.array(share), pa.array(need), pa.array(reach)]
+            yield pa.RecordBatch.from_arrays(columns, names=["item", "words", "pairs", "least", "need", "reach"])
+
+    return run
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``pair``, by its highest bits; tasks pass over most other pairs with it."""
+    slots = min(_MOST_SLOTS, max(10, pairs.count().bit_length() - 2))
+    bit = F.expr("shiftleft(1L, CAST(shiftrightunsigned(pair, 20) & 63 AS INT))")
+    rows = pairs.groupBy(F.shiftrightunsigned("pair", 64 - slots).alias("slot")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << slots, np.uint64)
+    bitmap[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return bitmap
+
+
+def _hits(hashes: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(pair, place)`` of the pairs of a text that the bitmap holds, by place."""
+    shift, found, places = np.uint64(65 - len(bitmap).bit_length()), [], []
+    for step in (1, 2):
+        pairs = _pairs(hashes[:-step], hashes[step:])
+        at = np.flatnonzero((bitmap[pairs >> shift] >> ((pairs >> np.uint64(20)) & np.uint64(63))) & np.uint64(1))
+        found.append(pairs[at])
+        places.append(at)
+    order = np.argsort(np.concatenate(places), kind="stable")
+    return np.concatenate(found)[order], np.concatenate(places)[order]
+
+
+def _frequencies(bitmap: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            pairs, n = np.unique(_hits(split_words(batch.column("text"), lower=True).hashes, bitmap)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+
+    return run
+
+
+def _passages(bitmap: np.ndarray, seeds: int, reach: int):
+    """The parts of texts with ``seeds`` seeds (1 or 2) within ``reach`` words, and as many words around
+    them; with the seeds and their places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            found = split_words(batch.column("text"), lower=True)
+            pairs, places = _hits(found.hashes, bitmap)
+            at = np.unique(places)
+            row = np.searchsorted(found.first, at, side="right") - 1
+            close = (np.diff(at) < reach) & (np.diff(row) == 0)
+            if seeds > 1:
+                held = np.append(close, False) | np.append(False, close) if len(at) else np.zeros(0, bool)
+                at, row = at[held], row[held]
+            if not len(at):
+                continue
+            opens = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=0) > 2 * reach))
+            closes = np.append(opens[1:], len(at)) - 1
+            low = np.maximum(found.first[row[opens]], at[opens] - reach)
+            high = np.minimum(found.first[row[opens] + 1], at[closes] + reach + 1)
+            kept = np.isin(places, at)
+            pairs, places = pairs[kept], places[kept]
+            owner = np.searchsorted(low, places, side="right") - 1
+            count = np.bincount(owner, minlength=len(low))
+            words = np.concatenate([found.hashes[a:b] for a, b in zip(low, high)])
+            lists = [_lists(words, high - low), _lists(pairs, count), _lists(places - low[owner], count)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row[opens])), *lists], names=["id", "words", "pairs", "places"])
+
+    return run
 
 
 def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -71,78 +157,23 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     return best / (2 * sizes)
 
 
-class ItemIndex:
-    """The pairs of some items, and how many of them a leak must have within how many words."""
-
-    def __init__(self, words: list[np.ndarray], least: float):
-        self.words, sizes = words, np.array([len(w) for w in words])
-        # The score may fall short by ``lost``. A changed or missing word costs 3 and breaks two
-        # pairs, an added one costs 1 and breaks none, two added in one place break one.
-        self.least = np.maximum(least, 1 - (1 - least) * (sizes - LEAST_WORDS) / (FULL_WORDS - LEAST_WORDS))
-        lost = 2 * sizes * (1 - self.least)
-        self.need = np.maximum(1, np.ceil(sizes - 1 - lost * 2 / 3 - 1e-6)).astype(np.int64)
-        self.reach = (sizes + np.floor(lost + 1e-6)).astype(np.int64)
-        pairs = np.concatenate([_pairs(w[:-1], w[1:]) for w in words])
-        owner = np.repeat(np.arange(len(words)), sizes - 1)
-        order = np.lexsort((owner, pairs))
-        pairs, owner = pairs[order], owner[order]
-        once = np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])])
-        self.owner = owner[once]
-        self.pairs, self.start, self.count = np.unique(pairs[once], return_index=True, return_counts=True)
-        self.bitmap = np.zeros(1 << _SLOTS, np.uint64)
-        np.bitwise_or.at(self.bitmap, *_bits(self.pairs))
-
-    def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(item, place)``, sorted: where the text has a pair of the item."""
-        items, places = [], []
-        for step in (1, 2):
-            pairs = _pairs(hashes[:-step], hashes[step:])
-            slot, bit = _bits(pairs)
-            at = np.flatnonzero(self.bitmap[slot] & bit)
-            key = np.minimum(np.searchsorted(self.pairs, pairs[at]), len(self.pairs) - 1)
-            real = self.pairs[key] == pairs[at]
-            at, key = at[real], key[real]
-            count = self.count[key]
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            items.append(self.owner[np.repeat(self.start[key], count) + within])
-            places.append(np.repeat(at, count))
-        both = np.unique(np.concatenate(items) * len(hashes) + np.concatenate(places))
-        return both // max(1, len(hashes)), both % max(1, len(hashes))
-
-    def stretches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``(row, item, low, high)``: the words of a row that may hold the item."""
-        item, place = self._hits(hashes)
-        row = np.searchsorted(first, place, side="right") - 1
-        last = np.arange(len(item)) + self.need[item] - 1
-        end = np.minimum(last, len(item) - 1)
-        dense = (last == end) & (item[end] == item) & (row[end] == row) & (place[end] - place < self.reach[item])
-        item, place, row = item[dense], place[dense], row[dense]
-        reach = self.reach[item]
-        new = (np.diff(item, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=0) > 2 * reach)
-        opens = np.flatnonzero(new)
-        closes = np.append(opens[1:], len(item))[: len(opens)] - 1
-        low = np.maximum(first[row[opens]], place[opens] - reach[opens])
-        high = np.minimum(first[row[opens] + 1], place[closes] + reach[opens] + 1)
-        return zip(row[opens].tolist(), item[opens].tolist(), low.tolist(), high.tolist())
-
-
-def _scores(index: ItemIndex, names: np.ndarray):
-    """``(id, item, score)`` of the stretches that align well enough."""
+def _rows(lists: pa.ListArray) -> list[np.ndarray]:
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
-            found = split_words(batch.column("text"), lower=True)
-            tasks = sorted(index.stretches(found.hashes, found.first), key=lambda t: t[3] - t[2])
-            while tasks:
-                size = max(1, _CELLS // (tasks[-1][3] - tasks[-1][2]))
-                some, tasks = tasks[-size:], tasks[:-size]
-                scores = align([index.words[i] for _, i, _, _ in some], [found.hashes[a:b] for _, _, a, b in some])
-                rows, items = (np.array([t[k] for t in some], np.int64) for k in (0, 1))
-                good = np.flatnonzero(scores >= index.least[items] - 1e-9)
-                rows, items = rows[good], items[good]
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(names[items]), pa.array(scores[good])], names=["id", "item", "score"])
 
-    return run
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, item, score)`` of the passages that align well enough with their item."""
+    for batch in batches:
+        items, texts = _rows(batch.column("words")), _rows(batch.column("passage"))
+        order, scores = np.argsort([len(t) for t in texts], kind="stable"), np.zeros(len(texts))
+        while len(order):
+            size = max(1, _CELLS // max(1, len(texts[order[-1]])))
+            some, order = order[-size:], order[:-size]
+            scores[some] = align([items[i] for i in some], [texts[i] for i in some])
+        good = pa.array(np.flatnonzero(scores >= batch.column("least").to_numpy() - 1e-9))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(good), batch.column("item").take(good), pa.array(scores).take(good)], names=["id", "item", "score"])
 
 
 def find_leaks(
@@ -163,29 +194,42 @@ def find_leaks(
     ``folder`` is a new shared folder for intermediate tables.
     """
     items = items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
-    items = stored(items.mapInArrow(_items, "item long, words array<long>").where(F.size("words") >= LEAST_WORDS), folder, "items")
+    items = stored(items.mapInArrow(_items(least), _ITEM), folder, "items")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
-    schema, parts = "id long, item long, score double", []
-    for block in _blocks(items):
-        index = ItemIndex([np.array(r.words, np.int64).view(np.uint64) for r in block], least)
-        scored = texts.mapInArrow(_scores(index, np.array([r["item"] for r in block], np.int64)), schema)
-        parts.append(stored(scored, folder, f"scores-{len(parts)}"))
-    scored = reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], schema)
+    known = _bitmap(items.select(F.explode("pairs").alias("pair")).distinct())
+    counts = texts.mapInArrow(_frequencies(known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    seeds = stored(rarest_pairs(items, counts), folder, "seeds")
+    widest = seeds.agg(F.min("seeds").alias("seeds"), F.max("reach").alias("reach")).first()
+    if widest.reach is None:
+        return docs.select(id_col, F.lit(0).cast("long").alias(item_col), F.lit(0.0).alias("score")).where("false")
+
+    passages = texts.mapInArrow(_passages(_bitmap(seeds.select("pair").distinct()), widest.seeds, widest.reach), _PASSAGE)
+    passages = stored(passages.withColumn("key", F.monotonically_increasing_id()), folder, "passages")
+    hits = passages.select("key", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("places").alias("place"))))
+    # The places of one item's seeds in one passage: never more than its words.
+    met = hits.join(seeds, "pair").groupBy("key", "item", "seeds", "reach").agg(F.sort_array(F.collect_set("place")).alias("at"))
+    close = F.exists(F.sequence(F.lit(1), F.size("at") - 1), lambda i: F.get("at", i) - F.get("at", i - 1) < F.col("reach"))
+    met = met.where((F.col("seeds") == 1) | F.when(F.size("at") > 1, close))
+
+    low = F.greatest(F.get("at", F.lit(0)) - F.col("reach"), F.lit(0))
+    part = F.slice(F.col("held"), (low + 1).cast("int"), (F.element_at("at", -1) + F.col("reach") + 1 - low).cast("int"))
+    met = met.join(passages.select("key", "id", F.col("words").alias("held")), "key").select("id", "item", part.alias("passage"))
+    met = met.join(items.select("item", "words", "least"), "item")
+    scored = met.mapInArrow(_scores, "id long, item long, score double")
     best = scored.groupBy("id", "item").agg(F.max("score").alias("score"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "score")
 
 
-def _blocks(items: DataFrame) -> Iterator[list]:
-    """The rows of ``items``, so many at a time that they have about ``ITEM_WORDS`` words."""
-    block, words = [], 0
-    for row in items.toLocalIterator():
-        block.append(row)
-        words += len(row.words)
-        if words >= ITEM_WORDS:
-            yield block
-            block, words = [], 0
-    if block:
-        yield block
+def rarest_pairs(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(pair, item, seeds, reach)``: each item's pairs without those most frequent by ``counts``, and
+    how many of them every leak has within how many words.
+
+    A leak has ``need`` of the item's pairs, so ``need - seeds`` of them can be left out."""
+    pairs = items.select("item", "need", "reach", F.explode("pairs").alias("pair"))
+    pairs = pairs.groupBy("item", "need", "reach", "pair").agg(F.count("*").alias("own"))
+    commonest = Window.partitionBy("item").orderBy(F.desc_nulls_last("n"), "pair").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = pairs.join(counts, "pair", "left").select("*", F.sum("own").over(commonest).alias("passed"), F.least(F.lit(SEEDS), "need").alias("seeds"))
+    return ranked.where(F.col("passed") > F.col("need") - F.col("seeds")).select("pair", "item", "seeds", "reach")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
