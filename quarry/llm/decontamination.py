@@ -35,7 +35,7 @@ FULL_WORDS = 15
 #: Seeds that a passage must have to be compared with an item.
 SEEDS = 2
 _CELLS = 1 << 19  # of the alignments made at a time
-_MOST_SLOTS = 20  # a bitmap of pairs has 2^20 words of 64 bits at most
+_SLOTS = 18, 22  # a filter of pairs has 2^18 to 2^22 words of 64 bits
 
 _ITEM = "item long, words array<long>, pairs array<long>, least double, need long, reach long"
 _PASSAGE = "id long, words array<long>, pairs array<long>, places array<long>"
@@ -76,45 +76,49 @@ def _items(least: float):
     return run
 
 
-def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """A bitmap of the column ``pair``, by its highest bits; tasks pass over most other pairs with it."""
-    slots = min(_MOST_SLOTS, max(10, pairs.count().bit_length() - 2))
-    bit = F.expr("shiftleft(1L, CAST(shiftrightunsigned(pair, 20) & 63 AS INT))")
-    rows = pairs.groupBy(F.shiftrightunsigned("pair", 64 - slots).alias("slot")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << slots, np.uint64)
-    bitmap[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return bitmap
+def _filter(pairs: DataFrame) -> np.ndarray:
+    """A blocked Bloom filter of the distinct values of ``pair``: the highest bits of a pair choose one
+    word, in which it sets two bits. Tasks pass over almost all other pairs with it."""
+    slots = min(_SLOTS[1], max(_SLOTS[0], pairs.count().bit_length()))
+    bits = F.expr("shiftleft(1L, CAST(shiftright(pair, 20) & 63 AS INT)) | shiftleft(1L, CAST(shiftright(pair, 26) & 63 AS INT))")
+    rows = pairs.groupBy(F.shiftrightunsigned("pair", 64 - slots).alias("slot")).agg(F.bit_or(bits).alias("bits")).toPandas()
+    known = np.zeros(1 << slots, np.uint64)
+    known[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return known
 
 
-def _hits(hashes: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(pair, place)`` of the pairs of a text that the bitmap holds, by place."""
-    shift, found, places = np.uint64(65 - len(bitmap).bit_length()), [], []
+def _hits(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(pair, place)`` of the pairs of a text that the filter lets pass, by place."""
+    shift, found, places = np.uint64(65 - len(known).bit_length()), [], []
     for step in (1, 2):
         pairs = _pairs(hashes[:-step], hashes[step:])
-        at = np.flatnonzero((bitmap[pairs >> shift] >> ((pairs >> np.uint64(20)) & np.uint64(63))) & np.uint64(1))
-        found.append(pairs[at])
-        places.append(at)
+        word = known[pairs >> shift]
+        at = np.flatnonzero(word)
+        word, pairs = word[at], pairs[at]
+        both = (word >> ((pairs >> np.uint64(20)) & np.uint64(63))) & (word >> ((pairs >> np.uint64(26)) & np.uint64(63))) & np.uint64(1)
+        found.append(pairs[both > 0])
+        places.append(at[both > 0])
     order = np.argsort(np.concatenate(places), kind="stable")
     return np.concatenate(found)[order], np.concatenate(places)[order]
 
 
-def _frequencies(bitmap: np.ndarray):
+def _frequencies(known: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches, "text"):
-            pairs, n = np.unique(_hits(split_words(batch.column("text"), lower=True).hashes, bitmap)[0], return_counts=True)
+            pairs, n = np.unique(_hits(split_words(batch.column("text"), lower=True).hashes, known)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
 
     return run
 
 
-def _passages(bitmap: np.ndarray, seeds: int, reach: int):
+def _passages(known: np.ndarray, seeds: int, reach: int):
     """The parts of texts with ``seeds`` seeds (1 or 2) within ``reach`` words, and as many words around
     them; with the seeds and their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches, "text"):
             found = split_words(batch.column("text"), lower=True)
-            pairs, places = _hits(found.hashes, bitmap)
+            pairs, places = _hits(found.hashes, known)
             at = np.unique(places)
             row = np.searchsorted(found.first, at, side="right") - 1
             close = (np.diff(at) < reach) & (np.diff(row) == 0)
@@ -196,14 +200,14 @@ def find_leaks(
     items = items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
     items = stored(items.mapInArrow(_items(least), _ITEM), folder, "items")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
-    known = _bitmap(items.select(F.explode("pairs").alias("pair")).distinct())
+    known = _filter(items.select(F.explode("pairs").alias("pair")).distinct())
     counts = texts.mapInArrow(_frequencies(known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     seeds = stored(rarest_pairs(items, counts), folder, "seeds")
     widest = seeds.agg(F.min("seeds").alias("seeds"), F.max("reach").alias("reach")).first()
     if widest.reach is None:
         return docs.select(id_col, F.lit(0).cast("long").alias(item_col), F.lit(0.0).alias("score")).where("false")
 
-    passages = texts.mapInArrow(_passages(_bitmap(seeds.select("pair").distinct()), widest.seeds, widest.reach), _PASSAGE)
+    passages = texts.mapInArrow(_passages(_filter(seeds.select("pair").distinct()), widest.seeds, widest.reach), _PASSAGE)
     passages = stored(passages.withColumn("key", F.monotonically_increasing_id()), folder, "passages")
     hits = passages.select("key", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("places").alias("place"))))
     # The places of one item's seeds in one passage: never more than its words.
