@@ -15,6 +15,9 @@ from quarry.llm.exprs import let
 from quarry.sources.readers import read_table
 
 WINDOW_LINES = 3
+#: The most common windows, whose first places every task gets. Of the others, none has more than
+#: a thousandth of all places, so none is too much for one task.
+COMMON = 1_000
 
 
 def _window_keys(lines: Column, width: int) -> Column:
@@ -64,7 +67,11 @@ def remove_repeated_lines(
         "k1", "k2", F.struct("doc", "pos").alias("at")
     )
     firsts = windows.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(firsts.drop("n"), ["k1", "k2"]).where("at > first")
+    common = firsts.orderBy(F.desc("n"), "k1", "k2").limit(COMMON).select("k1", "k2", F.col("first").alias("known"))
+    # Rows of a common window need no partner any more; a key of their own spreads them over the tasks.
+    spread = F.when(F.col("known").isNull(), F.col("k1")).otherwise(F.xxhash64("at"))
+    windows = windows.join(F.broadcast(common), ["k1", "k2"], "left").withColumn("k1", spread)
+    later = windows.join(firsts.drop("n"), ["k1", "k2"], "left").where(F.col("at") > F.coalesce("known", "first"))
     # One document's own window positions: never more than its lines.
     covered = later.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.pos").alias("starts"))
 

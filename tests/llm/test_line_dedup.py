@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from quarry.llm import line_dedup
 from quarry.llm.line_dedup import remove_repeated_lines
 
 
@@ -22,7 +25,9 @@ def brute_force(rows, width=3):
     return out
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 5, 1_000])
+def test_matches_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     rng = random.Random(5)
     rows = [(i, "\n".join(rng.choice("abc") for _ in range(rng.randrange(1, 9)))) for i in range(60)]
     rows += [(100, None), (101, ""), (102, "\n\n\n\n"), (103, "\n\n\n\n"), (104, "x\nx\nx\nx\nx"), (105, "a\nb"), (106, "a\nb")]
