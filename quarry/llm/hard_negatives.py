@@ -5,7 +5,8 @@ A multiway hyperplane tree finds them. Each node has up to ``WAYS`` split points
 belongs to the nearest one. For every pair of split points, the node stores how near and how far
 the rows of one lie from the other. Scores within a window mean distances within a ring around
 the anchor, so a subtree whose stored ranges can't meet that ring is left out. The rows of all
-other leaves are scored exactly, block by block.
+other leaves are scored exactly. Neighbouring leaves form a block, to which an anchor is sent once
+with the list of those it has to visit.
 
 On this tree all rows lie on one sphere: an additional coordinate lifts each to the length of the
 longest, so that the distance from an anchor depends on the inner product alone.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,12 @@ WAYS = 16
 #: Rows of a leaf, and anchors that meet them at a time.
 LEAF = 2_000
 ANCHORS = 1_000
-#: Leaves of the tree, about, at most. A leaf with more than LEAF rows has several blocks.
+#: Leaves of a block, about, and anchors that meet a block in one task.
+BLOCK_LEAVES = 10
+GROUP = 8_000
+#: Visits of anchors to leaves that are listed at a time.
+VISITS = 1 << 20
+#: Leaves of the tree, about, at most. A leaf with more rows than a block has several blocks.
 MOST_LEAVES = 1 << 14
 #: Rows that split points are chosen from, for each leaf; all rows are placed and all ranges cover them.
 SAMPLE_PER_LEAF = 8
@@ -156,31 +163,44 @@ def _fit_tree(points: DataFrame, width: int, leaf_rows: int) -> tuple[Hyperplane
     return tree, sizes
 
 
+def _first(n: int, anchor: np.ndarray, slot: np.ndarray, other: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
+    """The ``n`` best rows of each anchor and slot; ties by smaller ``other``."""
+    order = np.lexsort((other, -score, slot, anchor))
+    anchor, slot, other, score = (c[order] for c in (anchor, slot, other, score))
+    starts = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (slot[1:] != slot[:-1])][: len(anchor)])
+    place = np.arange(len(anchor)) - np.repeat(starts, np.diff(np.r_[starts, len(anchor)]))
+    return [c[place < n] for c in (anchor, slot, other, score)]
+
+
 def _best(width: int, n: int, same: bool):
     """Each anchor's ``n`` best rows of a block for each of its windows."""
 
     def run(points: pa.Table, anchors: pa.Table) -> pa.Table:
-        out = []
+        out = [[np.zeros(0, np.int64)] * 4]
         if len(points) and len(anchors):
-            points, anchors = points.sort_by("id").combine_chunks(), anchors.combine_chunks()
-            ids, labels = points["id"].to_numpy(), points["label"].to_numpy()
-            names, own = anchors["id"].to_numpy(), anchors["label"].to_numpy()
-            scores = _matrix(anchors["vector"], width) @ _matrix(points["vector"], width).T
-            allowed = ((own[:, None] == labels) == same) & (names[:, None] != ids)
+            points, anchors = points.sort_by("leaf").combine_chunks(), anchors.combine_chunks()
+            ids, labels, leaf, x = *(points[c].to_numpy() for c in ("id", "label", "leaf")), _matrix(points["vector"], width)
+            names, own, y = anchors["id"].to_numpy(), anchors["label"].to_numpy(), _matrix(anchors["vector"], width)
             low, high = (np.array(anchors[c].to_pylist(), np.float64).reshape(len(names), -1) for c in ("low", "high"))
-            for slot in range(low.shape[1]):
-                fits = allowed & (100 * scores >= low[:, [slot]]) & (100 * scores <= high[:, [slot]])
-                values = np.where(fits, scores, -np.inf)
-                if len(ids) > n:
-                    # Ties with the n-th best stay until they are ranked by id below.
-                    fits &= values >= np.partition(values, len(ids) - n, axis=1)[:, [len(ids) - n]]
-                a, b = np.nonzero(fits)
-                order = np.lexsort((b, -scores[a, b], a))
-                a, b = a[order], b[order]
-                first = np.arange(len(a)) - np.searchsorted(a, a) < n
-                a, b = a[first], b[first]
-                out.append((names[a], np.full(len(a), slot + 1), ids[b], scores[a, b].astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
+            visitor, visited = (f(anchors["leaves"]).to_numpy() for f in (pc.list_parent_indices, pc.list_flatten))
+            for one in np.unique(leaf):
+                start, end = np.searchsorted(leaf, [one, one + 1])
+                guests = visitor[visited == one]
+                for i in range(start, end, LEAF):
+                    for j in range(0, len(guests), ANCHORS):
+                        a, b = guests[j : j + ANCHORS], slice(i, min(i + LEAF, end))
+                        scores = y[a] @ x[b].T
+                        allowed = ((own[a, None] == labels[b]) == same) & (names[a, None] != ids[b])
+                        for slot in range(low.shape[1]):
+                            fits = allowed & (100 * scores >= low[a][:, [slot]]) & (100 * scores <= high[a][:, [slot]])
+                            if scores.shape[1] > n:
+                                # Ties with the n-th best stay until they are ranked by id.
+                                values = np.where(fits, scores, -np.inf)
+                                fits &= values >= np.partition(values, -n, axis=1)[:, [-n]]
+                            row, other = np.nonzero(fits)
+                            found = scores[row, other].astype(np.int64)
+                            out.append(_first(n, names[a][row], np.full(len(row), slot + 1), ids[b][other], found))
+        columns = _first(n, *(np.concatenate(c) for c in zip(*out)))
         return pa.table(dict(zip(["anchor", "slot", "other", "score"], columns)))
 
     return run
@@ -192,27 +212,28 @@ class _Search:
     def __init__(self, points: DataFrame, width: int, folder: str, leaf_rows: int):
         self.width, self.folder = width, folder
         self.tree, sizes = _fit_tree(points, width, leaf_rows)
-        tree, blocks = self.tree, np.maximum(1, -(-sizes // leaf_rows)).astype(np.int32)
-        self.blocks = blocks
+        tree, block_rows = self.tree, BLOCK_LEAVES * leaf_rows
+        # The first block of each leaf and how many it has.
+        self.first = first = (np.cumsum(sizes) - sizes) // block_rows
+        self.blocks = blocks = np.maximum(1, -(-sizes // block_rows))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaf = tree.place(tree.lifted(_matrix(batch.column("vector"), width)))
-                block = batch.column("id").to_numpy() % blocks[leaf]
-                columns = [*map(batch.column, ("id", "label", "vector")), pa.array(leaf), pa.array(block.astype(np.int32))]
+                block = first[leaf] + batch.column("id").to_numpy() % blocks[leaf]
+                columns = [*map(batch.column, ("id", "label", "vector")), pa.array(leaf), pa.array(block)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "vector", "leaf", "block"])
 
-        self.points = stored(points.mapInArrow(place, "id long, label long, vector binary, leaf int, block int"), folder, "placed")
+        self.points = stored(points.mapInArrow(place, "id long, label long, vector binary, leaf int, block long"), folder, "placed")
 
     def best(self, anchors: DataFrame, n: int, same: bool, name: str, own_leaf: bool = False) -> DataFrame:
         """``(anchor, slot, other, score, rank)``: for each window of an anchor (``low`` and ``high``,
         in hundredths), its ``n`` best rows of the same or of other labels; ties by smaller id."""
-        tree, width, blocks = self.tree, self.width, self.blocks
+        tree, width, first, blocks = self.tree, self.width, self.first, self.blocks
+        step = max(1, VISITS // int(blocks.sum()))
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
                 x = _matrix(batch.column("vector"), width)
                 if own_leaf:
                     row, leaf = np.arange(len(x)), tree.place(tree.lifted(x))
@@ -220,19 +241,23 @@ class _Search:
                     low, high = (np.array(batch.column(c).to_pylist(), np.float64) / 100 for c in ("low", "high"))
                     row, leaf = tree.reach(x, low, high)
                 times = blocks[leaf]
-                block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                block = np.repeat(first[leaf], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 row, leaf = np.repeat(row, times), np.repeat(leaf, times)
-                columns = [*batch.take(pa.array(row)).columns, pa.array(leaf), pa.array(block.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "leaf", "block"])
+                order = np.lexsort((block, row))
+                row, leaf, block = row[order], leaf[order], block[order]
+                starts = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (block[1:] != block[:-1])][: len(row)])
+                leaves = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)].astype(np.int32)), pa.array(leaf))
+                columns = [*batch.take(pa.array(row[starts])).columns, leaves, pa.array(block[starts])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "leaves", "block"])
 
         anchors = anchors.select("id", "label", "vector", "low", "high")
-        kinds = "id long, label long, vector binary, low array<double>, high array<double>, leaf int, block int"
+        kinds = "id long, label long, vector binary, low array<double>, high array<double>, leaves array<int>, block long"
         visits = stored(anchors.mapInArrow(visit, kinds), self.folder, name)
-        # So many anchors may visit a leaf that they meet its rows in several groups.
-        groups = visits.groupBy("leaf", "block").agg(F.ceil(F.count("*") / ANCHORS).cast("int").alias("groups"))
-        keys = ["leaf", "block", "group"]
-        visits = visits.join(groups, keys[:2]).withColumn("group", F.pmod(F.xxhash64("id"), "groups").cast("int")).drop("groups")
-        points = self.points.join(groups, keys[:2]).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
+        # So many anchors may visit a block that they meet its rows in several groups.
+        groups = visits.groupBy("block").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
+        keys = ["block", "group"]
+        visits = visits.join(groups, "block").withColumn("group", F.pmod(F.xxhash64("id"), "groups").cast("int")).drop("groups")
+        points = self.points.join(groups, "block").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
         found = points.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(
             _best(width, n, same), "anchor long, slot long, other long, score long"
         )

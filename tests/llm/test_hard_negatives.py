@@ -67,3 +67,12 @@ def test_ranges_leave_out_far_subtrees():
     visits = set(zip(row.tolist(), reached.tolist()))
     assert all((a, leaf[b]) in visits for a, b in zip(*np.nonzero(scores >= low)))
     assert len(visits) < 0.5 * 40 * tree.leaves
+
+
+def test_anchors_are_sent_once_to_neighbouring_leaves(spark):
+    x = np.random.default_rng(5).normal(size=(1_200, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, i % 3, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<float>")
+    folder = work_folder(spark, "negatives")
+    hard_negatives(df, folder, F.col("vec_id") % 10 == 0, leaf_rows=30)
+    # 40 leaves, of which ten or so make a block; each copy of an anchor holds its whole vector.
+    assert 0 < spark.read.parquet(f"{folder}/near-negatives").count() <= 120 * 6
