@@ -76,16 +76,20 @@ def recommend_items(retail: DataFrame, rules: DataFrame) -> DataFrame:
 
     A code that several rules suggest has the highest of their confidences. Each rule is looked up
     by the code on its left side that the fewest customers have, so that few customers meet it.
+
+    The joins with customers ask for a merge: compressed files say little about how long the lists
+    of codes are, and a broadcast would pass all of them through the driver.
     """
     lines = retail.where("CustomerID IS NOT NULL AND InvoiceNo IS NOT NULL AND StockCode IS NOT NULL")
     owned = lines.groupBy("CustomerID").agg(F.collect_set("StockCode").alias("owned"))
-    owners = owned.select(F.explode("owned").alias("code")).groupBy("code").agg(F.count("*").alias("owners"))
+    codes = lines.select("CustomerID", F.col("StockCode").alias("code")).distinct()
+    owners = codes.groupBy("code").agg(F.count("*").alias("owners"))
     sides = rules.select("antecedent", F.col("consequent")[0].alias("StockCode"), "confidence", F.explode("antecedent").alias("code"))
     keyed = sides.join(owners, "code").groupBy("antecedent", "StockCode", "confidence").agg(F.min(F.struct("owners", "code"))["code"].alias("code"))
-    met = owned.select("CustomerID", "owned", F.explode("owned").alias("code")).join(keyed, "code")
+    met = codes.hint("merge").join(keyed, "code").drop("code").hint("merge").join(owned, "CustomerID")
     fits = (F.size(F.array_except("antecedent", "owned")) == 0) & ~F.array_contains("owned", F.col("StockCode"))
     best = met.where(fits).groupBy("CustomerID", "StockCode").agg(F.max("confidence").alias("confidence"))
-    return best.join(description_lookup(retail), "StockCode").select("CustomerID", "StockCode", "description", "confidence")
+    return best.hint("merge").join(description_lookup(retail), "StockCode").select("CustomerID", "StockCode", "description", "confidence")
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

@@ -12,6 +12,7 @@ from quarry.session import work_folder
 from tests.oracle import duckdb_rows
 
 LINES = "CustomerID int, InvoiceNo string, StockCode string, Description string, InvoiceDate string"
+RETAIL = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, UnitPrice double, CustomerID int, Country string"
 
 
 def follows(visits, codes):
@@ -104,3 +105,13 @@ def test_whole_left_side_is_needed(spark):
     rows = [(c, "1", code, f"item {code}", None) for c, codes in bought.items() for code in codes] + [(9, "1", "B", None, None)]
     got = {tuple(r) for r in recommend_items(spark.createDataFrame(rows, LINES), rules).collect()}
     assert got == {(1, "B", "item B", 0.2), (2, "B", "item B", 0.9), (4, "A", "item A", 0.5)}
+
+
+def test_lists_of_codes_are_not_broadcast(spark):
+    rows = [(str(i), code, None, 1, None, 1.0, i % 9, None) for i in range(20) for code in ("a", "b")]
+    retail = spark.createDataFrame(rows, RETAIL)
+    folder = work_folder(spark, "retail")
+    retail.write.parquet(folder)
+    rules = spark.createDataFrame([(["a"], ["c"], 0.5)], "antecedent array<string>, consequent array<string>, confidence double")
+    plan = recommend_items(spark.read.parquet(folder), rules)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [CustomerID" in plan and "SortMergeJoin [StockCode" in plan
