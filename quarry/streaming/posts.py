@@ -2,19 +2,15 @@
 
 The feed delivers some posts again, at times weeks later. Which ids have been seen is kept in the
 stream's state, so that a batch costs in proportion to its own lines and not to the whole table.
-The state holds one small entry for each id and never expires; for very many ids, set
+The state holds the first line of each id and never expires; for very many ids, set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps it on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import body_hashtags
 from quarry.functions.times import parse_posted_time
@@ -26,33 +22,28 @@ LATEST_ARRIVAL_HOURS = 168
 #: Days that a trend looks at together.
 TREND_DAYS = 7
 
-_LINE = "id string, line_id long, arrived long, line string, body string"
-
-
 def _field(record: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(record, f"$.{path}", kind)
 
 
-def _first_line(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The line with the lowest number of an id that no earlier batch had; nothing for other ids."""
-    if state.exists:
-        return
-    firsts = [part.sort_values("line_id", kind="stable").head(1) for part in parts]
-    state.update((True,))
-    yield pd.concat(firsts).sort_values("line_id", kind="stable").head(1)
-
-
 def first_lines(feed: DataFrame) -> DataFrame:
     """``(id, line_id, arrived, line, body)`` of the first valid record of every id in the stream.
 
-    Records whose id isn't a text are left out. ``arrived`` is in microseconds.
+    Records whose id isn't a text are left out. Files of one batch count in the order of their
+    arrival, then of their names. ``arrived`` is in microseconds.
     """
+    file_arrived = F.col("file_arrived_at" if "file_arrived_at" in feed.columns else "arrived_at")
     record = F.try_parse_json("line")
     named = F.schema_of_variant(_field(record, "id", "variant")) == "STRING"
-    lines = valid_records(feed).where(named).select(
-        _field(record, "id", "string").alias("id"), "line_id", F.unix_micros("arrived_at").alias("arrived"), "line", "body"
+    line = F.struct(
+        # The same for all lines of a batch, also when the batch is retried.
+        F.current_timestamp().alias("batch"), file_arrived.alias("file_arrived"), "file_name", "line_id",
+        F.unix_micros("arrived_at").alias("arrived"), "line", "body",
     )
-    return lines.groupBy("id").applyInPandasWithState(_first_line, _LINE, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    lines = valid_records(feed).where(named).select(_field(record, "id", "string").alias("id"), line.alias("first"))
+    # Only the ids of the latest batch come out of this, among them those that earlier batches had.
+    firsts = lines.groupBy("id").agg(F.min("first").alias("first"), F.max("first.batch").alias("latest"))
+    return firsts.where("first.batch = latest").select("id", *(f"first.{c}" for c in ("line_id", "arrived", "line", "body")))
 
 
 def typed_posts(lines: DataFrame) -> DataFrame:
@@ -82,7 +73,7 @@ def stream_posts(feed: DataFrame, out: str, checkpoint: str, trigger: str = DEFA
     def each(batch: DataFrame, batch_id: int) -> None:
         typed_posts(batch).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return start_batches(first_lines(feed), each, checkpoint, trigger)
+    return start_batches(first_lines(feed), each, checkpoint, trigger, "update")
 
 
 def stream_tag_days(
@@ -103,7 +94,7 @@ def stream_tag_days(
         tags = posts.select(day.alias("day"), F.explode(body_hashtags("body")).alias("tag"))
         tags.groupBy("day", "tag").agg(F.count("*").alias("count")).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return start_batches(first_lines(feed), each, checkpoint, trigger)
+    return start_batches(first_lines(feed), each, checkpoint, trigger, "update")
 
 
 def tag_trends(counts: DataFrame, days: int = TREND_DAYS) -> DataFrame:

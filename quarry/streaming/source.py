@@ -29,7 +29,8 @@ def watch_feed(
 
     ``text`` reads raw JSON-lines files: the file's path is its name, its time of change that of
     arrival, and there is no line id. Any other format (``parquet``, ``json``) reads files of feed rows with
-    ``schema``. Files already in the folder at the first start are read too; sub-folders
+    ``schema``; a ``file_arrived_at`` column there, for files whose lines have times of their own, is
+    kept. Files already in the folder at the first start are read too; sub-folders
     are searched. ``max_files_per_trigger`` bounds the files per micro-batch.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
@@ -44,4 +45,4 @@ def watch_feed(
             F.col("value").alias("line"),
         )
     raw = reader.schema(schema).format(file_format).load(directory)
-    return raw.select("line_id", "file_name", "arrived_at", "line")
+    return raw.select(*FEED_FILE_SCHEMA.names, *(c for c in raw.columns if c == "file_arrived_at"))
