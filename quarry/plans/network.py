@@ -39,7 +39,7 @@ def _numbered(posts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     nodes = stored(accounts(posts).select(F.monotonically_increasing_id().alias("id"), "name"), folder, "accounts")
     links = mention_links(posts)
     for side in ("source", "target"):
-        links = links.join(nodes.select(F.col("name").alias(side), F.col("id").alias(f"{side}_id")), side)
+        links = links.hint("merge").join(nodes.select(F.col("name").alias(side), F.col("id").alias(f"{side}_id")), side)
     return nodes, stored(links.select(F.col("source_id").alias("source"), F.col("target_id").alias("target")), folder, "links")
 
 
@@ -55,18 +55,19 @@ def influence(posts: DataFrame, folder: str, damping: float = DAMPING, tolerance
     share d at each step. Each round takes one step. Once every arrival lies between ``low`` and
     ``high`` times the one before, so do all later ones, and the rest of the sum is known up to an
     error that ends the rounds when it is below ``tolerance`` for every account, whose sum is 1 at
-    least.
+    least. All joins ask for a merge, as broadcasts would pass the accounts through the driver at
+    every step.
     """
     nodes, links = _numbered(posts, folder)
     out = links.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share"))
-    links = stored(links.join(out, "source"), folder, "shares")
+    links = stored(links.hint("merge").join(out, "source"), folder, "shares")
     arrived = stored(nodes.select("id", F.lit(1.0).alias("part"), F.lit(1.0).alias("growth")), folder, "step-0")
     steps, count, rest, error = [arrived], arrived.count(), 0.0, 1.0
     while count and error > tolerance:
-        passed = links.join(arrived.select(F.col("id").alias("source"), "part"), "source")
+        passed = links.hint("merge").join(arrived.select(F.col("id").alias("source"), "part"), "source")
         passed = passed.groupBy(F.col("target").alias("id")).agg(F.sum(F.col("part") * F.col("share")).alias("now"))
         # Whatever an account gets at this step came on a path that also brought it something before.
-        grown = arrived.join(passed, "id").select("id", F.col("now").alias("part"), (F.col("now") / F.col("part")).alias("growth"))
+        grown = arrived.hint("merge").join(passed, "id").select("id", F.col("now").alias("part"), (F.col("now") / F.col("part")).alias("growth"))
         arrived, before = stored(grown, folder, f"step-{len(steps)}"), count
         steps.append(arrived)
         count, low, high, most = arrived.agg(F.count("*"), F.min("growth"), F.max("growth"), F.max("part")).first()
@@ -78,7 +79,7 @@ def influence(posts: DataFrame, folder: str, damping: float = DAMPING, tolerance
     sums = stored(sums, folder, "sums")
     total = sums.agg(F.sum("sum")).first()[0]
     mentioned = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("mentioned_by"))
-    scores = nodes.join(sums, "id").join(mentioned, "id", "left")
+    scores = nodes.hint("merge").join(sums, "id").hint("merge").join(mentioned, "id", "left")
     return scores.select("name", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"), (F.col("sum") / F.lit(total)).alias("score"))
 
 

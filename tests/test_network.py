@@ -136,3 +136,10 @@ def test_mention_communities_reach_a_high_modularity(spark, sf001):
     groups = groups_of(mention_communities(spark, sf001))
     assert sorted(groups) == names
     assert modularity(groups, pairs) >= 0.85 * best_known(names, pairs)
+
+
+def test_accounts_are_not_broadcast(spark):
+    kind = "actor struct<displayName: string>, twitter_entities struct<user_mentions: array<struct<name: string>>>"
+    posts = spark.createDataFrame([(("a",), ([("b",)],)), (("b",), ([("c",), ("a",)],))], kind)
+    plan = influence(posts, work_folder(spark, "influence"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
