@@ -8,9 +8,11 @@ through the pipeline; only the inspection output spells the non-empty buckets ou
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ NUM_FEATURES = 1000
 K = 10
 MAX_ITER = 40
 SEED = 11
+#: Centres that move no further than this have settled; Spark's k-means has the same default.
+TOLERANCE = 1e-4
+_DRAWS = 10
 
 
 def distinct_bodies(posts: DataFrame) -> DataFrame:
@@ -66,6 +71,54 @@ def fit_kmeans(features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed:
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", solver="row").fit(features)
 
 
+def _centres(points: np.ndarray, k: int, max_iter: int, seed: int) -> np.ndarray:
+    """At most ``k`` k-means centres of the rows of ``points``, which are counts; fewer if fewer rows differ.
+
+    Each start is the best of several rows drawn by their distance, so that odd rows rarely get a centre.
+    """
+    rng, squares = np.random.default_rng(seed), (points**2).sum(axis=1)
+    starts, away = [], np.ones(len(points))
+    while len(starts) < k and away.any():
+        drawn = rng.choice(len(points), size=_DRAWS, p=away / away.sum())
+        gaps = squares[:, None] + squares[drawn] - 2 * points @ points[drawn].T
+        gaps = np.minimum(gaps, away[:, None]) if starts else gaps
+        best = gaps.sum(axis=0).argmin()
+        starts.append(drawn[best])
+        away = gaps[:, best]
+    centres = points[starts]
+    for _ in range(max_iter):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        members = nearest == np.arange(len(centres))[:, None]
+        sizes = members.sum(axis=1, keepdims=True)
+        before, centres = centres, np.where(sizes > 0, members.astype(float) @ points / np.maximum(sizes, 1), centres)
+        if ((centres - before) ** 2).sum(axis=1).max() <= TOLERANCE**2:
+            break
+    return centres
+
+
+def group_centres(features: DataFrame, group: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """``(group, centre)``: k-means centres of the ``features`` of every group, each group in one task.
+
+    For many groups that are small; :func:`fit_kmeans` spreads a large one over the cluster.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        points = np.vstack(rows["features"]).astype(float)
+        return pd.DataFrame({group: rows[group].iloc[0], "centre": list(_centres(points, k, max_iter, seed))})
+
+    kind = features.schema[group].dataType.simpleString()
+    return features.select(group, vector_to_array("features", "float32").alias("features")).groupBy(group).applyInPandas(fit, f"{group} {kind}, centre array<double>")
+
+
+def model_of(centres: DataFrame, k: int = K) -> KMeansModel:
+    """The cluster model that has the ``centre`` rows, at most ``k``, as its centres.
+
+    With every row as a start of its own, k-means returns the rows as they are.
+    """
+    points = centres.select(array_to_vector("centre").alias("features"))
+    return KMeans(k=max(k, 2), initMode="random", maxIter=1, solver="row").fit(points)
+
+
 def save_model(model: KMeansModel, path: str) -> None:
     """Write (or replace) a fitted cluster model."""
     model.write().overwrite().save(path)

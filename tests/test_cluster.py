@@ -75,3 +75,15 @@ def test_texts_are_dealt_once_before_grams_are_built(spark, sf001):
     plan = K.char_bigrams(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Exchange RoundRobin" not in plan
     assert "grams" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_many_small_groups_are_fitted_together(spark):
+    # Made-up texts: in each group, copies of few texts, which are then the only good centres.
+    texts = {0: ["aaaa", "bbbb", "aaaa"], 1: ["cccc"], 2: ["aaaa", "bbbb", "cccc", "cccc"]}
+    features = K.hash_counts(spark.createDataFrame([(g, t) for g, ts in texts.items() for t in ts], "g int, body string"))
+    centres = K.group_centres(features, "g", k=3).cache()
+    for group, own in texts.items():
+        model = K.model_of(centres.where(F.col("g") == group), k=3)
+        found = {r.body: r.cluster for r in K.assign(model, features.where(F.col("g") == group)).collect()}
+        assert len(model.clusterCenters()) == len(set(own)) == len(set(found.values()))
+        assert all(sorted(c)[-2:] == [0, 3] for c in model.clusterCenters())
