@@ -254,8 +254,10 @@ def _landmark_words(training: DataFrame) -> list[str]:
     once, as copies of a toxic document share all its rare words.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), 1)
-    places = let(words, lambda x: F.transform(x, lambda w, i: F.struct(w.alias("word"), F.xxhash64(F.get(x, i - 1), F.get(x, i + 1)).alias("near"))))
-    found = training.select("toxic", F.xxhash64("text").alias("doc"), F.inline(places))
+    # A text's only word has no neighbours, which says nothing about copies; the text stands for them.
+    alone = let(words, lambda x: F.when(F.size(x) == 1, F.col("text")))
+    places = let(words, lambda x: F.transform(x, lambda w, i: F.struct(w.alias("word"), F.xxhash64(F.get(x, i - 1), F.get(x, i + 1), "alone").alias("near"))))
+    found = training.withColumn("alone", alone).select("toxic", F.xxhash64("text").alias("doc"), F.inline(places))
     found = found.groupBy("doc", "word").agg(F.min("near").alias("near"), F.avg("toxic").alias("toxic"))
     counts = found.groupBy("word", "near").agg(F.avg("toxic").alias("toxic")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     share = training.agg(F.avg("toxic")).first()[0] or 0.0
