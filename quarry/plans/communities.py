@@ -6,7 +6,8 @@ the accounts' numbers of connections would give by chance.
 1. Every account starts as a community of its own. In each round a hash deals the communities into
    askers and hosts, each asker asks the host with which a merger gains most for their sizes, and
    each host takes its best asker. Connections between the merged communities are then summed up,
-   so the rounds get smaller quickly.
+   so the rounds get smaller quickly. Very popular accounts would need a round for each of their
+   followers; after many rounds, hosts therefore take all askers that still gain together.
 2. Single accounts then move to the community where they gain most, a quarter of them at a time.
 
 All choices follow from names and counts alone, so the same posts always give the same groups.
@@ -19,12 +20,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.network import accounts, mention_links
+from quarry.plans.network import accounts, mentions
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
 #: Rounds without any merger that end the first step, as a hash may separate the last pairs.
 _QUIET_ROUNDS = 3
+#: Rounds in which a host takes one asker only.
+_SINGLE_ROUNDS = 32
 #: Rounds in which single accounts move, and the parts they are dealt into.
 _MOVES, _PARTS = 8, 4
 _LEAST_GAIN = 1e-9
@@ -34,21 +37,34 @@ def _best(value: Column, *order: Column) -> Column:
     return F.max_by(value, F.struct(*order))
 
 
-def _merged(links: DataFrame, ends: int, folder: str) -> list[DataFrame]:
-    """``(name, parent)`` tables of all mergers. ``links`` has both directions of every connection
-    with the number of connections of its sides; there are ``ends`` rows."""
+def _crowds(asked: DataFrame, ends: int) -> DataFrame:
+    """``(a, b, size)``: each host ``b`` with its best asker and all that gain even if every other asker
+    joins too, and the size they have together."""
+    hosts = asked.groupBy("b").agg(F.sum("size_a").alias("crowd"), _best(F.col("a"), F.col("value"), F.col("tie")).alias("first"))
+    others = F.col("size_b") + F.col("crowd") - F.col("size_a")
+    gains = F.col("n") - F.col("size_a") * others / ends > _LEAST_GAIN
+    taken = asked.join(hosts, "b").where(gains | (F.col("a") == F.col("first"))).select("a", "b", "size_a", "size_b")
+    sizes = taken.groupBy("b").agg((F.max("size_b") + F.sum("size_a")).alias("size"))
+    return taken.join(sizes, "b").select("a", "b", "size")
+
+
+def _merged(links: DataFrame, ends: int, folder: str, single_rounds: int) -> list[DataFrame]:
+    """``(name, parent)`` tables of all mergers. ``links`` has every connection once, its smaller name
+    in ``a``, with the number of connections of its sides, which add up to ``ends`` over all accounts."""
     mergers, quiet, turn = [], 0, 0
     while quiet < _QUIET_ROUNDS:
-        hosts = [F.pmod(F.xxhash64(F.lit(turn), side), F.lit(2)) for side in ("a", "b")]
+        hosts = [F.pmod(F.xxhash64(F.lit(turn), side), F.lit(2)) == 1 for side in ("a", "b")]
         gain = F.col("n") - F.col("size_a") * F.col("size_b") / ends
-        # Both sides see the same value and settle ties in the same way.
-        value, tie = gain / F.sqrt(F.col("size_a") * F.col("size_b")), F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
-        offers = links.where((hosts[0] == 0) & (hosts[1] == 1) & (gain > _LEAST_GAIN)).select(
-            "a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), value.alias("value"), tie.alias("tie")
-        )
-        whole = F.struct("a", "b", "size", "value", "tie")
+        value, tie = gain / F.sqrt(F.col("size_a") * F.col("size_b")), F.xxhash64("a", "b")
+        sides = [F.when(hosts[1], F.col(x)).otherwise(F.col(y)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"))]
+        offers = links.where((hosts[0] != hosts[1]) & (gain > _LEAST_GAIN)).select(*sides, "n", value.alias("value"), tie.alias("tie"))
+        whole = F.struct(*offers.columns)
         asked = offers.groupBy("a").agg(_best(whole, F.col("value"), F.col("tie")).alias("offer")).select("offer.*")
-        taken = asked.groupBy("b").agg(_best(whole, F.col("value"), F.col("tie")).alias("offer")).select("offer.a", "offer.b", "offer.size")
+        if turn < single_rounds:
+            taken = asked.groupBy("b").agg(_best(whole, F.col("value"), F.col("tie")).alias("offer")).select("offer.*")
+            taken = taken.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"))
+        else:
+            taken = _crowds(asked, ends)
         taken, turn = stored(taken, folder, f"mergers-{turn}"), turn + 1
         if taken.isEmpty():
             quiet += 1
@@ -56,10 +72,13 @@ def _merged(links: DataFrame, ends: int, folder: str) -> list[DataFrame]:
         quiet = 0
         mergers.append(taken.select(F.col("a").alias("name"), F.col("b").alias("parent")))
         changed = taken.select(F.explode(F.array("a", "b")).alias("old"), F.col("b").alias("new"), "size")
+        if turn > single_rounds:
+            changed = changed.distinct()
         for side in ("a", "b"):
             links = links.join(changed.withColumnRenamed("old", side), side, "left")
             links = links.withColumn(side, F.coalesce("new", side)).withColumn(f"size_{side}", F.coalesce("size", f"size_{side}")).drop("new", "size")
-        links = links.where("a <> b").groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
+        ordered = [F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"))]
+        links = links.where("a <> b").select(*ordered, "n").groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
         links = stored(links, folder, f"links-{turn}")
     return mergers
 
@@ -80,19 +99,22 @@ def _moved(links: DataFrame, members: DataFrame, ends: int, part: Column, turn:
     return members.join(moves, "name", "left").select("name", "size", F.coalesce("goal", "community").alias("community"))
 
 
-def communities(posts: DataFrame, folder: str) -> DataFrame:
+def communities(posts: DataFrame, folder: str, single_rounds: int = _SINGLE_ROUNDS) -> DataFrame:
     """``(name, community)`` of every account; a community is called after its smallest name.
 
     Two accounts are connected if either mentions the other. An account without connections is a
-    community of its own. ``folder`` is a new shared folder for intermediate tables.
+    community of its own. ``folder`` is a new shared folder for intermediate tables. After
+    ``single_rounds`` rounds, communities may take several others at a time.
     """
-    pairs = mention_links(posts).select(F.explode(F.array(F.struct(F.col("source").alias("a"), F.col("target").alias("b")), F.struct(F.col("target").alias("a"), F.col("source").alias("b")))).alias("pair"))
-    pairs = stored(pairs.select("pair.*").distinct(), folder, "pairs")
+    once = mentions(posts).select(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct()
+    once = stored(once, folder, "pairs")
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    pairs = once.select(both.alias("pair")).select("pair.*")
     sizes = stored(pairs.groupBy(F.col("a").alias("name")).agg(F.count("*").alias("size")), folder, "sizes")
-    ends, links = pairs.count(), pairs.withColumn("n", F.lit(1).cast("long"))
+    ends, links = 2 * once.count(), once.withColumn("n", F.lit(1).cast("long"))
     for side in ("a", "b"):
         links = links.join(sizes.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}")), side)
-    mergers = _merged(links, ends, folder) if ends else []
+    mergers = _merged(links, ends, folder, single_rounds) if ends else []
 
     members = sizes.withColumn("community", F.col("name"))
     if mergers:

@@ -21,11 +21,16 @@ DAMPING = 0.85
 TOLERANCE = 5e-4
 
 
-def mention_links(posts: DataFrame) -> DataFrame:
-    """Distinct ``(source, target)`` names where a post of ``source`` mentions another account."""
+def mentions(posts: DataFrame) -> DataFrame:
+    """``(source, target)`` names for every mention of another account in a post of ``source``."""
     names = F.array_distinct("twitter_entities.user_mentions.name")
     links = posts.select(F.col("actor.displayName").alias("source"), F.explode(names).alias("target"))
-    return links.where("source <> target").distinct()
+    return links.where("source <> target")
+
+
+def mention_links(posts: DataFrame) -> DataFrame:
+    """Distinct ``(source, target)`` names where a post of ``source`` mentions another account."""
+    return mentions(posts).distinct()
 
 
 def accounts(posts: DataFrame) -> DataFrame:

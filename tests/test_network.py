@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -129,6 +130,15 @@ def test_planted_communities_are_found(spark):
     assert communities(table(spark, []), work_folder(spark, "communities")).count() == 0
 
 
+def test_rounds_do_not_grow_with_the_followers_of_an_account(spark):
+    # Made-up posts: two popular accounts, each mentioned by 40 others that nobody mentions.
+    posts = [(f"f{i}", [f"star{i % 2}"]) for i in range(80)]
+    folder = work_folder(spark, "communities")
+    groups = groups_of(communities(table(spark, posts), folder, single_rounds=4))
+    assert {frozenset(n for n, c in groups.items() if c == k) for k in set(groups.values())} == {frozenset([f"star{k}", *(f"f{i}" for i in range(k, 80, 2))]) for k in (0, 1)}
+    assert sum(name.startswith("mergers-") for name in os.listdir(folder)) < 30
+
+
 def test_mention_communities_reach_a_high_modularity(spark, sf001):
     rows = read_table(spark, sf001, "posts").selectExpr("actor.displayName AS a", "twitter_entities.user_mentions.name AS m").collect()
     names, links = network([(r.a, r.m) for r in rows])
