similar_movies: sum pairs of movies where they arise instead of shuffling them

Symptom: similar_movies shuffled 555 MB for 1,000,000 ratings in 8 MB of Parquet files, and spilled 44 MB.
Evidence: 32.5 million partial sums of movie pairs were shuffled (345 MB), then 7.5 million pairs twice more (171 MB) to join each movie's length.
Fix: Movies are dealt into blocks, and a task gets all ratings of two blocks, with the movies' lengths, so it finishes its pairs and passes on only each movie's best.
Effect: at 1 GB of input CPU 1091 -> 650 s, shuffle 1.63 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 71 -> 16 s, peak JVM execution memory of a task 705 -> 143 MB; at 6 GB of input CPU 4817 -> 3090 s, shuffle 3.42 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.56 GB, longest task 368 -> 22 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 948 -> 526 s, shuffle 1.41 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 671 -> 143 MB.

@@ -1,9 +1,9 @@
 """Movie recommendations: similar movies by shared raters, and the best unseen movies of every user.
 
-Similar movies need every pair of movies that one user rated. A user's list is cut into stretches
-of at most ``STRETCH`` movies, and each pair of stretches is a row of its own that is dealt over
-the cluster, so a user with thousands of ratings is shared by many tasks. The products are summed
-where they arise before they are shuffled.
+Similar movies need every pair of movies that one user rated. The movies are dealt into blocks of
+about ``STRETCH``, and each pair of blocks is one task's work. It gets all users' ratings of both
+blocks, so it can finish the sums of its pairs of movies. Ratings are shuffled, pairs aren't: there
+are far more of them, and only each movie's best few leave a task.
 
 Recommendations score users against movies in blocks of factor vectors. Only each user's best few
 leave a task; the table of all users and all movies never exists.
@@ -24,7 +24,12 @@ from quarry.plans.ratings import append_personal, fit_factors, usable
 from quarry.session import stored, work_folder
 from quarry.sources.readers import read_table
 
-STRETCH = 200
+#: Movies of a block. Two blocks have 250,000 pairs of movies, whose sums a task keeps in memory.
+STRETCH = 500
+#: Blocks of a small and of a huge catalogue: 10 and 20,100 pairs of blocks.
+FEWEST_BLOCKS, MOST_BLOCKS = 4, 200
+#: Ratings that a pair of blocks has in one task; if it has more, several tasks share its users.
+RATINGS_AT_ONCE = 5_000_000
 #: Movies whose factors a task holds at a time; more movies take further passes over the users.
 MOVIES_AT_ONCE = 100_000
 
@@ -36,27 +41,36 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return usable(ratings).groupBy("u_id", "m_id").agg(last.alias("rating"))
 
 
-def shared_products(ratings: DataFrame, stretch: int = STRETCH) -> DataFrame:
-    """``(a, b, product)``: the ratings' products of all movies ``a < b`` summed over the users who
-    rated both."""
-    lists = ratings.groupBy("u_id").agg(F.array_sort(F.collect_list(F.struct("m_id", F.col("rating").cast("long").alias("r")))).alias("all"))
-    starts = F.sequence(F.lit(0), F.size("all") - 1, F.lit(stretch))
-    pairs = lists.where(F.size("all") > 1).select("u_id", "all", F.explode(starts).alias("i"))
-    pairs = pairs.select("u_id", "all", "i", F.explode(F.filter(starts, lambda j: j >= F.col("i"))).alias("j"))
-    pairs = pairs.select("u_id", "i", "j", F.slice("all", F.col("i") + 1, stretch).alias("xs"), F.slice("all", F.col("j") + 1, stretch).alias("ys"))
-    one = pairs.repartition("u_id", "i", "j").select(F.explode("xs").alias("x"), "ys")
-    both = one.select("x", F.explode("ys").alias("y")).where("x.m_id < y.m_id")
-    return both.groupBy(F.col("x.m_id").alias("a"), F.col("y.m_id").alias("b")).agg(F.sum(F.col("x.r") * F.col("y.r")).alias("product"))
+def shared_products(ratings: DataFrame, blocks: int, shares: int = 1) -> DataFrame:
+    """``(a, b, product, square_a, square_b)``: each pair of movies once, with the ratings' products
+    summed over the users who rated both. ``ratings`` has each movie's ``square``.
 
-
-def most_similar(ratings: DataFrame, movies: DataFrame, n: int = 10, stretch: int = STRETCH) -> DataFrame:
+    The users of each pair of ``blocks`` are dealt over ``shares`` tasks.
+    """
+    # Never NULL: else Spark filters by it before one of two equal shuffles and runs both.
+    block = F.coalesce(F.pmod(F.hash("m_id"), F.lit(blocks)), F.lit(0))
+    rated = F.struct("m_id", F.col("rating").cast("long").alias("r"), "square")
+    lists = ratings.withColumn("block", block).repartition("u_id").groupBy("u_id", "block").agg(F.collect_list(rated).alias("list"))
+    first, second = (lists.select("u_id", F.col("block").alias(i), F.col("list").alias(xs)) for i, xs in (("i", "xs"), ("j", "ys")))
+    task = F.expr("j * (j + 1) div 2 + i") * shares + F.pmod(F.xxhash64("u_id"), F.lit(shares))
+    lists = first.join(second, "u_id").where("i <= j").select(task.cast("int").alias("task"), "i", "j", "xs", "ys")
+    dealt = lists.repartitionById(blocks * (blocks + 1) // 2 * shares, "task")
+    both = dealt.select("task", "i", "j", F.explode("xs").alias("x"), "ys").select("task", "i", "j", "x", F.explode("ys").alias("y"))
+    both = both.where("i < j OR x.m_id < y.m_id").select("task", F.col("x.m_id").alias("a"), F.col("y.m_id").alias("b"), (F.col("x.r") * F.col("y.r")).alias("product"), F.col("x.square").alias("square_a"), F.col("y.square").alias("square_b"))
+    sums = [F.sum("product").alias("product"), F.max("square_a").alias("square_a"), F.max("square_b").alias("square_b")]
+    pairs = both.groupBy("task", "a", "b").agg(*sums).drop("task")  # "task" keeps the rows where they are
+    return pairs if shares == 1 else pairs.groupBy("a", "b").agg(*sums)
+
+
+def most_similar(ratings: DataFrame, movies: DataFrame, n: int = 10, stretch: int = STRETCH, at_once: int = RATINGS_AT_ONCE) -> DataFrame:
     """``(m_id, rank, similar_id, similar_name, similarity)``: each movie's ``n`` most similar ones by
     the cosine of their ratings, rounded to 9 decimals; ties by id."""
+    rated, count = ratings.agg(F.approx_count_distinct("m_id"), F.count("*")).first()
+    blocks = min(max(FEWEST_BLOCKS, -(-rated // stretch)), MOST_BLOCKS)
+    shares = max(1, -(-2 * count // (blocks * at_once)))
     last = latest_ratings(ratings)
     lengths = last.groupBy("m_id").agg(F.sum(F.col("rating").cast("double") * F.col("rating")).alias("square"))
-    pairs = shared_products(last, stretch)
-    for side in ("a", "b"):
-        pairs = pairs.join(lengths.select(F.col("m_id").alias(side), F.col("square").alias(f"square_{side}")), side)
+    pairs = shared_products(last.join(lengths, "m_id"), blocks, shares)
     cosine = F.round(F.col("product") / F.sqrt(F.col("square_a") * F.col("square_b")), 9)
     pairs = pairs.where("product > 0").select("a", "b", cosine.alias("similarity")).where("similarity > 0")
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("m_id"), F.col("b").alias("similar_id")), F.struct(F.col("b").alias("m_id"), F.col("a").alias("similar_id")))).alias("pair"), "similarity")
