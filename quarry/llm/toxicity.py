@@ -247,19 +247,27 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(2 * margin, -30, 30)))
 
 
-def _landmark_words(training: DataFrame) -> list[str]:
-    """Words of three letters or more whose share of toxic documents stands out most.
+def word_counts(training: DataFrame) -> DataFrame:
+    """``(word, bad, n)``: in how many documents a word of three letters or more is, and how many of them are toxic.
 
     Documents in which a word has the same neighbours (at one place, which is chosen by hash) count
     once, as copies of a toxic document share all its rare words.
     """
+    texts = training.groupBy("text").agg(F.avg("toxic").alias("toxic"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), 1)
     # A text's only word has no neighbours, which says nothing about copies; the text stands for them.
     alone = let(words, lambda x: F.when(F.size(x) == 1, F.col("text")))
     places = let(words, lambda x: F.transform(x, lambda w, i: F.struct(w.alias("word"), F.xxhash64(F.get(x, i - 1), F.get(x, i + 1), "alone").alias("near"))))
-    found = training.withColumn("alone", alone).select("toxic", F.xxhash64("text").alias("doc"), F.inline(places))
-    found = found.groupBy("doc", "word").agg(F.min("near").alias("near"), F.avg("toxic").alias("toxic"))
-    counts = found.groupBy("word", "near").agg(F.avg("toxic").alias("toxic")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    chosen = let(F.array_sort(places), lambda x: F.filter(x, lambda p, i: (i == 0) | (F.get(x, i - 1)["word"] != p["word"])))
+    found = texts.withColumn("alone", alone).select("toxic", F.inline(chosen))
+    # One shuffle serves both counts. A word has a row for each text at most, so common ones stay small.
+    found = found.repartition(int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    return found.groupBy("word", "near").agg(F.avg("toxic").alias("toxic")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+
+
+def _landmark_words(training: DataFrame) -> list[str]:
+    """Words of three letters or more whose share of toxic documents stands out most."""
+    counts = word_counts(training)
     share = training.agg(F.avg("toxic")).first()[0] or 0.0
     surplus = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
     counts = counts.where("bad > 1").select("word", (F.col("bad") / F.col("n")).alias("share"), surplus.alias("surplus"))

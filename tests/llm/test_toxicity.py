@@ -4,8 +4,9 @@ import random
 
 import pyarrow as pa
 
-from quarry.llm.toxicity import LEAST_SIMILAR, StringKernel, _codes, drop_toxic, fit_toxicity, plain_letters, score_toxicity, sentence_features
+from quarry.llm.toxicity import LEAST_SIMILAR, StringKernel, _codes, drop_toxic, fit_toxicity, plain_letters, score_toxicity, sentence_features, word_counts
 from quarry.llm.words import split_words
+from tests.test_plans import plan
 
 PLAIN = "the river runs past quiet houses where people walk and talk about bread weather trains music gardens".split()
 INSULTS = ["blockhead", "nitwit", "dunderpate"]
@@ -88,6 +89,20 @@ def test_one_letter_for_each_character():
     assert shown[4][:1] == shown[4][1:2] and shown[4][2:] == b"-1"
 
 
+def test_word_counts_of_copies_and_repeated_words(spark):
+    # Made-up texts: a copy with another label, the same neighbours in two texts, a repeated word, no word.
+    rows = [("one two three", 1), ("one two three", 0), ("one two three", 0), ("Zero one two three", 1), ("two two two", 1), ("lone", 1), ("lone!", 0), ("", 1), ("a b", 0)]
+    counts = word_counts(spark.createDataFrame(rows, "text string, toxic int").repartition(3))
+    found = {r.word: (round(r.bad, 9), r.n) for r in counts.collect()}
+    assert found == {"zero": (1, 1), "one": (round(4 / 3, 9), 2), "two": (round(5 / 3, 9), 2), "three": (round(2 / 3, 9), 1), "lone": (1, 2)}
+    assert word_counts(spark.createDataFrame([], "text string, toxic int")).count() == 0
+
+
+def test_words_are_shuffled_once(spark):
+    counts = word_counts(spark.createDataFrame([("one two three", 1)], "text string, toxic int"))
+    assert sum("Exchange hashpartitioning(word" in x for x in plan(counts).splitlines()) == 1
+
+
 def test_odd_rows_and_one_sided_labels(spark):
     df = spark.createDataFrame([(None, None), (1, ""), (2, " \n"), (2, "a b c"), (3, "é" * 5000)], "doc_id long, text string")
     model = fit_toxicity(df, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
